@@ -93,7 +93,7 @@ def snap_right(s: Column, index: Column) -> Column:
 def nth_occurrence(s: Column, ch: str, n: Column) -> Column:
     """0-based position of the n-th ``ch``; 0 when there are fewer than n (or n < 1)."""
     count = count_char(s, ch)
-    pos = F.length(F.substring_index(s, ch, n))
+    pos = F.length(F.call_function("substring_index", s, F.lit(ch), n))
     return F.when((n >= F.lit(1)) & (count >= n), pos).otherwise(F.lit(0))
 
 
