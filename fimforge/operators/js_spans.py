@@ -80,9 +80,9 @@ def _isin(col: Column, values) -> Column:
 
 # ------------------------------------------------------------------------- tokens
 
-def tokenize(texts: DataFrame, key: list[str], text_col: str = "text") -> DataFrame:
+def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN) -> DataFrame:
     """Every token with its byte range and (row, column) points."""
-    toks = texts.select(*key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0))
+    toks = texts.select(*key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0))
                         .alias("idx", "tok"))
     first = F.substring("tok", 1, 1)
     two = F.substring("tok", 1, 2)
@@ -161,28 +161,28 @@ def bracket_pairs(sig: DataFrame, key: list[str]) -> DataFrame:
                     F.col("mate.next2").alias("close_next2"), ok.alias("matched"))
 
 
-def _is_word(tok: Column, kind: Column) -> Column:
-    return (kind == "word") & ~_isin(tok, KEYWORDS)
+def _is_word(tok: Column, kind: Column, keywords: tuple[str, ...] = KEYWORDS) -> Column:
+    return (kind == "word") & ~_isin(tok, keywords)
 
 
-def _expression_end(tok: Column, kind: Column) -> Column:
-    return (_is_word(tok, kind) | _isin(tok, ("this", "super")) | _isin(tok, (")", "]"))
+def _expression_end(tok: Column, kind: Column, keywords: tuple[str, ...] = KEYWORDS) -> Column:
+    return (_is_word(tok, kind, keywords) | _isin(tok, ("this", "super")) | _isin(tok, (")", "]"))
             | _isin(kind, ("string", "template")))
 
 
-def with_chains(sig: DataFrame, key: list[str]) -> DataFrame:
+def with_chains(sig: DataFrame, key: list[str], keywords: tuple[str, ...] = KEYWORDS) -> DataFrame:
     """Mark postfix-chain links and each token's chain start (``cs``, its first token)."""
     wo = Window.partitionBy(*key, "outer").orderBy("sig")
     adjacent = F.lag("sig", 1).over(wo) == F.col("sig") - 1
     p1, p1k = F.col("prev1"), F.col("prev1_kind")
     tok, kind = F.col("tok"), F.col("kind")
-    callee_end = _expression_end(p1, p1k) | (p1 == "?.") | (p1 == "import")
+    callee_end = _expression_end(p1, p1k, keywords) | (p1 == "?.") | (p1 == "import")
     link = (F.col("is_close")
-            | (_isin(tok, (".", "?.")) & adjacent & _expression_end(p1, p1k))
+            | (_isin(tok, (".", "?.")) & adjacent & _expression_end(p1, p1k, keywords))
             | ((kind == "word") & adjacent & _isin(p1, (".", "?.")))
-            | ((kind == "word") & adjacent & (p1 == "new") & ~_isin(tok, KEYWORDS))
+            | ((kind == "word") & adjacent & (p1 == "new") & ~_isin(tok, keywords))
             | ((tok == "(") & adjacent & callee_end)
-            | ((tok == "[") & adjacent & _expression_end(p1, p1k))
+            | ((tok == "[") & adjacent & _expression_end(p1, p1k, keywords))
             | ((kind == "template") & adjacent & callee_end))
     s = sig.withColumn("link", F.coalesce(link, F.lit(False)))
     run = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -219,13 +219,15 @@ class SpanTables:
     span text cut from the source.
     """
 
-    def __init__(self, texts: DataFrame, key: list[str], text_col: str = "text"):
+    def __init__(self, texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN,
+                 keywords: tuple[str, ...] = KEYWORDS):
         self.texts = texts
         self.key = key
         self.text_col = text_col
-        toks = tokenize(texts.select(*key, text_col), key, text_col)
+        self.keywords = keywords
+        toks = tokenize(texts.select(*key, text_col), key, text_col, pattern)
         sig = significant_tokens(toks, key)
-        sig = with_chains(sig, key)
+        sig = with_chains(sig, key, keywords)
         sig = _next_terminator(sig, key, (",", ";"), "term")
         sig = _next_terminator(sig, key, (";",), "semi")
         sig = _enclosing_opener(sig, key)
@@ -235,7 +237,7 @@ class SpanTables:
         self.pairs = bracket_pairs(sig, key)
         self._status: DataFrame | None = None
 
-    def materialize(self) -> None:
+    def materialize(self, with_status: bool = True) -> None:
         """Checkpoint the token analysis to the shared checkpoint folder, so several span
         kinds read it instead of recomputing the windows, and lineage stays short."""
         from fimforge.session import checkpoint_root
@@ -243,7 +245,8 @@ class SpanTables:
         self.sig = self.sig.checkpoint(eager=True)
         self.pairs = bracket_pairs(self.sig, self.key).checkpoint(eager=True)
         self._status = None
-        self._status = self.status().checkpoint(eager=True)
+        if with_status:
+            self._status = self.status().checkpoint(eager=True)
 
     # --------------------------------------------------------------- status
     def _candidate_methods(self) -> DataFrame:
@@ -312,9 +315,12 @@ class SpanTables:
                      | (F.col("close_next1") == "{") | (F.col("close_next1") == "=>"))
         return p.filter(is_params).select(*k, F.col("open_sig").alias("encl"), F.lit(True).alias("in_params"))
 
-    def calls(self, raw: bool = False) -> DataFrame:
+    def calls(self, raw: bool = False, java_declarations: bool = False) -> DataFrame:
         """Call (and new) expressions with a parenthesised argument list; with ``raw``,
-        every call expression including tagged templates, and no new expressions."""
+        every call expression including tagged templates, and no new expressions.
+
+        ``java_declarations`` also treats ``type name(...) throws`` and ``type name(...);``
+        as declarations rather than calls."""
         k = self.key
         s = self.sig
         opens = s.filter((F.col("tok") == "(") & F.col("link"))
@@ -324,6 +330,14 @@ class SpanTables:
         definition = (F.col("cs.tok") == F.col("prev1")) & (F.col("chain") == F.col("sig") - 1) & (
             (F.col("close_next1") == "{") | (F.col("prev2") == "function")
             | ((F.col("prev2") == "*") & (F.col("prev3") == "function")))
+        if java_declarations:
+            p2 = F.coalesce(F.col("prev2"), F.lit(""))
+            typed = ((p2.rlike(r"^[\p{L}_$][\p{L}\p{N}_$]*$") & ~p2.isin("return", "new", "throw", "else", "case",
+                                                                         "do", "assert", "yield", "this", "super"))
+                     | p2.isin(">", "]"))
+            definition = definition | ((F.col("cs.tok") == F.col("prev1")) & (F.col("chain") == F.col("sig") - 1) & (
+                (F.col("close_next1") == "throws") | ((F.col("close_next1") == ";") & typed)
+                | (F.col("close_next1") == "{")))
         definition = F.coalesce(definition, F.lit(False))
         arrow = F.coalesce(F.col("close_next1") == "=>", F.lit(False))
         is_new = (F.col("cs.tok") == "new") & (F.col("paren_ordinal") == 1)
@@ -332,14 +346,16 @@ class SpanTables:
             F.col("cs.b").alias("start_byte"), F.col("close_end").alias("end_byte"),
             F.col("cs.r").alias("start_row"), F.col("cs.c").alias("start_col"),
             F.col("close_end_row").alias("end_row"), F.col("close_end_col").alias("end_col"),
-            F.col("start_byte").alias("open_paren_byte"), F.col("close_start").alias("close_paren_byte"))
+            F.col("start_byte").alias("open_paren_byte"), F.col("close_start").alias("close_paren_byte"),
+            F.col("prev1").alias("callee"))
         if not raw:
             return calls
         tagged = s.filter((F.col("kind") == "template") & F.col("link") & (F.col("cs.tok") != "new")).select(
             *k, F.lit("call_expression").alias("node_type"), F.col("cs.b").alias("start_byte"),
             F.col("end_byte"), F.col("cs.r").alias("start_row"), F.col("cs.c").alias("start_col"),
             F.col("end_row"), F.col("end_col"),
-            F.lit(None).cast("int").alias("open_paren_byte"), F.lit(None).cast("int").alias("close_paren_byte"))
+            F.lit(None).cast("int").alias("open_paren_byte"), F.lit(None).cast("int").alias("close_paren_byte"),
+            F.col("prev1").alias("callee"))
         return calls.filter(F.col("node_type") == "call_expression").unionByName(tagged)
 
     def assignments(self) -> DataFrame:
