@@ -206,41 +206,31 @@ def tokenize_with_vocabulary(instructions: DataFrame, model_path: str, n: int =
 
 # ---------------------------------------------------------------- classifier
 
-def classify_texts(labelled: DataFrame, names: DataFrame, seed: int = DEFAULT_SEED,
-                   holdout_modulus: int = 5) -> DataFrame:
-    """Fit a TF-IDF + multinomial logistic-regression classifier on train rows (text_id mod
-    ``holdout_modulus`` != 0) and label the test split and the held-out train rows.
-
-    Features are lower-cased word unigrams and bigrams plus character trigrams, hashed, so
-    the model's size does not grow with the vocabulary of the data.
+def classify_texts(labelled: DataFrame, names: DataFrame, holdout_modulus: int = 5,
+                   n_features: int = 1 << 16) -> DataFrame:
+    """Fit a classifier on train rows (text_id mod ``holdout_modulus`` != 0) and label the
+    test split and the held-out train rows.
+
+    Features are hashed, binary lower-cased word occurrences, so the model's size does not
+    grow with the data's vocabulary; an L1-regularised multinomial logistic regression keeps
+    the few words that carry the label and ignores the rest. Fitting is deterministic for
+    fixed inputs.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
 
     base = labelled.withColumn("clean_text", F.lower(F.coalesce(F.col("text"), F.lit(""))))
-    train = base.filter((F.col("split") == "train") & F.col("label").isNotNull()
-                        & (F.pmod(F.col("text_id"), F.lit(holdout_modulus)) != 0))
-    scored = base.filter((F.col("split") == "test")
-                         | ((F.col("split") == "train") & (F.pmod(F.col("text_id"), F.lit(holdout_modulus)) == 0)))
-    words = RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"[^\p{L}\p{N}_@#']+",
+    held = F.pmod(F.col("text_id"), F.lit(holdout_modulus)) == 0
+    train = base.filter((F.col("split") == "train") & F.col("label").isNotNull() & ~held)
+    scored = base.filter((F.col("split") == "test") | ((F.col("split") == "train") & held))
+    words = RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"[^\p{L}\p{N}_']+",
                            toLowercase=True, minTokenLength=1)
-    bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    chars = SQLTransformer(statement=(
-        "SELECT *, transform(sequence(1, greatest(char_length(clean_text) - 2, 1)), "
-        "i -> substring(clean_text, i, 3)) AS trigrams FROM __THIS__"))
-    tf_w = HashingTF(inputCol="words", outputCol="tf_w", numFeatures=1 << 14)
-    tf_b = HashingTF(inputCol="bigrams", outputCol="tf_b", numFeatures=1 << 14)
-    tf_c = HashingTF(inputCol="trigrams", outputCol="tf_c", numFeatures=1 << 14)
-    idf_w = IDF(inputCol="tf_w", outputCol="f_w", minDocFreq=1)
-    idf_b = IDF(inputCol="tf_b", outputCol="f_b", minDocFreq=1)
-    idf_c = IDF(inputCol="tf_c", outputCol="f_c", minDocFreq=1)
-    assemble = VectorAssembler(inputCols=["f_w", "f_b", "f_c"], outputCol="features")
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
-                            maxIter=100, regParam=0.02, elasticNetParam=0.0, tol=1e-6)
-    pipe = Pipeline(stages=[words, bigrams, chars, tf_w, tf_b, tf_c, idf_w, idf_b, idf_c, assemble, lr])
-    model = pipe.fit(train.withColumn("label_d", F.col("label").cast("double")))
-    pred = model.transform(scored.withColumn("label_d", F.lit(0.0)))
+                            maxIter=300, regParam=0.02, elasticNetParam=1.0, tol=1e-7)
+    model = Pipeline(stages=[words, tf, lr]).fit(train.withColumn("label_d", F.col("label").cast("double")))
+    pred = model.transform(scored)
     named = names.select(F.col("class_id").alias("predicted_label"),
                          F.replace(F.col("name"), F.lit("_"), F.lit(" ")).alias("predicted_name"))
     out = pred.select("text_id", F.when(F.col("split") == "test", F.lit("test")).otherwise(F.lit("holdout"))

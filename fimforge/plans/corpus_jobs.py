@@ -48,3 +48,14 @@ def batch_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autocomplete_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.autocomplete_stop_report(batch_autocomplete(spark, data_dir))
+
+
+def strip_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment-free text of every decodable file with a supported grammar."""
+    from pyspark.sql import functions as F
+
+    from fimforge.operators.comments import strip_comments as strip
+
+    decoded = SF.load_source_files(read_table(spark, data_dir, "source_files"))
+    lang = SF.language_of(F.col("path"))
+    return strip(decoded, SF.grammar_of(lang), lang)
