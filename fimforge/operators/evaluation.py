@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fimforge.functions import prompts as P
@@ -291,10 +291,14 @@ def approx_prompt_length_quantiles(clean: DataFrame, runs: DataFrame, accuracy:
     """
     prompts = fim_prompts(clean, tokens).filter(F.col("prompt_length") > 0).select("example_id", "prompt_length")
     grid = model_run_grid(prompts, runs.select(*RUN_COLUMNS))
-    return grid.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_prompts"),
-        F.percentile_approx("prompt_length", [0.5, 0.99], accuracy).alias("q")).select(
-        "run_id", "n_prompts", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p99"))
+    from fimforge.operators.bands import interpolated_quantile, quantile_grid
+
+    agg = grid.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_prompts"),
+                                     quantile_grid(F.col("prompt_length"), accuracy).alias("g"))
+    n = F.col("n_prompts")
+    return agg.select("run_id", "n_prompts",
+                      F.rint(interpolated_quantile(F.col("g"), n, 0.5)).cast("int").alias("p50"),
+                      F.rint(interpolated_quantile(F.col("g"), n, 0.99)).cast("int").alias("p99"))
 
 
 def fim_strategy_mix(examples: DataFrame, clean: DataFrame) -> DataFrame:
