@@ -80,10 +80,18 @@ def _isin(col: Column, values) -> Column:
 
 # ------------------------------------------------------------------------- tokens
 
-def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """Every token with its byte range and (row, column) points."""
-    toks = texts.select(*key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0))
-                        .alias("idx", "tok"))
+def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN,
+             n_partitions: int | None = None) -> DataFrame:
+    """Every token with its byte range and (row, column) points.
+
+    The texts are hash-partitioned by their key before they are exploded: the shuffle moves
+    text bytes rather than token rows, every later window finds its partitioning in place, and
+    the explicit partition count keeps the CPU-heavy windows spread over the cluster even
+    when the data is small in bytes.
+    """
+    n = n_partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    toks = texts.repartition(n, *key).select(
+        *key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0)).alias("idx", "tok"))
     first = F.substring("tok", 1, 1)
     two = F.substring("tok", 1, 2)
     kind = (F.when(F.regexp_like("tok", F.lit(r"^\s")), F.lit("ws"))

@@ -151,18 +151,21 @@ def approx_distinct_identifiers_per_repo(spark: SparkSession, data_dir: str) ->
 
 
 def latest_repo_snapshots(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Upsert every crawl into the snapshot store table, then read the current snapshots.
+    """Upsert every crawl into the snapshot log and rewrite the current snapshot table by
+    repo_key.
 
-    The crawls are merged twice, once into an empty store and once more into the stored
-    table, which leaves it unchanged: the upsert is idempotent.
+    The crawls are merged twice, once into an empty store and once more into the stored log,
+    which leaves both tables unchanged: the upsert is idempotent.
     """
     repos = read_table(spark, data_dir, "repos")
     root = store_path or work_path(spark, "repo_snapshots")
-    first = os.path.join(root, "v1")
-    R.merge_snapshots(None, repos).write.mode("overwrite").parquet(first)
-    second = os.path.join(root, "v2")
-    R.merge_snapshots(spark.read.parquet(first), repos).write.mode("overwrite").parquet(second)
-    return R.current_snapshots(spark.read.parquet(second))
+    log = None
+    for version in ("v1", "v2"):
+        log_path = os.path.join(root, version, "snapshot_log")
+        R.merge_snapshots(log, repos).write.mode("overwrite").parquet(log_path)
+        log = spark.read.parquet(log_path)
+        R.current_snapshots(log).write.mode("overwrite").parquet(os.path.join(root, version, "current"))
+    return spark.read.parquet(os.path.join(root, "v2", "current"))
 
 
 LATEST_REPO_SNAPSHOTS_SQL = """

@@ -96,4 +96,5 @@ def test_snapshot_upsert_is_idempotent(spark, sf001, tmp_path):
     store = R.merge_snapshots(None, halves[1])
     store = R.merge_snapshots(store, halves[0])
     store = R.merge_snapshots(store, halves[1])
+    store = R.merge_snapshots(store, repos)
     assert Counter(map(tuple, R.current_snapshots(store).collect())) == Counter(map(tuple, first.collect()))
