@@ -36,16 +36,18 @@ from pyspark.sql import functions as F
 
 from fimforge.functions.text import byte_slice, count_newlines
 
-# One token per match; the alternatives are tried in order, quantifiers are possessive so a
-# very long literal cannot overflow the regex stack.
+# White space and complete comments ("trivia") before a token are matched together with it,
+# so every exploded row is a code token; quantifiers are possessive so a very long literal
+# cannot overflow the regex stack.
+TRIVIA_PATTERN = r"(?:\s++|//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)*+"
+# One code token: literals, words, multi-character operators or a single character. An
+# unterminated block comment is a token of its own so the text is marked as not parsed.
 TOKEN_PATTERN = (
-    r"//[^\n]*+"
-    r"|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?"
+    r"/\*[\s\S]*+"
     r"|\"(?:[^\"\\\n]++|\\[\s\S])*+\"?"
     r"|'(?:[^'\\\n]++|\\[\s\S])*+'?"
     r"|`(?:[^`\\]++|\\[\s\S])*+`?"
     r"|[\p{L}\p{N}_$]++"
-    r"|\s++"
     r"|>>>=|\.\.\.|===|!==|\*\*=|<<=|>>=|>>>|=>|==|!=|<=|>=|&&|\|\||\?\?|\?\.|\+\+|--|\+=|-=|\*=|/=|%="
     r"|&=|\|=|\^=|\*\*|<<|>>"
     r"|[\s\S]"
@@ -81,56 +83,64 @@ def _isin(col: Column, values) -> Column:
 # ------------------------------------------------------------------------- tokens
 
 def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN,
-             n_partitions: int | None = None) -> DataFrame:
-    """Every token with its byte range and (row, column) points.
+             n_partitions: int | None = None, trivia: str = TRIVIA_PATTERN) -> DataFrame:
+    """Every code token with its byte range and (row, column) points.
 
     The texts are hash-partitioned by their key before they are exploded: the shuffle moves
     text bytes rather than token rows, every later window finds its partitioning in place, and
     the explicit partition count keeps the CPU-heavy windows spread over the cluster even
-    when the data is small in bytes.
+    when the data is small in bytes. Each match is (trivia, token); running sums of the
+    matches' bytes and newlines give the token's offsets.
     """
     n = n_partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    toks = texts.repartition(n, *key).select(
-        *key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 0)).alias("idx", "tok"))
+    text = F.col(text_col)
+    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(f"{trivia}(?:{pattern})"), 0).alias("full"),
+                          F.regexp_extract_all(text, F.lit(f"({trivia})(?:{pattern})"), 1).alias("lead"))
+    toks = texts.repartition(n, *key).select(*key, F.posexplode(pieces).alias("idx", "z"))
+    full, lead = F.col("z.full"), F.col("z.lead")
+    toks = toks.select(*key, "idx", F.substring(full, F.length(lead) + F.lit(1), F.length(full) + F.lit(1))
+                       .alias("tok"), F.octet_length(full).alias("nbytes"), F.octet_length(lead).alias("lbytes"),
+                       count_newlines(full).alias("nl"), count_newlines(lead).alias("nl_lead"),
+                       F.octet_length(F.substring_index(full, "\n", -1)).alias("tail"),
+                       F.octet_length(F.substring_index(lead, "\n", -1)).alias("tail_lead"))
     first = F.substring("tok", 1, 1)
     two = F.substring("tok", 1, 2)
-    kind = (F.when(F.regexp_like("tok", F.lit(r"^\s")), F.lit("ws"))
-            .when(two.isin("//", "/*"), F.lit("comment"))
+    kind = (F.when(two == "/*", F.lit("comment"))
             .when(first.isin('"', "'"), F.lit("string"))
             .when(first == "`", F.lit("template"))
             .when(F.regexp_like("tok", F.lit(r"^[\p{L}\p{N}_$]")), F.lit("word"))
             .otherwise(F.lit("punct")))
-    bad = ((two == "/*") & ~F.col("tok").endswith("*/") | (two == "/*") & (F.length("tok") < 4)
+    bad = ((two == "/*")
            | (first == '"') & ~F.regexp_like("tok", F.lit(_CLOSED_DQ))
            | (first == "'") & ~F.regexp_like("tok", F.lit(_CLOSED_SQ))
            | (first == "`") & ~F.regexp_like("tok", F.lit(_CLOSED_TPL)))
-    toks = toks.select(
-        *key, "idx", "tok", kind.alias("kind"), bad.alias("bad"),
-        F.octet_length("tok").alias("nbytes"), count_newlines(F.col("tok")).alias("nl"),
-        F.octet_length(F.substring_index("tok", "\n", -1)).alias("tail"))
+    toks = toks.withColumn("kind", kind).withColumn("bad", bad)
     w = Window.partitionBy(*key).orderBy("idx")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     toks = toks.withColumn("end_byte", F.sum("nbytes").over(run).cast("int")) \
         .withColumn("nl_after", F.sum("nl").over(run).cast("int"))
-    toks = toks.withColumn("start_byte", F.col("end_byte") - F.col("nbytes")) \
-        .withColumn("start_row", F.col("nl_after") - F.col("nl"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    line_start = F.coalesce(F.max(F.when(F.col("nl") > 0, F.col("end_byte") - F.col("tail"))).over(before), F.lit(0))
-    toks = toks.withColumn("start_col", (F.col("start_byte") - line_start).cast("int"))
+    prev_line = F.coalesce(F.max(F.when(F.col("nl") > 0, F.col("end_byte") - F.col("tail"))).over(before), F.lit(0))
+    match_start = F.col("end_byte") - F.col("nbytes")
+    line_start = F.when(F.col("nl_lead") > 0, match_start + F.col("lbytes") - F.col("tail_lead")).otherwise(prev_line)
+    start_byte = match_start + F.col("lbytes")
+    toks = toks.withColumn("start_byte", start_byte.cast("int")) \
+        .withColumn("start_row", (F.col("nl_after") - F.col("nl") + F.col("nl_lead")).cast("int")) \
+        .withColumn("start_col", (start_byte - line_start).cast("int"))
+    tok_nl = F.col("nl") - F.col("nl_lead")
     return toks.select(
         *key, "idx", "tok", "kind", "bad", "start_byte", "end_byte", "start_row", "start_col",
         F.col("nl_after").alias("end_row"),
-        F.when(F.col("nl") > 0, F.col("tail")).otherwise(F.col("start_col") + F.col("nbytes")).cast("int")
-        .alias("end_col"))
+        F.when(tok_nl > 0, F.col("tail")).otherwise(F.col("start_col") + F.col("nbytes") - F.col("lbytes"))
+        .cast("int").alias("end_col"))
 
 
 def significant_tokens(toks: DataFrame, key: list[str]) -> DataFrame:
-    """Code tokens (no white space or comments) with depth, neighbours and levels."""
-    s = toks.filter(~F.col("kind").isin("ws", "comment"))
+    """Code tokens with depth, neighbours and levels (``sig`` numbers them from 1)."""
+    s = toks.withColumn("sig", (F.col("idx") + 1).cast("int"))
+    # ordered by the token index like the windows of ``tokenize``, so no new sort is needed
     w = Window.partitionBy(*key).orderBy("idx")
-    s = s.withColumn("sig", F.row_number().over(w))
     delta = F.when(_isin(F.col("tok"), OPENERS), 1).when(_isin(F.col("tok"), CLOSERS), -1).otherwise(0)
-    w = Window.partitionBy(*key).orderBy("sig")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.withColumn("depth", F.sum(delta).over(run).cast("int"))
     end_struct = F.struct(F.col("end_byte").alias("b"), F.col("end_row").alias("r"), F.col("end_col").alias("c"))
@@ -194,13 +204,14 @@ def with_chains(sig: DataFrame, key: list[str], keywords: tuple[str, ...] = KEYW
             | ((kind == "template") & adjacent & callee_end))
     s = sig.withColumn("link", F.coalesce(link, F.lit(False)))
     run = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = s.withColumn("chain", F.max(F.when(~F.col("link"), F.col("sig"))).over(run))
-    wc = Window.partitionBy(*key, "outer", "chain").orderBy("sig")
+    calls = F.sum(F.when((F.col("tok") == "(") & F.col("link"), 1).otherwise(0)).over(run)
+    s = s.withColumn("chain", F.max(F.when(~F.col("link"), F.col("sig"))).over(run)) \
+        .withColumn("_calls", calls)
+    # the chain head is the latest unlinked token; it carries the call count before the chain
     head = F.struct(F.col("tok").alias("tok"), F.col("start_byte").alias("b"), F.col("start_row").alias("r"),
-                    F.col("start_col").alias("c"), F.col("prev1").alias("prev1"))
-    calls_so_far = F.sum(F.when((F.col("tok") == "(") & F.col("link"), 1).otherwise(0)).over(
-        wc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return s.withColumn("cs", F.first(head).over(wc)).withColumn("paren_ordinal", calls_so_far)
+                    F.col("start_col").alias("c"), F.col("prev1").alias("prev1"), F.col("_calls").alias("n"))
+    s = s.withColumn("cs", F.last(F.when(~F.col("link"), head), ignorenulls=True).over(run))
+    return s.withColumn("paren_ordinal", F.col("_calls") - F.col("cs.n")).drop("_calls")
 
 
 def _next_terminator(sig: DataFrame, key: list[str], stops: tuple[str, ...], name: str) -> DataFrame:
@@ -239,7 +250,6 @@ class SpanTables:
         sig = _next_terminator(sig, key, (",", ";"), "term")
         sig = _next_terminator(sig, key, (";",), "semi")
         sig = _enclosing_opener(sig, key)
-        sig = sig.withColumn("prev1_encl", F.lag("encl", 1).over(Window.partitionBy(*key).orderBy("sig")))
         self.tokens = toks
         self.sig = sig
         self.pairs = bracket_pairs(sig, key)
@@ -261,12 +271,11 @@ class SpanTables:
         """Openers of ``name(...) {`` with what encloses them."""
         k = self.key
         p = self.pairs.filter((F.col("open_tok") == "(") & (F.col("close_next1") == "{"))
-        s = self.sig.select(*k, F.col("sig").alias("open_sig"), "prev1", "prev1_kind", "prev2", "prev3",
-                            F.col("prev1_encl").alias("encl"), "start_byte")
-        p2, p3 = F.coalesce(F.col("prev2"), F.lit("")), F.coalesce(F.col("prev3"), F.lit(""))
-        cand = p.join(s, [*k, "open_sig"]).filter(
-            _is_word(F.col("prev1"), F.col("prev1_kind")) & (p2 != "function") & ~((p2 == "*") & (p3 == "function")))
-        return cand
+        names = self.sig.filter((F.col("next1") == "(") & _is_word(F.col("tok"), F.col("kind"), self.keywords)) \
+            .select(*k, (F.col("sig") + 1).alias("open_sig"), F.col("prev1").alias("before"),
+                    F.col("prev2").alias("before2"), "encl")
+        b1, b2 = F.coalesce(F.col("before"), F.lit("")), F.coalesce(F.col("before2"), F.lit(""))
+        return p.join(names, [*k, "open_sig"]).filter((b1 != "function") & ~((b1 == "*") & (b2 == "function")))
 
     def _method_contexts(self) -> DataFrame:
         """Openers ``{`` that start a class body or an object literal."""

@@ -228,7 +228,7 @@ def classify_texts(labelled: DataFrame, names: DataFrame, holdout_modulus: int =
                            toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", family="multinomial",
-                            maxIter=300, regParam=0.02, elasticNetParam=1.0, tol=1e-7)
+                            maxIter=50, regParam=0.02, elasticNetParam=1.0, tol=1e-5)
     model = Pipeline(stages=[words, tf, lr]).fit(train.withColumn("label_d", F.col("label").cast("double")))
     pred = model.transform(scored)
     named = names.select(F.col("class_id").alias("predicted_label"),

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fimforge.operators import mapping as M
-from fimforge.operators.js_spans import SpanTables, TOKEN_PATTERN
+from fimforge.operators.js_spans import TOKEN_PATTERN, TRIVIA_PATTERN, SpanTables
 from fimforge.plans.code_jobs import span_metadata_for
 
 FIXTURE = '{\n  const s = "é(";\n  if (n > 0) {\n    total = add(n, 1);\n  }\n  function inc(x) {\n    return x + 1;\n  }\n  return new Box(total);\n}'
@@ -89,5 +89,7 @@ def test_function_line_cap_in_metadata(spark):
 @given(st.text(alphabet=st.sampled_from(list("ab(){}[]\"'`/*\n =;.,é😀\\")), max_size=60))
 def test_tokens_rebuild_the_text(text):
     import regex
-    pieces = regex.findall(TOKEN_PATTERN.replace("*+", "*").replace("++", "+"), text)
-    assert "".join(pieces) == text
+    pieces = regex.findall(f"{TRIVIA_PATTERN}(?:{TOKEN_PATTERN})", text)
+    joined = "".join(pieces)
+    assert text.startswith(joined)
+    assert regex.fullmatch(TRIVIA_PATTERN, text[len(joined):])
