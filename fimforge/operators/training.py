@@ -9,8 +9,12 @@ sort plus per-partition offsets, so no step puts a whole epoch into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from fimforge.functions import tokens as T
 from fimforge.functions.draws import DEFAULT_SEED
@@ -155,11 +159,10 @@ def decode_argmax_predictions(scores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- real vocabulary
 
 def _sentencepiece_encoder(model_path: str):
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+    """An iterator pandas UDF (input, target) -> struct(input_ids, target_ids); the model is
+    loaded once per task."""
 
-    @pandas_udf("struct<input_ids:array<int>,target_ids:array<int>>")
-    def encode(batches):
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import sentencepiece as spm
         sp = spm.SentencePieceProcessor(model_file=model_path)
         bos = sp.bos_id()
@@ -168,10 +171,7 @@ def _sentencepiece_encoder(model_path: str):
             tgs = [None if t is None else sp.encode(t) for t in tgt]
             yield pd.DataFrame({"input_ids": ins, "target_ids": tgs})
 
-    def with_pad(col_in, col_tgt):
-        return encode(col_in, col_tgt)
-
-    return with_pad
+    return pandas_udf(encode, "struct<input_ids:array<int>,target_ids:array<int>>")
 
 
 def vocabulary_special_ids(model_path: str) -> dict[str, int]:
