@@ -105,3 +105,15 @@ def code_points(col: Column) -> Column:
 def json_array_key(*cols: Column) -> Column:
     """A text key over several columns that keeps null apart from '' and from each other."""
     return F.to_json(F.array(*cols))
+
+
+def text_between_points(text: Column, start_row: Column, start_col: Column, end_row: Column,
+                        end_col: Column) -> Column:
+    """Text between two 0-based (row, column) points, columns counted in UTF-8 bytes."""
+    lines = F.split(text, "\n", -1)
+    rows = F.slice(lines, start_row + F.lit(1), end_row - start_row + F.lit(1))
+    block = F.array_join(rows, "\n")
+    head_bytes = start_col
+    last_line = F.element_at(rows, -1)
+    cut_end = F.octet_length(block) - F.octet_length(last_line) + end_col
+    return byte_slice(block, head_bytes, cut_end)

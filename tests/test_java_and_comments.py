@@ -85,3 +85,11 @@ def test_strip_comments(spark, grammar, text, expected, status):
     df = spark.createDataFrame([(1, text, grammar)], "file_id long, text string, g string")
     row = strip_comments(df, F.col("g"), F.col("g")).first()
     assert (row.stripped, row.status) == (expected, status)
+
+
+def test_catalogue_nests_members(cart):
+    from fimforge.operators.java import catalogue
+    row = catalogue(cart).first()
+    assert [m.identifier for m in row.methods] == ["Cart", "addsItem", "getLatest", "testBare"]
+    assert [f.var_name for f in row.fields] == ["count"]
+    assert row.declarations == "package demo;\nimport java.util.List;" and "// items" not in row.file_body

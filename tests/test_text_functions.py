@@ -93,3 +93,19 @@ def test_match_rate_rounds_half_even(spark, matched, scored, rate):
     rows = [("m", "js", "cached", i < matched) for i in range(scored)]
     df = spark.createDataFrame(rows, "model_short string, ext string, status string, is_match boolean")
     assert E.match_rate_report(df).first().match_rate == rate
+
+
+def test_text_between_points(spark):
+    text = "ab\ncé(x)\nyz"
+    df = spark.createDataFrame([(text,)], "s string")
+    got = df.select(T.text_between_points(F.col("s"), F.lit(1), F.lit(1), F.lit(2), F.lit(1)).alias("v")).first().v
+    assert got == "é(x)\ny"
+
+
+def test_dataset_csv_round_trip(spark, tmp_path):
+    from fimforge.sources.datasets import read_dataset, write_dataset
+    rows = [("a\nb", [("t.js", "x")]), ('q"uote, c', []), ("  ", None), ("", [("t", None)]), (None, None)]
+    df = spark.createDataFrame(rows, "middle string, tests array<struct<test_filepath:string,test_name:string>>")
+    write_dataset(df, str(tmp_path / "csv"), "csv")
+    back = read_dataset(spark, str(tmp_path / "csv"), df.schema, "csv")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
