@@ -25,7 +25,7 @@ PROBLEM_TEXT = ["repo_url", "commit", "import_filepath", "import_name", "prefix"
 RUN_COLUMNS = ["run_id", "lang", "model", "template", "temperature", "max_tokens", "top_p"]
 PAIR = ["run_id", "example_id"]
 # Largest run table the grid accepts; the run table is a configuration list, not data.
-MAX_RUNS = 10_000
+MAX_RUNS = 1_000
 # The one hosted model whose replies come wrapped in a code fence.
 FENCED_MODEL = "gpt-4o"
 
@@ -61,23 +61,39 @@ def params_text() -> Column:
                        F.coalesce(F.col("top_p").cast("string"), F.lit("none")))
 
 
-def checked_runs(runs: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
-    """The run table, refused when it is larger than a configuration list should be."""
-    n = runs.limit(max_runs + 1).count()
-    if n > max_runs:
+def checked_runs(runs: DataFrame, max_runs: int = MAX_RUNS) -> list:
+    """The run configurations as rows, refused when the table is larger than a configuration
+    list should be."""
+    rows = runs.select(*RUN_COLUMNS).limit(max_runs + 1).collect()
+    if len(rows) > max_runs:
         raise ValueError(f"run table has more than {max_runs} rows; evaluate it in slices")
-    return runs
+    return rows
+
+
+def _run_literal(rows: list) -> Column:
+    """The run rows as a literal array of structs (typed even when empty)."""
+    def lit(value, dtype):
+        return F.lit(value).cast(dtype)
+
+    structs = [F.struct(lit(r.run_id, "bigint").alias("run_id"), lit(r.lang, "string").alias("lang"),
+                        lit(r.model, "string").alias("model"), lit(r.template, "string").alias("template"),
+                        lit(r.temperature, "double").alias("temperature"), lit(r.max_tokens, "int").alias("max_tokens"),
+                        lit(r.top_p, "double").alias("top_p")) for r in rows]
+    typ = ("array<struct<run_id:bigint,lang:string,model:string,template:string,temperature:double,"
+           "max_tokens:int,top_p:double>>")
+    return F.array(*structs).cast(typ) if structs else F.array().cast(typ)
 
 
 def model_run_grid(clean: DataFrame, runs: DataFrame) -> DataFrame:
     """Every cleaned example against every run configuration.
 
-    The grid is by definition the product of the two tables. The run table is small and
-    size-checked, so it is broadcast and each example partition expands locally; the example
-    side is never shuffled.
+    The grid is by definition the product of the two tables. The run table is a small,
+    size-checked configuration list, so its rows become a literal array that each example row
+    explodes locally: no join, and the example side is never shuffled.
     """
-    r = F.broadcast(checked_runs(runs).select(*RUN_COLUMNS).withColumn("params", params_text()))
-    return clean.crossJoin(r)
+    grid = clean.withColumn("_run", F.explode(_run_literal(checked_runs(runs))))
+    return grid.select("*", *[F.col(f"_run.{c}").alias(c) for c in RUN_COLUMNS]).drop("_run") \
+        .withColumn("params", params_text())
 
 
 def fim_prompts(clean: DataFrame, tokens: int = P.DEFAULT_TOKEN_BUDGET) -> DataFrame:
