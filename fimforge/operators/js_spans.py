@@ -26,7 +26,9 @@ Known limits: regex literals, ``${...}`` holding nested template literals, JSX t
 semicolons inside expressions, brace-less nested ``if``/``else`` and TypeScript generics can
 give wrong or missing spans. A text with unterminated literals or comments, unbalanced or
 mismatched brackets, adjacent identifiers, Java-style declarations, or a method definition
-outside a class body or object literal counts as not parsed and yields no spans.
+inside a block other than a class body or object literal counts as not parsed and yields no
+spans. Method definitions at program level are read as the members of a class body whose
+wrapper is missing, as in files that hold a class's methods only.
 """
 
 from __future__ import annotations
@@ -311,7 +313,9 @@ class SpanTables:
             F.max((adjacent_words | java_like).cast("int")).alias("bad_syntax"))
         bad_tokens = self.tokens.groupBy(*k).agg(F.max(F.col("bad").cast("int")).alias("bad_token"))
         unmatched = self.pairs.groupBy(*k).agg(F.max((~F.col("matched")).cast("int")).alias("unmatched"))
-        cand = self._candidate_methods()
+        # a method at program level is taken as a member of a class body written without its
+        # wrapper; inside any other block it is a syntax error
+        cand = self._candidate_methods().filter(F.col("encl").isNotNull())
         ctx = self._method_contexts()
         stray = cand.join(ctx.withColumnRenamed("ctx_sig", "encl"), [*k, "encl"], "left_anti") \
             .groupBy(*k).agg(F.lit(1).alias("stray_method"))

@@ -60,12 +60,16 @@ def test_methods_and_raw_calls(spark):
 
 
 def test_unparsed_texts(spark):
-    texts = ['function f() { const s = "abc; }', "function f() { g(; }", "  m(a) {\n  run();\n}\n",
-             "package a.b;\nimport java.util.List;\npublic class X {}\n", "function ok() {}"]
+    texts = ['function f() { const s = "abc; }', "function f() { g(; }", "function f() {\n  m(a) {\n  run();\n}\n}",
+             "package a.b;\nimport java.util.List;\npublic class X {}\n", "function ok() {}",
+             "  m(a) {\n    run();\n  }\n\n  async n() {\n    go();\n  }\n"]
     st_ = tables(spark, texts)
     status = {r.fid: r.status for r in st_.status().collect()}
-    assert status == {0: "unparsed", 1: "unparsed", 2: "unparsed", 3: "unparsed", 4: "ok"}
+    assert status == {0: "unparsed", 1: "unparsed", 2: "unparsed", 3: "unparsed", 4: "ok", 5: "ok"}
     assert st_.only_parsed(st_.calls()).filter(F.col("fid") < 4).count() == 0
+    methods = sorted((t[1], t[2].split("(")[0]) for t in spans(st_, st_.functions()) if t[0] == 5)
+    assert methods == [("method_definition", "async n"), ("method_definition", "m")]
+    assert sorted(t[2] for t in spans(st_, st_.calls()) if t[0] == 5) == ["go()", "run()"]
 
 
 def test_function_line_cap_in_metadata(spark):
