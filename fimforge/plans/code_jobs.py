@@ -148,40 +148,43 @@ def mine_code_spans(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 # ------------------------------------------------------------------ identifier bodies
 
-def _ranked(spans: DataFrame, key: list[str], by_length: bool) -> DataFrame:
-    """Per body, the span structs as an array: longest first (then start, end) or by start
-    (then longest first)."""
-    span = F.struct(*[F.col(c) for c in SPAN_FIELDS])
-    size = F.length("text")
-    sort_key = (F.struct((-size).alias("k1"), F.col("start_byte").alias("k2"), F.col("end_byte").alias("k3"),
-                         span.alias("s")) if by_length else
-                F.struct(F.col("start_byte").alias("k1"), (-size).alias("k2"), F.col("end_byte").alias("k3"),
-                         span.alias("s")))
-    return spans.groupBy(*key).agg(F.transform(F.sort_array(F.collect_list(sort_key)), lambda x: x["s"]).alias("spans"))
+SPAN_LISTS = ("calls", "assignments", "functions", "ifs")
+SPAN_ARRAY = ("array<struct<node_type:string,text:string,start_byte:int,end_byte:int,start_row:int,start_col:int,"
+              "end_row:int,end_col:int>>")
 
 
 def span_metadata_for(identifiers: DataFrame) -> DataFrame:
-    """The four span lists of each identifier body; each distinct body is parsed once."""
+    """The four span lists of each identifier body; each distinct body is parsed once.
+
+    The four span kinds are stacked into one table so that the parse-status filter, the text
+    cut and the per-body aggregation each run once. Calls and assignments are ranked longest
+    first (then by start and end), functions under 300 lines and ifs by start (then longest).
+    """
     bodies = identifiers.select(F.col(FM.BODY).alias("text")).filter(F.col("text").isNotNull()).distinct() \
         .withColumn("body_id", F.sha2(F.col("text"), 256))
     st = SpanTables(bodies, ["body_id"])
     st.materialize()
     key = ["body_id"]
-    status = st.status()
-
-    def parsed(df: DataFrame) -> DataFrame:
-        return st.with_text(st.only_parsed(df))
-
-    calls = _ranked(parsed(st.calls()), key, True).withColumnRenamed("spans", "calls")
-    assigns = _ranked(parsed(st.assignments()), key, True).withColumnRenamed("spans", "assignments")
-    fns = _ranked(_with_lines(parsed(st.functions())).filter(F.col("n_lines") < MAX_FUNCTION_LINES), key, False) \
-        .withColumnRenamed("spans", "functions")
-    ifs = _ranked(parsed(st.ifs()), key, False).withColumnRenamed("spans", "ifs")
-    meta = status.join(calls, key, "left").join(assigns, key, "left").join(fns, key, "left").join(ifs, key, "left")
-    empty = F.array().cast("array<struct<node_type:string,text:string,start_byte:int,end_byte:int,"
-                           "start_row:int,start_col:int,end_row:int,end_col:int>>")
-    meta = meta.select("body_id", "status", *[F.coalesce(F.col(c), empty).alias(c)
-                                              for c in ("calls", "assignments", "functions", "ifs")])
+    kinds = [("calls", st.calls()), ("assignments", st.assignments()), ("functions", st.functions()),
+             ("ifs", st.ifs())]
+    stacked = None
+    for name, df in kinds:
+        part = df.select(*key, *POSITION, F.lit(name).alias("list"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    spans = _with_lines(st.with_text(st.only_parsed(stacked)))
+    spans = spans.filter((F.col("list") != "functions") | (F.col("n_lines") < MAX_FUNCTION_LINES))
+    size = F.length("text")
+    by_length = F.col("list").isin("calls", "assignments")
+    sort_key = F.struct(F.when(by_length, -size).otherwise(F.col("start_byte")).alias("k1"),
+                        F.when(by_length, F.col("start_byte")).otherwise(-size).alias("k2"),
+                        F.col("end_byte").alias("k3"),
+                        F.struct(*[F.col(c) for c in SPAN_FIELDS]).alias("s"))
+    lists = spans.withColumn("_k", sort_key).groupBy(*key).agg(*[
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("list") == name, F.col("_k")))), lambda x: x["s"])
+        .alias(name) for name in SPAN_LISTS])
+    empty = F.array().cast(SPAN_ARRAY)
+    meta = st.status().join(lists, key, "left").select(
+        "body_id", "status", *[F.coalesce(F.col(c), empty).alias(c) for c in SPAN_LISTS])
     ids = identifiers.withColumn("body_id", F.sha2(F.col(FM.BODY), 256))
     return ids.join(meta, "body_id", "left").drop("body_id")
 
