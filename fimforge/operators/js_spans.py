@@ -96,8 +96,9 @@ def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern:
     """
     n = n_partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.col(text_col)
-    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(f"{trivia}(?:{pattern})"), 0).alias("full"),
-                          F.regexp_extract_all(text, F.lit(f"({trivia})(?:{pattern})"), 1).alias("lead"))
+    # the last match may be trivia alone at the end of the text (an empty token, dropped below)
+    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(f"{trivia}(?:{pattern}|\\z)"), 0).alias("full"),
+                          F.regexp_extract_all(text, F.lit(f"({trivia})(?:{pattern}|\\z)"), 1).alias("lead"))
     toks = texts.repartition(n, *key).select(*key, F.posexplode(pieces).alias("idx", "z"))
     full, lead = F.col("z.full"), F.col("z.lead")
     toks = toks.select(*key, "idx", F.substring(full, F.length(lead) + F.lit(1), F.length(full) + F.lit(1))
@@ -130,7 +131,7 @@ def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern:
         .withColumn("start_row", (F.col("nl_after") - F.col("nl") + F.col("nl_lead")).cast("int")) \
         .withColumn("start_col", (start_byte - line_start).cast("int"))
     tok_nl = F.col("nl") - F.col("nl_lead")
-    return toks.select(
+    return toks.filter(F.col("tok") != "").select(
         *key, "idx", "tok", "kind", "bad", "start_byte", "end_byte", "start_row", "start_col",
         F.col("nl_after").alias("end_row"),
         F.when(tok_nl > 0, F.col("tail")).otherwise(F.col("start_col") + F.col("nbytes") - F.col("lbytes"))

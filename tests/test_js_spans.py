@@ -93,7 +93,5 @@ def test_function_line_cap_in_metadata(spark):
 @given(st.text(alphabet=st.sampled_from(list("ab(){}[]\"'`/*\n =;.,é😀\\")), max_size=60))
 def test_tokens_rebuild_the_text(text):
     import regex
-    pieces = regex.findall(f"{TRIVIA_PATTERN}(?:{TOKEN_PATTERN})", text)
-    joined = "".join(pieces)
-    assert text.startswith(joined)
-    assert regex.fullmatch(TRIVIA_PATTERN, text[len(joined):])
+    pieces = regex.findall(f"{TRIVIA_PATTERN}(?:{TOKEN_PATTERN}|\\z)", text)
+    assert "".join(pieces) == text

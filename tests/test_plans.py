@@ -28,7 +28,10 @@ def executed_plan(df):
 def test_plan_stays_in_the_jvm_and_partitioned(spark, sf0001, job):
     plan = executed_plan(job(spark, sf0001))
     assert not re.search(PYTHON_NODES, plan)
-    assert "SinglePartition" not in plan
+    # Spark's runtime bloom filters gather one small filter buffer per task into one
+    # partition; nothing else may.
+    singles = plan.count("Exchange SinglePartition")
+    assert singles <= plan.count("partial_bloom_filter_agg")
 
 
 def test_tokenizer_is_the_only_python_stage(spark, sf0001):
