@@ -12,9 +12,10 @@ is linked with nothing.
    fewer than 30 about once in a million pairs, so a text needs 30 colliding coordinates to have a
    partner, and partners always meet in the prefix that is left when each text skips its 29 most
    common ones. Passages that many unlike texts share sit among those skipped.
-3. Inside a posting list, texts are compared with one hub instead of with each other. Texts that
-   are then still apart from the list's largest component are compared with its every member, so no
-   link between components is lost while copies of one text cost one comparison each.
+3. Inside a posting list, texts are compared with one hub instead of with each other, and those still
+   apart from the list's largest component with eight more of its members. The few that are left are
+   compared with every member of other components whose set has a fitting size, so no link between
+   components is lost while copies of one text cost a few comparisons each.
 4. Whatever agrees in 30 coordinates is confirmed on the full sets of shingles.
 """
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fimforge.llm.components import connected_components
@@ -36,6 +37,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 64
 MIN_MATCHES = 30
+HUBS = 8
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, COORDINATES, 1), dtype=np.uint64)
 
@@ -108,39 +110,44 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
+def _fitting(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
+
+
+def _confirmed(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of class representatives that are near duplicates."""
-    def side(table: DataFrame, column: str, end: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"))
+    def side(column: str, end: str) -> DataFrame:
+        return candidates.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"))
 
-    near = staged(pairs.join(side(signatures, "signature", "a"), "a").join(side(signatures, "signature", "b"), "b")
+    near = staged(pairs.join(side("signature", "a"), "a").join(side("signature", "b"), "b")
                   .mapInArrow(_agreeing, "a long, b long"), "agreeing")
-    wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    texts = staged(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
-    return staged(near.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
+    return staged(near.join(side("text", "a"), "a").join(side("text", "b"), "b")
                   .mapInArrow(_similar, "a long, b long"), "similar")
 
 
 def _postings(signatures: DataFrame) -> DataFrame:
-    """``(item, doc_id)``: each text under the items of its prefix, the rarest first."""
+    """``(item, doc_id, n_shingles)``: each text under the items of its prefix, the rarest first."""
     posted = signatures.select("doc_id", "signature").mapInArrow(_posted, "doc_id long, item long")
     common = posted.groupBy("item").count().where("count > 1")
     items = F.array_sort(F.collect_list(F.struct("count", "item")))
-    return (posted.join(common, "item").groupBy("doc_id").agg(items.alias("items"))  # at most 64 a text
-            .where(F.size("items") >= MIN_MATCHES)
-            .select("doc_id", F.explode(F.slice("items", F.lit(1), F.size("items") - (MIN_MATCHES - 1))).alias("i"))
-            .select("i.item", "doc_id"))
+    prefixes = (posted.join(common, "item").groupBy("doc_id").agg(items.alias("items"))  # at most 64 a text
+                .where(F.size("items") >= MIN_MATCHES)
+                .select("doc_id", F.explode(F.slice("items", F.lit(1), F.size("items") - (MIN_MATCHES - 1))).alias("i")))
+    return prefixes.select("i.item", "doc_id").join(signatures.select("doc_id", "n_shingles"), "doc_id")
 
 
-def _apart(postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings with their text's component so far, and those outside their list's largest one."""
+def _apart(postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Postings with their text's component so far, those outside their list's largest component, and hubs in it."""
     named = postings.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = staged(named.withColumn("component", F.coalesce("component", "doc_id")), "postings")
-    largest = (named.groupBy("item", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"))
-               .groupBy("item").agg(F.max(F.struct("n", "component", "hub")).alias("main"), F.count("*").alias("parts"))
-               .where("parts > 1").select("item", F.col("main.component").alias("main"), "main.hub"))
-    rest = named.join(largest, "item").where("component <> main")
-    return named, staged(rest, "apart")
+    hubs = named.groupBy("item", "component", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("salt")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("hub"))
+    largest = (hubs.groupBy("item", "component").agg(F.sum("n").alias("n"))
+               .groupBy("item").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+               .where("parts > 1").select("item", F.col("main.component").alias("main")))
+    rest = staged(named.join(largest, "item").where("component <> main"), "apart")
+    return named, rest, hubs.withColumnRenamed("component", "main").select("item", "main", "hub")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -154,22 +161,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = staged(docs.mapInArrow(_signed, "doc_id long, n_shingles long, digest binary, signature binary"), "signed")
     classes = (signed.where("digest is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+               .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
+                    F.first("n_shingles").alias("n_shingles")))
     classes = staged(classes, "classes")
     postings = staged(_postings(classes), "postings")
 
+    posted = classes.join(postings.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = staged(docs.join(posted, "doc_id").dropDuplicates(["doc_id"]), "candidates")
+
     hubs = postings.groupBy("item").agg(F.min("doc_id").alias("a"))
     pairs = postings.join(hubs, "item").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(pairs, classes, docs)
-    named, rest = _apart(postings, links)
+    links = _confirmed(pairs, candidates)
+    named, rest, hubs = _apart(postings, links)
     if not rest.isEmpty():
-        pairs = rest.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
-        links = links.union(_confirmed(pairs.join(links, ["a", "b"], "left_anti"), classes, docs))
-        named, rest = _apart(postings, links)
-        others = named.select("item", F.col("doc_id").alias("other"), F.col("component").alias("its"))
-        pairs = (rest.join(others, "item").where("component <> its")
-                 .select(F.least("other", "doc_id").alias("a"), F.greatest("other", "doc_id").alias("b")).distinct())
-        links = links.union(_confirmed(pairs, classes, docs))
+        def ordered(a: str, b: str) -> list[Column]:
+            return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+        pairs = rest.join(hubs, ["item", "main"]).select(*ordered("hub", "doc_id")).distinct()
+        links = links.union(_confirmed(pairs.join(links, ["a", "b"], "left_anti"), candidates))
+        named, rest, _ = _apart(postings, links)
+        others = named.select("item", F.col("doc_id").alias("other"), F.col("component").alias("its"),
+                              F.col("n_shingles").alias("size"))
+        pairs = (rest.join(others, "item").where((F.col("component") != F.col("its")) & _fitting(F.col("n_shingles"), F.col("size")))
+                 .select(*ordered("other", "doc_id")).distinct())
+        links = links.union(_confirmed(pairs, candidates))
 
     found = connected_components(links)
     members = signed.select("doc_id", "n_shingles", "digest").join(
