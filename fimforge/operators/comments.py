@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from fimforge.functions.text import collapse_blank_lines
 
-_DQ = r'"(?:[^"\\\n]|\\[\s\S])*"'
-_SQ = r"'(?:[^'\\\n]|\\[\s\S])*'"
-_TEMPLATE = r"`(?:[^`\\]|\\[\s\S])*`"
+# Quantifiers are possessive: a very long literal or comment can't overflow the regex stack.
+_DQ = r'"(?:[^"\\\n]++|\\[\s\S])*+"'
+_SQ = r"'(?:[^'\\\n]++|\\[\s\S])*+'"
+_TEMPLATE = r"`(?:[^`\\]++|\\[\s\S])*+`"
 _RAW_BACKTICK = r"`[^`]*`"
-_BLOCK = r"/\*(?:[^*]|\*(?!/))*\*/"
+_BLOCK = r"/\*(?:[^*]++|\*(?!/))*+\*/"
 _LINE_SLASH = r"//[^\n]*"
 _LINE_HASH = r"#[^\n]*"
-_PY_TRIPLE = r"'''(?:[^'\\]|\\[\s\S]|'(?!''))*'''|\"\"\"(?:[^\"\\]|\\[\s\S]|\"(?!\"\"))*\"\"\""
-_JAVA_TEXT_BLOCK = r"\"\"\"(?:[^\"\\]|\\[\s\S]|\"(?!\"\"))*\"\"\""
+_PY_TRIPLE = r"'''(?:[^'\\]++|\\[\s\S]|'(?!''))*+'''|\"\"\"(?:[^\"\\]++|\\[\s\S]|\"(?!\"\"))*+\"\"\""
+_JAVA_TEXT_BLOCK = r"\"\"\"(?:[^\"\\]++|\\[\s\S]|\"(?!\"\"))*+\"\"\""
 _RUST_CHAR = r"'(?:\\[^'\n]{1,10}|[^'\\\n])'"
 _RUST_RAW = r"r(#*)\"[\s\S]*?\"\2"
 

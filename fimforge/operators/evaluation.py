@@ -24,8 +24,6 @@ PROBLEM_TEXT = ["repo_url", "commit", "import_filepath", "import_name", "prefix"
                 "suffix", "strategy"]
 RUN_COLUMNS = ["run_id", "lang", "model", "template", "temperature", "max_tokens", "top_p"]
 PAIR = ["run_id", "example_id"]
-# Largest run table the grid accepts; the run table is a configuration list, not data.
-MAX_RUNS = 1_000
 # The one hosted model whose replies come wrapped in a code fence.
 FENCED_MODEL = "gpt-4o"
 
@@ -61,39 +59,13 @@ def params_text() -> Column:
                        F.coalesce(F.col("top_p").cast("string"), F.lit("none")))
 
 
-def checked_runs(runs: DataFrame, max_runs: int = MAX_RUNS) -> list:
-    """The run configurations as rows, refused when the table is larger than a configuration
-    list should be."""
-    rows = runs.select(*RUN_COLUMNS).limit(max_runs + 1).collect()
-    if len(rows) > max_runs:
-        raise ValueError(f"run table has more than {max_runs} rows; evaluate it in slices")
-    return rows
-
-
-def _run_literal(rows: list) -> Column:
-    """The run rows as a literal array of structs (typed even when empty)."""
-    def lit(value, dtype):
-        return F.lit(value).cast(dtype)
-
-    structs = [F.struct(lit(r.run_id, "bigint").alias("run_id"), lit(r.lang, "string").alias("lang"),
-                        lit(r.model, "string").alias("model"), lit(r.template, "string").alias("template"),
-                        lit(r.temperature, "double").alias("temperature"), lit(r.max_tokens, "int").alias("max_tokens"),
-                        lit(r.top_p, "double").alias("top_p")) for r in rows]
-    typ = ("array<struct<run_id:bigint,lang:string,model:string,template:string,temperature:double,"
-           "max_tokens:int,top_p:double>>")
-    return F.array(*structs).cast(typ) if structs else F.array().cast(typ)
-
-
 def model_run_grid(clean: DataFrame, runs: DataFrame) -> DataFrame:
     """Every cleaned example against every run configuration.
 
-    The grid is by definition the product of the two tables. The run table is a small,
-    size-checked configuration list, so its rows become a literal array that each example row
-    explodes locally: no join, and the example side is never shuffled.
+    The grid is by definition the product of the two tables; Spark sends the smaller one, the
+    run configurations, to the examples.
     """
-    grid = clean.withColumn("_run", F.explode(_run_literal(checked_runs(runs))))
-    return grid.select("*", *[F.col(f"_run.{c}").alias(c) for c in RUN_COLUMNS]).drop("_run") \
-        .withColumn("params", params_text())
+    return clean.crossJoin(runs.select(*RUN_COLUMNS)).withColumn("params", params_text())
 
 
 def fim_prompts(clean: DataFrame, tokens: int = P.DEFAULT_TOKEN_BUDGET) -> DataFrame:
@@ -198,10 +170,11 @@ def evaluate(clean: DataFrame, runs: DataFrame, store: DataFrame,
              tokens: int = P.DEFAULT_TOKEN_BUDGET) -> DataFrame:
     """Every (run, example) pair with prompt, status ('empty_prompt', 'cached', 'pending'),
     cleaned completion and match flag. ``store`` is ``read_prediction_store`` output."""
-    grid = model_run_grid(with_prompts(clean, tokens), runs)
+    # Reports that don't ask for the prompt then carry a flag instead of its text.
+    grid = model_run_grid(with_prompts(clean, tokens).withColumn("_no_prompt", F.col("prompt") == ""), runs)
     stored = store.select(*PAIR, "predicted_code")
     joined = grid.join(stored, PAIR, "left")
-    empty = F.col("prompt") == F.lit("")
+    empty = F.col("_no_prompt")
     cached = F.col("predicted_code").isNotNull()
     completion = clean_completion(F.col("model"), F.col("predicted_code"))
     return joined.select(
@@ -212,7 +185,7 @@ def evaluate(clean: DataFrame, runs: DataFrame, store: DataFrame,
         F.when(empty, F.lit(False)).when(cached, prefix_match(completion, F.col("ground_truth")))
         .alias("is_match"),
         short_model_name(F.col("model")).alias("model_short"),
-        extension(F.col("import_filepath")).alias("ext"))
+        extension(F.col("import_filepath")).alias("ext")).drop("_no_prompt")
 
 
 def evaluation_result(evaluated: DataFrame) -> DataFrame:
@@ -302,19 +275,53 @@ def approx_prompt_length_quantiles(clean: DataFrame, runs: DataFrame, accuracy:
                                    tokens: int = P.DEFAULT_TOKEN_BUDGET) -> DataFrame:
     """Approximate p50 and p99 of non-empty prompt length per run.
 
-    Prompt length does not depend on the run, so lengths are profiled once per example and
-    the (small) per-run figures come from the same sketch for each run.
+    Prompt length does not depend on the run, so one sketch over the examples serves every run.
     """
-    prompts = fim_prompts(clean, tokens).filter(F.col("prompt_length") > 0).select("example_id", "prompt_length")
-    grid = model_run_grid(prompts, runs.select(*RUN_COLUMNS))
     from fimforge.operators.bands import interpolated_quantile, quantile_grid
 
-    agg = grid.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_prompts"),
-                                     quantile_grid(F.col("prompt_length"), accuracy).alias("g"))
+    lengths = fim_prompts(clean, tokens).filter(F.col("prompt_length") > 0)
+    sketch = lengths.agg(F.count(F.lit(1)).alias("n_prompts"), quantile_grid(F.col("prompt_length"), accuracy).alias("g"))
     n = F.col("n_prompts")
-    return agg.select("run_id", "n_prompts",
-                      F.rint(interpolated_quantile(F.col("g"), n, 0.5)).cast("int").alias("p50"),
-                      F.rint(interpolated_quantile(F.col("g"), n, 0.99)).cast("int").alias("p99"))
+    return runs.select("run_id").crossJoin(sketch.filter(n > 0)).select(
+        "run_id", "n_prompts",
+        F.rint(interpolated_quantile(F.col("g"), n, 0.5)).cast("int").alias("p50"),
+        F.rint(interpolated_quantile(F.col("g"), n, 0.99)).cast("int").alias("p99"))
+
+
+def duplicate_examples(examples: DataFrame) -> DataFrame:
+    """One row per example whose prefix, middle and suffix occur in at least two snapshots.
+
+    Texts are compared by digest, so a text in very many repositories costs its counts only.
+    """
+    text = [F.col(c) for c in ("prefix", "middle", "suffix")]
+    keyed = examples.filter(text[0].isNotNull() & (text[1] != "") & text[2].isNotNull()).select(
+        "example_id", "split", "repo_url", "commit", F.sha2(json_array_key(*text), 256).alias("text"))
+    snapshots = keyed.groupBy("text", "repo_url", "commit").agg(
+        F.min("example_id").alias("id"), F.count(F.lit(1)).alias("n"), F.max(F.col("split") == "train").alias("t"),
+        F.max(F.col("split") == "eval").alias("e"))
+    repos = snapshots.groupBy("text", "repo_url").agg(
+        F.min("id").alias("id"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("s"), F.max("t").alias("t"), F.max("e").alias("e"))
+    groups = repos.groupBy("text").agg(
+        F.min("id").alias("first_example_id"), F.sum("n").alias("n_examples"), F.sum("s").alias("n_snapshots"),
+        F.count(F.lit(1)).alias("n_repos"), (F.max("t") & F.max("e")).alias("leaks")).filter("n_snapshots > 1")
+    return keyed.join(groups, "text").select("example_id", "split", "first_example_id", "n_examples", "n_snapshots",
+                                             "n_repos", "leaks")
+
+
+def completion_length_profile(evaluated: DataFrame) -> DataFrame:
+    """Per model, how long cleaned completions are against the ground truth, both trimmed.
+
+    Tells truncated completions (a proper start of the truth) and run-on ones from wrong ones.
+    """
+    pairs = evaluated.filter(F.col("status") == "cached").select(
+        F.col("model_short").alias("model"), strip_ws(F.col("completion")).alias("c"), strip_ws(F.col("ground_truth")).alias("t"))
+    c, t = F.col("c"), F.col("t")
+    n_c, n_t = F.length(c), F.length(t)
+    return pairs.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_completions"), F.count_if(c == "").alias("n_empty"),
+        F.count_if((c != "") & (n_c < n_t) & t.startswith(c)).alias("n_truncated"), F.count_if(c == t).alias("n_exact"),
+        F.count_if((n_c > n_t) & c.startswith(t)).alias("n_run_on"), F.avg(n_c).alias("mean_length"),
+        F.avg(n_t).alias("mean_truth_length"), F.percentile((n_c - n_t), 0.5).alias("median_difference"))
 
 
 def fim_strategy_mix(examples: DataFrame, clean: DataFrame) -> DataFrame:

@@ -38,10 +38,10 @@ from pyspark.sql import functions as F
 
 from fimforge.functions.text import byte_slice, count_newlines
 
-# White space and complete comments ("trivia") before a token are matched together with it,
+# White space (a byte-order mark is white space, too) and complete comments ("trivia") before a token are matched together with it,
 # so every exploded row is a code token; quantifiers are possessive so a very long literal
 # cannot overflow the regex stack.
-TRIVIA_PATTERN = r"(?:\s++|//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)*+"
+TRIVIA_PATTERN = r"(?:[\s\uFEFF]++|//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)*+"
 # One code token: literals, words, multi-character operators or a single character. An
 # unterminated block comment is a token of its own so the text is marked as not parsed.
 TOKEN_PATTERN = (
@@ -54,9 +54,9 @@ TOKEN_PATTERN = (
     r"|&=|\|=|\^=|\*\*|<<|>>"
     r"|[\s\S]"
 )
-_CLOSED_DQ = r"^\"(?:[^\"\\\n]|\\[\s\S])*\"$"
-_CLOSED_SQ = r"^'(?:[^'\\\n]|\\[\s\S])*'$"
-_CLOSED_TPL = r"^`(?:[^`\\]|\\[\s\S])*`$"
+_CLOSED_DQ = r"^\"(?:[^\"\\\n]++|\\[\s\S])*+\"$"
+_CLOSED_SQ = r"^'(?:[^'\\\n]++|\\[\s\S])*+'$"
+_CLOSED_TPL = r"^`(?:[^`\\]++|\\[\s\S])*+`$"
 
 # Reserved words of JavaScript that cannot end an expression (this and super can).
 KEYWORDS = (

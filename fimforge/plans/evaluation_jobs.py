@@ -17,6 +17,8 @@ from fimforge.sources import predictions as S
 from fimforge.sources.tables import read_table
 
 PACKED_TOKEN_BUDGET = 2000
+# Parts in which the replies to pending requests are requested and saved.
+REPLY_SLICES = 8
 
 
 def clean_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +97,18 @@ def run_evaluation(spark: SparkSession, data_dir: str, output_dir: str,
     store_dir = os.path.join(output_dir, "store")
     clean = clean_examples(spark, data_dir)
     runs = read_table(spark, data_dir, "runs")
-    if not S.path_exists(spark, store_dir):
+    # Spark marks a finished write; after one that was cut short the records are written again,
+    # and repeats are reduced on read.
+    if not S.path_exists(spark, os.path.join(store_dir, "_SUCCESS")):
         S.append_records(read_table(spark, data_dir, "completions"), store_dir)
     if model_fn is not None:
         pending = E.pending_requests(E.evaluate(clean, runs, E.read_prediction_store(S.read_records(spark, store_dir))))
         todo = pending.join(E.with_problem_ids(clean).select("example_id", "problem_id"), "example_id") \
             .join(runs.select("run_id", "temperature", "max_tokens", "top_p"), "run_id")
-        replies = E.complete_pending(todo, model_fn, n_parallel)
-        S.append_records(replies.filter(F.col("payload").isNotNull()).drop("error"), store_dir)
+        for k in range(REPLY_SLICES):  # a stop loses the replies of one slice at most
+            part = todo.filter(F.pmod(F.xxhash64(*E.PAIR), F.lit(REPLY_SLICES)) == k)
+            replies = E.complete_pending(part, model_fn, n_parallel)
+            S.append_records(replies.filter(F.col("payload").isNotNull()).drop("error"), store_dir)
     store = E.read_prediction_store(S.read_records(spark, store_dir))
     result = E.evaluate(clean, runs, store)
     S.write_prediction_records(E.prediction_records(result), os.path.join(output_dir, "predictions"))
@@ -137,6 +143,27 @@ def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.match_rate_report(evaluated(spark, data_dir))
 
 
+def match_rate_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The match-rate report written with one column per extension, and its rows as a map."""
+    path = output_dir or work_path(spark, "match_rate_table")
+    E.match_rate_pivot(match_rate_report(spark, data_dir).filter(F.col("n_scored") > 0)
+                       .withColumn("ext", F.concat(F.lit("ext_"), "ext"))).write.mode("append").parquet(path)
+    wide = spark.read.parquet(path)
+    names = [c for c in wide.columns if c != "model"]
+    return wide.select("model", F.map_from_arrays(
+        F.array(*[F.lit(c.removeprefix("ext_")) for c in names]).cast("array<string>"),
+        F.array(*[F.col(f"`{c}`") for c in names]).cast("array<double>")).alias("rates"))
+
+
+def completion_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.completion_length_profile(evaluated(spark, data_dir))
+
+
+def duplicate_fim_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples whose text repeats in other snapshots, and whether it lies in both splits."""
+    return E.duplicate_examples(read_table(spark, data_dir, "split_examples"))
+
+
 def match_rate_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.match_rate_by_strategy(evaluated(spark, data_dir))
 
@@ -252,3 +279,14 @@ FROM ({_STORE_BEST_SQL}) WHERE predicted_code IS NOT NULL
 UPSERT_PREDICTION_STORE_SQL = f"""
 SELECT run_id, example_id, predicted_code, stored_at FROM ({READ_PREDICTION_STORE_SQL})
 """
+
+
+DUPLICATE_FIM_EXAMPLES_SQL = """
+WITH e AS (SELECT * FROM split_examples WHERE prefix IS NOT NULL AND middle <> '' AND suffix IS NOT NULL),
+g AS (SELECT prefix, middle, suffix, min(example_id) AS first_example_id, count(*) AS n_examples,
+             count(DISTINCT (repo_url, commit)) AS n_snapshots, count(DISTINCT repo_url) AS n_repos,
+             bool_or(split = 'train') AND bool_or(split = 'eval') AS leaks
+      FROM e GROUP BY ALL)
+SELECT example_id, split, first_example_id, n_examples, n_snapshots, n_repos, leaks
+FROM e JOIN g USING (prefix, middle, suffix) WHERE n_snapshots > 1
+"""

@@ -59,7 +59,13 @@ LABEL_NAMES = _s(("class_id", IntegerType()), ("name", StringType()))
 TRAIN_STEPS = _s(("job_id", LongType()), ("epoch", IntegerType()), ("split", StringType()),
                  ("step", IntegerType()), ("loss", DoubleType()), ("logged_at", TimestampType()))
 
+SPLIT_EXAMPLES = _s(
+    ("example_id", LongType()), ("split", StringType()), ("repo_url", StringType()), ("commit", StringType()),
+    ("import_filepath", StringType()), ("import_name", StringType()), ("prefix", StringType()), ("middle", StringType()),
+    ("suffix", StringType()), ("strategy", StringType()))
+
 TABLES: dict[str, StructType] = {
+    "split_examples": SPLIT_EXAMPLES,
     "repos": REPOS,
     "test_links": TEST_LINKS,
     "source_files": SOURCE_FILES,
