@@ -32,7 +32,7 @@ from fimforge.llm.words import LOWER, text_batches, word_hashes, word_spans
 PASSAGE, STEP = 32, 16
 MIN_ITEM_WORDS = 8
 BLOCK_ITEMS = 1024
-DIMENSIONS = 256
+DIMENSIONS = 128
 MIN_WEIGHT_SHARE = 0.5
 MAX_FREQUENCY = 0.001
 MIN_COSINE = 0.4
@@ -55,11 +55,16 @@ class Items:
     answers: list[np.ndarray]
 
 
-def _word_ids(texts: pa.Array) -> Iterator[np.ndarray]:
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of a run of texts, and where each text's begin."""
     for _, _, data, offsets in text_batches(texts):
         data = _PLAIN[data]
         starts, ends = word_spans(data)
-        hashes, bounds = word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+        yield word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def _word_ids(texts: pa.Array) -> Iterator[np.ndarray]:
+    for hashes, bounds in _words(texts):
         yield from (hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
@@ -99,10 +104,11 @@ def _word_weights(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(len(words) + 1, np.int64), 0
         for batch in batches:
-            for hashes in _word_ids(batch["text"]):
-                places = _places(words, hashes).astype(np.int64)
-                halves = np.arange(len(places)) // STEP
-                total += int(halves[-1]) + 1 if len(halves) else 0
+            for hashes, bounds in _words(batch["text"]):
+                places, sizes = _places(words, hashes).astype(np.int64), np.diff(bounds)
+                held = -(-sizes // STEP)
+                halves = (np.arange(len(places)) - np.repeat(bounds[:-1], sizes)) // STEP + np.repeat(np.cumsum(held) - held, sizes)
+                total += int(held.sum())
                 pairs = np.unique((halves * len(words) + places)[places >= 0])
                 counts[:-1] += np.bincount(pairs % len(words), minlength=len(words))
         counts[-1] = total
@@ -145,7 +151,7 @@ def _projected(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
     """Rows of ``terms`` (places, -1 for none) as TF-IDF vectors of length 1, multiplied by ``basis``."""
     weight = np.where(terms >= 0, weights[terms], 0)
     weight = weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)
-    return np.einsum("ij,ijk->ik", weight, basis[terms])
+    return (weight[:, None, :].astype(np.float32) @ basis[terms])[:, 0]
 
 
 def _middles(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
