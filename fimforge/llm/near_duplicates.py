@@ -5,18 +5,19 @@ similarity of at least 0.75. Words are compared with A-Z lower-cased; a text of
 has its whole word sequence as its only shingle; a text without words (or null) has no shingle and
 is linked with nothing.
 
-1. Every text gets its set size, a digest of the whole set and 64 MinHash coordinates. Texts with
+1. Every text gets its set size, a digest of the whole set and 128 MinHash coordinates. Texts with
    equal sets form a class at once, whatever their number; only one text of each class goes on.
 2. Each text is posted under its (coordinate, value) pairs. Pairs held by one text cannot collide
-   and drop out. Two texts at the similarity limit agree in 48 of 64 coordinates on average and in
-   fewer than 30 about once in a million pairs, so a text needs 30 colliding coordinates to have a
-   partner, and partners always meet in the prefix that is left when each text skips its 29 most
+   and drop out. Two texts at the similarity limit agree in 96 of 128 coordinates on average and in
+   fewer than 73 in about three of a million pairs, so a text needs 73 colliding coordinates to have a
+   partner, and partners always meet in the prefix that is left when each text skips its 72 most
    common ones. Passages that many unlike texts share sit among those skipped.
-3. Inside a posting list, texts are compared with one hub instead of with each other, and those still
-   apart from the list's largest component with eight more of its members. The few that are left are
+3. Inside a posting list, texts are compared with one hub instead of with each other, the text with the
+   smallest set, which a passage that the others extend is likeliest to be. Those still apart from the
+   list's largest component are compared with eight more of its members. The few that are left are
    compared with every member of other components whose set has a fitting size, so no link between
    components is lost while copies of one text cost a few comparisons each.
-4. Whatever agrees in 30 coordinates is confirmed on the full sets of shingles.
+4. Whatever agrees in 73 coordinates is confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ from fimforge.llm.words import LOWER, mixed, text_batches, window_hashes, word_h
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-COORDINATES = 64
-MIN_MATCHES = 30
+COORDINATES = 128
+MIN_MATCHES = 73
 HUBS = 8
+SMALLEST = "struct(n_shingles AS size, doc_id AS hub)"
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, COORDINATES, 1), dtype=np.uint64)
 
@@ -57,12 +59,13 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield window_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray) -> bytes:
+    """The lower 16 bits of all coordinates, then their upper 16 bits."""
     least = np.full(COORDINATES, 2**32 - 1, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        values = (shingles[at:at + 4096] * (_FACTORS[0] | np.uint64(1)) + _FACTORS[1]) >> np.uint64(32)
+    for at in range(0, len(shingles), 2048):
+        values = (shingles[at:at + 2048] * (_FACTORS[0] | np.uint64(1)) + _FACTORS[1]) >> np.uint64(32)
         np.minimum(least, values.min(axis=1), out=least)
-    return least.astype(np.uint32)
+    return least.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +74,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
+            signatures.append(_signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "digest", "signature"])
@@ -83,18 +86,19 @@ def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 2048):
             part = batch.slice(at, 2048)
-            values = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+            halves = np.frombuffer(b"".join(part["signature"].to_pylist()), "<u2").reshape(-1, 2, COORDINATES)
+            values = halves[:, 0] + (halves[:, 1].astype(np.int64) << 16)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(part["doc_id"].to_numpy(zero_copy_only=False), COORDINATES)),
-                 pa.array((values.astype(np.int64) + places).ravel())], names=["doc_id", "item"])
+                 pa.array((values + places).ravel())], names=["doc_id", "item"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose signatures agree in enough coordinates."""
     for batch in batches:
         if len(batch):
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, COORDINATES)
-                    for c in ("signature_a", "signature_b"))
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, COORDINATES)
+                    for c in ("sketch_a", "sketch_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= MIN_MATCHES))
 
 
@@ -120,7 +124,7 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     def side(column: str, end: str) -> DataFrame:
         return candidates.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"))
 
-    near = staged(pairs.join(side("signature", "a"), "a").join(side("signature", "b"), "b")
+    near = staged(pairs.join(side("sketch", "a"), "a").join(side("sketch", "b"), "b")
                   .mapInArrow(_agreeing, "a long, b long"), "agreeing")
     return staged(near.join(side("text", "a"), "a").join(side("text", "b"), "b")
                   .mapInArrow(_similar, "a long, b long"), "similar")
@@ -131,7 +135,7 @@ def _postings(signatures: DataFrame) -> DataFrame:
     posted = signatures.select("doc_id", "signature").mapInArrow(_posted, "doc_id long, item long")
     common = posted.groupBy("item").count().where("count > 1")
     items = F.array_sort(F.collect_list(F.struct("count", "item")))
-    prefixes = (posted.join(common, "item").groupBy("doc_id").agg(items.alias("items"))  # at most 64 a text
+    prefixes = (posted.join(common, "item").groupBy("doc_id").agg(items.alias("items"))  # at most 128 a text
                 .where(F.size("items") >= MIN_MATCHES)
                 .select("doc_id", F.explode(F.slice("items", F.lit(1), F.size("items") - (MIN_MATCHES - 1))).alias("i")))
     return prefixes.select("i.item", "doc_id").join(signatures.select("doc_id", "n_shingles"), "doc_id")
@@ -142,12 +146,12 @@ def _apart(postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame,
     named = postings.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = staged(named.withColumn("component", F.coalesce("component", "doc_id")), "postings")
     hubs = named.groupBy("item", "component", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("salt")).agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("hub"))
+        F.count("*").alias("n"), F.min(F.expr(SMALLEST)).alias("hub"))
     largest = (hubs.groupBy("item", "component").agg(F.sum("n").alias("n"))
                .groupBy("item").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").select("item", F.col("main.component").alias("main")))
     rest = staged(named.join(largest, "item").where("component <> main"), "apart")
-    return named, rest, hubs.withColumnRenamed("component", "main").select("item", "main", "hub")
+    return named, rest, hubs.withColumnRenamed("component", "main").select("item", "main", "hub.*")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -166,23 +170,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = staged(classes, "classes")
     postings = staged(_postings(classes), "postings")
 
-    posted = classes.join(postings.select("doc_id").distinct(), "doc_id", "left_semi")
+    posted = (classes.select("doc_id", F.substring("signature", 1, 2 * COORDINATES).alias("sketch"))
+              .join(postings.select("doc_id").distinct(), "doc_id", "left_semi"))
     candidates = staged(docs.join(posted, "doc_id").dropDuplicates(["doc_id"]), "candidates")
 
-    hubs = postings.groupBy("item").agg(F.min("doc_id").alias("a"))
-    pairs = postings.join(hubs, "item").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    hubs = postings.groupBy("item").agg(F.min(F.expr(SMALLEST)).alias("hub")).select("item", "hub.*")
+    fits = _fitting(F.col("n_shingles"), F.col("size"))
+    pairs = (postings.join(hubs, "item").where((F.col("hub") != F.col("doc_id")) & fits)
+             .select(*ordered("hub", "doc_id")).distinct())
     links = _confirmed(pairs, candidates)
     named, rest, hubs = _apart(postings, links)
     if not rest.isEmpty():
-        def ordered(a: str, b: str) -> list[Column]:
-            return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-        pairs = rest.join(hubs, ["item", "main"]).select(*ordered("hub", "doc_id")).distinct()
+        pairs = rest.join(hubs, ["item", "main"]).where(fits).select(*ordered("hub", "doc_id")).distinct()
         links = links.union(_confirmed(pairs.join(links, ["a", "b"], "left_anti"), candidates))
         named, rest, _ = _apart(postings, links)
         others = named.select("item", F.col("doc_id").alias("other"), F.col("component").alias("its"),
                               F.col("n_shingles").alias("size"))
-        pairs = (rest.join(others, "item").where((F.col("component") != F.col("its")) & _fitting(F.col("n_shingles"), F.col("size")))
+        pairs = (rest.join(others, "item").where((F.col("component") != F.col("its")) & fits)
                  .select(*ordered("other", "doc_id")).distinct())
         links = links.union(_confirmed(pairs, candidates))
 
