@@ -135,7 +135,7 @@ def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
                     shard, doc_ids, texts, total = shard + 1, [], [], 0
                 part = own
                 doc_ids.append(doc_id)
-                texts.append(np.append(np.frombuffer(ids.as_buffer(), "<u4"), end).astype(np.uint32, copy=False))
+                texts.append(np.append(unpacked(ids.as_buffer()), end).astype(np.uint32, copy=False))
                 total += len(texts[-1])
         if texts:
             yield closed()
@@ -147,14 +147,15 @@ def write_shards(encoded: DataFrame, path: str, bits: int, end_id: int, bounds:
     """Write ``encoded(doc_id, ids)`` in ascending ``doc_id`` order, ``end_id`` after each document.
 
     ``bounds`` are ascending ids that cut the order into parts of similar size; see ``part_bounds``. Parts are
-    cut into shards of about ``shard_tokens``; a document is never split. ``bits`` is the width of the largest id.
+    cut into shards of about ``shard_tokens``; a document is never split. Ids travel to their part compressed. ``bits`` is the width of the largest id.
     """
     cuts = np.array(bounds, np.int64)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = np.searchsorted(cuts, batch["doc_id"].to_numpy(zero_copy_only=False), "right").astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(parts), batch["doc_id"], batch["ids"]], names=["part", "doc_id", "ids"])
+            ids = pa.array([packed(np.frombuffer(i.as_buffer(), "<u4")) for i in batch["ids"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(parts), batch["doc_id"], ids], names=["part", "doc_id", "ids"])
 
     (encoded.select("doc_id", "ids").mapInArrow(numbered, "part int, doc_id long, ids binary")
      .repartition(len(bounds) + 1, "part").sortWithinPartitions("part", "doc_id", "ids")
