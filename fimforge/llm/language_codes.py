@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 12
@@ -80,19 +80,23 @@ def text_features(text: str) -> np.ndarray | None:
 def fit_language_model(docs: DataFrame, rows_per_language: int = TRAIN_ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``docs(text, lang)``; rows with a null text or language are left out.
 
-    The classifiers are fitted on the driver to at most ``rows_per_language`` rows of each language,
-    those whose text hashes are smallest, so the choice doesn't depend on ids or on partitions.
+    The classifiers are fitted on the driver to at most ``rows_per_language`` distinct texts of each language,
+    those whose hashes are smallest, so the choice doesn't depend on ids or on partitions. The hashes are
+    ranked first, and only the chosen texts are fetched.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = [r["lang"] for r in usable.select("lang").distinct().orderBy("lang").collect()]
+    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+              .select("lang", "text", F.xxhash64("text").alias("h")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    last = (usable.select("lang", "h").distinct().withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+            .groupBy("lang").agg(F.max("h").alias("last")))
+    chosen = (usable.join(F.broadcast(last), "lang").where("h <= last")  # one row a language
+              .groupBy("lang", "h").agg(F.min("text").alias("text")).orderBy("lang", "h").collect())
+    languages = sorted({row["lang"] for row in chosen})
     texts, labels = [], []
-    for k, language in enumerate(languages):
-        rows = (usable.where(F.col("lang") == language).select("text", F.xxhash64("text").alias("h"))
-                .orderBy("h", "text").limit(rows_per_language).collect())
-        for row in rows:
-            if (features := text_features(row["text"])) is not None:
-                texts.append(features)
-                labels.append(k)
+    for row in chosen:
+        if (features := text_features(row["text"])) is not None:
+            texts.append(features)
+            labels.append(languages.index(row["lang"]))
     words = codewords(len(languages)) if languages else np.zeros((0, 1))
     if not texts:
         return LanguageModel(languages, words, np.zeros((BUCKETS + 1, words.shape[1])), np.ones(words.shape[1]))
