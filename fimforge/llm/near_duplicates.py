@@ -14,9 +14,10 @@ is linked with nothing.
    common ones. Passages that many unlike texts share sit among those skipped.
 3. Inside a posting list, texts are compared with one hub instead of with each other, the text with the
    smallest set, which a passage that the others extend is likeliest to be. Those still apart from the
-   list's largest component are compared with eight more of its members. The few that are left are
-   compared with every member of other components whose set has a fitting size, so no link between
-   components is lost while copies of one text cost a few comparisons each.
+   list's largest component are compared with eight more of its members. Those that are left have many
+   half-similar texts in their lists. They are compared with the members of other components that share
+   one of their rarest shingles, which every near duplicate does and a half-similar text seldom does. So no
+   link between components is lost while copies of one text cost a few comparisons each.
 4. Whatever agrees in 73 coordinates is confirmed on the full sets of shingles.
 """
 
@@ -102,6 +103,15 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= MIN_MATCHES))
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct shingle of a text."""
+    for batch in batches:
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"])):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(shingles), doc_id, np.int64)), pa.array(shingles.view(np.int64))],
+                names=["doc_id", "shingle"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose full sets of shingles are similar enough."""
     for batch in batches:
@@ -154,6 +164,37 @@ def _apart(postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame,
     return named, rest, hubs.withColumnRenamed("component", "main").select("item", "main", "hub.*")
 
 
+def _rarest_shingles(texts: DataFrame) -> DataFrame:
+    """``(shingle, doc_id, n_shingles, place)``: the shingles, in order of rarity, that a near duplicate can't all lack.
+
+    Of two sets that are similar enough, each lacks at most a quarter of the other. Shingles that no other text holds
+    come first in the order and need no row.
+    """
+    shingles = texts.select("doc_id", "text").mapInArrow(_shingled, "doc_id long, shingle long")
+    common = shingles.groupBy("shingle").count().where("count > 1")
+    held = (shingles.join(common, "shingle").groupBy("doc_id")
+            .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("held"))  # bounded by the text
+            .join(texts.select("doc_id", "n_shingles"), "doc_id")
+            .withColumn("alone", F.col("n_shingles") - F.size("held")))
+    most = F.expr(f"n_shingles * {100 - MIN_PERCENT} div 100 + 1 - alone").cast("int")
+    return (held.where(most > 0).select("doc_id", "n_shingles", "alone", F.posexplode(F.slice("held", F.lit(1), most)).alias("at", "s"))
+            .select("s.shingle", "doc_id", "n_shingles", (F.col("alone") + F.col("at") + 1).alias("place")))
+
+
+def _sharing_rare_shingles(rest: DataFrame, named: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, other)`` of a text in ``rest`` and one of another component in the same posting lists."""
+    members = (named.join(rest.select("item").distinct(), "item", "left_semi").select("doc_id", "component").distinct())
+    posted = staged(_rarest_shingles(candidates.join(members, "doc_id", "left_semi")).join(members, "doc_id"), "rarest")
+    others = posted.select("shingle", F.col("doc_id").alias("other"), F.col("component").alias("its"),
+                           F.col("n_shingles").alias("size"), F.col("place").alias("its_place"))
+    # The first shingle that both hold has at least the needed overlap from its place on, in both sets.
+    overlap = F.expr(f"({MIN_PERCENT} * (n_shingles + size) + {99 + MIN_PERCENT}) div {100 + MIN_PERCENT}")
+    return (posted.join(rest.select("doc_id").distinct(), "doc_id", "left_semi").join(others, "shingle")
+            .where((F.col("component") != F.col("its")) & (F.col("n_shingles") - F.col("place") + 1 >= overlap)
+                   & (F.col("size") - F.col("its_place") + 1 >= overlap))
+            .select("doc_id", "other"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``.
 
@@ -170,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = staged(classes, "classes")
     postings = staged(_postings(classes), "postings")
 
-    posted = (classes.select("doc_id", F.substring("signature", 1, 2 * COORDINATES).alias("sketch"))
+    posted = (classes.select("doc_id", "n_shingles", F.substring("signature", 1, 2 * COORDINATES).alias("sketch"))
               .join(postings.select("doc_id").distinct(), "doc_id", "left_semi"))
     candidates = staged(docs.join(posted, "doc_id").dropDuplicates(["doc_id"]), "candidates")
 
@@ -187,10 +228,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         pairs = rest.join(hubs, ["item", "main"]).where(fits).select(*ordered("hub", "doc_id")).distinct()
         links = links.union(_confirmed(pairs.join(links, ["a", "b"], "left_anti"), candidates))
         named, rest, _ = _apart(postings, links)
-        others = named.select("item", F.col("doc_id").alias("other"), F.col("component").alias("its"),
-                              F.col("n_shingles").alias("size"))
-        pairs = (rest.join(others, "item").where((F.col("component") != F.col("its")) & fits)
-                 .select(*ordered("other", "doc_id")).distinct())
+        pairs = _sharing_rare_shingles(rest, named, candidates).select(*ordered("other", "doc_id")).distinct()
         links = links.union(_confirmed(pairs, candidates))
 
     found = connected_components(links)
