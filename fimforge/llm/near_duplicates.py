@@ -14,7 +14,7 @@ is linked with nothing.
    common ones. Passages that many unlike texts share sit among those skipped.
 3. Inside a posting list, texts are compared with one hub instead of with each other, the text with the
    smallest set, which a passage that the others extend is likeliest to be. Those still apart from the
-   list's largest component are compared with eight more of its members. Those that are left have many
+   list's largest component are compared with two more of its members. Those that are left have many
    half-similar texts in their lists. They are compared with the members of other components that share
    one of their rarest shingles, which every near duplicate does and a half-similar text seldom does. So no
    link between components is lost while copies of one text cost a few comparisons each.
@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 128
 MIN_MATCHES = 73
-HUBS = 8
+HUBS = 2
 SMALLEST = "struct(n_shingles AS size, doc_id AS hub)"
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, COORDINATES, 1), dtype=np.uint64)
