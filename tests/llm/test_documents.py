@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, texts[:1]).limit(0)).count() == 0
 
 
+def test_rarest_shingles_meet_every_near_duplicate(spark):
+    rng = random.Random(9)
+    base = prose(rng, 60).split()
+    texts = []
+    for _ in range(90):
+        copy = base[:rng.randint(5, 60)] if rng.random() < 0.5 else list(base)
+        for at in rng.sample(range(len(copy)), rng.randint(0, 3)):
+            copy[at] = prose(rng, 1)
+        texts.append(" ".join(copy))
+    sets = [set(s.tolist()) for s in near_duplicates.shingle_sets(pa.array(texts))]
+    similar = {(a, b) for a in range(len(sets)) for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    rows = [(k, t, len(s), 1, k) for k, (t, s) in enumerate(zip(texts, sets))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_shingles long, item long, component long")
+    named = docs.select("item", "doc_id", "component")
+    found = near_duplicates._sharing_rare_shingles(named, named, docs.select("doc_id", "text", "n_shingles"))
+    found = {(max(r), min(r)) for r in found.distinct().collect()}
+    assert similar and similar <= found and len(found) < 90 * 89 / 2
+
+
 def brute_lines(texts, min_words):
     first, out = {}, collections.defaultdict(set)
     for doc, text in enumerate(texts):
