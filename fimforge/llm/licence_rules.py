@@ -1,15 +1,24 @@
 """Licence scans by sentence rules.
 
-Sentences are normalised and looked up among sentences known from licence texts and notices. What a
+Texts are normalised and searched for sentences known from licence texts and notices. A known sentence
+counts where it begins and ends with a sentence or a line, however it is wrapped or commented out. What a
 document says about its licence is then the sequence of its known sentences, which is matched
 against ordered rules: a rule names a licence and the sentences that state it, in their order.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stands for one to twenty words in a wording, such as the name of a copyright holder.
+ANY = "<any>"
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU"
+_FSF = "as published by the Free Software Foundation"
+_LATER = "or (at your option) any later version."
+_ENDORSE = "may be used to endorse or promote products derived from this software without specific prior written permission."
 # Identifier and wording of the sentences that public licences and their notices consist of.
 SENTENCES = {
     "all-rights": "All rights reserved.",
@@ -24,26 +33,74 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-compliance": "you may not use this file except in compliance with the License.",
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "apache-asf": "The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\");",
+    "gpl3-later": f"{_GNU} General Public License {_FSF}, either version 3 of the License, {_LATER}",
+    "gpl3-only": f"{_GNU} General Public License {_FSF}, version 3 of the License.",
+    "gpl3-version-only": f"{_GNU} General Public License {_FSF}, version 3.",
+    "gpl2-later": f"{_GNU} General Public License {_FSF}; either version 2 of the License, {_LATER}",
+    "gpl2-only": f"{_GNU} General Public License {_FSF}; version 2 of the License.",
+    "gpl2-version-only": f"{_GNU} General Public License version 2 {_FSF}.",
+    "lgpl3-later": f"{_GNU} Lesser General Public License {_FSF}, either version 3 of the License, {_LATER}",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-later": f"{_GNU} Lesser General Public License {_FSF}; either version 2.1 of the License, {_LATER}",
+    "lgpl21-only": f"{_GNU} Lesser General Public License {_FSF}; version 2.1 of the License.",
+    "lgpl2-later": f"{_GNU} Library General Public License {_FSF}; either version 2 of the License, {_LATER}",
+    "agpl3-later": f"{_GNU} Affero General Public License {_FSF}, either version 3 of the License, {_LATER}",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-names": f"Neither the name of {ANY} nor the names of its contributors {_ENDORSE}",
+    "bsd-author": f"The name of {ANY} may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-old-grant": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl11-notice": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\");",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
 }
-# Licence and the sentences that state it in this order; a rule further up takes its sentences first.
-RULES = [
+# Licence texts; "All rights reserved." before one belongs to its copyright line.
+_TEXTS = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-warranty"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-old-grant"]),
+]
+# Licence and the sentences that state it in this order; a rule further up takes its sentences first.
+RULES = [
+    *[(licence, ["all-rights", *parts]) for licence, parts in _TEXTS],
+    *_TEXTS,
+    ("GPL-3.0-or-later", ["gpl3-later", "gpl-warranty"]),
     ("Apache-2.0", ["apache-notice", "apache-compliance"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("GPL-3.0-only", ["gpl3-only"]),
+    ("GPL-3.0-only", ["gpl3-version-only"]),
     ("GPL-3.0-only", ["gpl3-work"]),
+    ("GPL-2.0-or-later", ["gpl2-later"]),
+    ("GPL-2.0-only", ["gpl2-only"]),
+    ("GPL-2.0-only", ["gpl2-version-only"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("LGPL-2.1-or-later", ["lgpl21-later"]),
+    ("LGPL-2.1-only", ["lgpl21-only"]),
+    ("LGPL-2.0-or-later", ["lgpl2-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-1.1", ["mpl11-notice", "apache-compliance", "all-rights"]),
+    ("MPL-1.1", ["mpl11-notice"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost"]),
     ("Apache-2.0", ["apache-short"]),
     ("Apache-2.0", ["apache-notice"]),
+    ("Apache-2.0", ["apache-asf"]),
     ("MIT", ["mit-release"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-title"]),
@@ -53,20 +110,40 @@ RULES = [
     ("CC-BY-4.0", ["cc-by"]),
     ("proprietary", ["all-rights"]),
 ]
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*[-*#/])"
+# A full stop or the like before white space, and the bracket of a list mark such as "a)".
+SENTENCE_END = r"[.;:!?][\"')\]]*(?=\s)|(?<=\b\w)\)(?=\s)|\r"
+# Comment marks that are words; all others are punctuation.
+COMMENT_WORDS = "rem|dnl|c"
+
+
+def normalised(text: Column) -> Column:
+    """Lower case; what lies between two words reads as one line feed if a sentence or a line ends there,
+    else as one space. Comment marks go."""
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), SENTENCE_END, "\n")
+    words = F.regexp_replace(ends, r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(words, rf" ?\n[ \n]*+(?:(?:{COMMENT_WORDS})[ \n]++)*+", "\n")
+
+
+def _wording_parts(wording: str) -> list[str]:
+    """The normalised words before and after each ``ANY``."""
+    return [re.sub(r"[\W_]+", " ", part.lower()).strip() for part in wording.split(ANY)]
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case; everything but letters and digits reads as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _known_sentences(text: Column, sentences: dict[str, str]) -> Column:
+    """Identifiers of the known sentences in a normalised text, in text order."""
+    known = sorted(((_wording_parts(wording), name) for name, wording in sentences.items()),
+                   key=lambda k: (-len(" ".join(k[0])), k[1]))
+    between = r"[ \n](?:[^ \n]+[ \n]){1,20}?"
+    either = "|".join(between.join(part.replace(" ", r"[ \n]") for part in parts) for parts, _ in known)
+    table = F.array(*[F.struct(F.lit(parts[0]).alias("first"), F.lit(parts[-1]).alias("last"), F.lit(name).alias("name"))
+                      for parts, name in known])
+    found = F.regexp_extract_all(text, F.lit(rf"(?<=\n)(?:{either})(?=\n)"), F.lit(0))
 
+    def name(hit: Column) -> Column:
+        words = F.translate(hit, "\n", " ")
+        return F.get(F.filter(table, lambda k: words.startswith(k["first"]) & words.endswith(k["last"])), F.lit(0))["name"]
 
-def _sentences(text: Column) -> Column:
-    """Sentences with their line breaks joined, each followed by its lines if it has several: a
-    heading without a full stop would hide the sentence below it."""
-    whole = F.split(text, SENTENCE_END)
-    return F.flatten(F.transform(whole, lambda s: F.when(F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n")))
-                                 .otherwise(F.array(s))))
+    return F.transform(found, name)
 
 
 def _match(sequence: Column, rules: list[tuple[str, list[str]]]) -> Column:
@@ -94,14 +171,8 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
     """
     sentences = SENTENCES if sentences is None else sentences
     rules = RULES if rules is None else rules
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(k, v) for k, v in sentences.items()], "sentence string, wording string")
-    known = F.broadcast(known.select("sentence", normalised(F.col("wording")).alias("key")))  # a table in this module
-    longest = max(map(len, sentences.values())) * 2
-    split = docs.select("doc_id", F.posexplode(_sentences(F.col("text"))).alias("at", "raw"))
-    split = split.where((F.length("raw") >= 8) & (F.length("raw") <= longest))
-    hits = split.select("doc_id", "at", normalised(F.col("raw")).alias("key")).join(known, "key")
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "sentence"))), lambda s: s["sentence"])
-    found = hits.groupBy("doc_id").agg(ordered.alias("sentences"))
+    hits = docs.select("doc_id", _known_sentences(normalised(F.col("text")), sentences).alias("sentences"))
+    found = (hits.where(F.size("sentences") > 0).groupBy("doc_id")
+             .agg(F.flatten(F.array_sort(F.collect_list("sentences"))).alias("sentences")))
     sequence = F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("|"), s, F.lit("|"))), "")
     return found.select("doc_id", _match(sequence, rules).alias("licences"), "sentences")

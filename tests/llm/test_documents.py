@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -172,6 +173,52 @@ def test_licences_follow_their_sentences(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT", "proprietary"], 6: []}
 
 
+def commented(text, mark):
+    return "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 60))
+
+
+def test_every_licence_rule_in_wrapped_comments(spark):
+    marks = [" *", "#", "//", "--", "REM", ";;"]
+    texts = [commented(" ".join(licence_rules.SENTENCES[s] for s in parts).replace(licence_rules.ANY, "Some Made-up Group"),
+                       marks[k % len(marks)]) for k, (_, parts) in enumerate(licence_rules.RULES)]
+    found = {r.doc_id: r.licences for r in licence_rules.scan_licences(frame(spark, texts)).collect()}
+    assert found == {k: [licence] for k, (licence, _) in enumerate(licence_rules.RULES)}
+
+
+def test_licence_headers_of_source_files(spark):
+    gnu = """# Made-up Tool is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    bsd = """/*
+ * Copyright (c) 2020, Made-up Group. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ *  1. Redistributions of source code must retain the above copyright notice,
+ *     this list of conditions and the following disclaimer.
+ *  2. Redistributions in binary form must reproduce the above copyright notice,
+ *     this list of conditions and the following disclaimer in the documentation
+ *     and/or other materials provided with the distribution.
+"""
+    names = """ *  3. Neither the name of Made-up Group, Inc. nor the names of its contributors
+ *     may be used to endorse or promote products derived from this software
+ *     without specific prior written permission.
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    texts = [gnu.format(":", "", ",", 3), gnu.format(";", "", ";", 2), gnu.format(";", "Lesser ", ";", 2.1), f"{bsd} */", f"{bsd}{names} */",
+             mpl, "We did not choose the MIT License for this.", bsd.replace("1. ", "a) ").replace("2. ", "b) ")]
+    found = {r.doc_id: r.licences for r in licence_rules.scan_licences(frame(spark, texts)).collect()}
+    assert found == {0: ["GPL-3.0-or-later"], 1: ["GPL-2.0-or-later"], 2: ["LGPL-2.1-or-later"], 3: ["BSD-2-Clause"],
+                     4: ["BSD-3-Clause"], 5: ["MPL-2.0"], 7: ["BSD-2-Clause"]}
+
+
 def test_blocks_reach_aliases_and_allows_win(spark):
     pages = [(1, "http://a.com/x?utm_source=f", '<link rel="canonical" href="https://b.net/y">'), (2, "http://c.com/x/", None),
              (3, "https://WWW.c.com/x#top", "<meta http-equiv='refresh' content='0; url=/z'>"), (4, None, None), (5, "no scheme", ""),
