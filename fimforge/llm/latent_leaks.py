@@ -4,7 +4,7 @@ Finds passages of a corpus that repeat or paraphrase benchmark items:
 
 1. Texts are cut into passages of 32 words, one every 16 words. Words are compared with A-Z lower-cased
    and ASCII punctuation left out. Each benchmark word is weighted by how few of the corpus's half
-   passages hold it (inverse document frequency over all documents).
+   passages hold it (inverse document frequency over all documents, repeated passages counted once).
 2. A passage can only restate an item if the item's words give it enough weight. Those that have it, from all
    documents, are kept as sparse vectors together with the items' own passages.
 3. A randomised singular value decomposition of these vectors, computed in one distributed pass, gives a latent
@@ -27,18 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fimforge.llm.staging import staged
-from fimforge.llm.words import LOWER, text_batches, word_hashes, word_spans
+from fimforge.llm.words import LOWER, mixed, text_batches, word_hashes, word_spans
 
 PASSAGE, STEP = 32, 16
 MIN_ITEM_WORDS = 8
 BLOCK_ITEMS = 1024
 DIMENSIONS = 128
 MIN_WEIGHT_SHARE = 0.5
-MAX_FREQUENCY = 0.001
 MIN_COSINE = 0.4
 MIN_COMMON, MIN_COMMON_WITH_ANSWER = 0.8, 0.65
 ANSWER_WORDS = 5
 _CHUNK = 1024
+_REGISTERS = 128
 
 _PLAIN = LOWER.copy()
 _PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
@@ -96,30 +96,65 @@ def _places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1).astype(np.int32)
 
 
+def _chunks(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(table), _CHUNK):
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([table[at:at + _CHUNK].tobytes()])],
+                                         names=["chunk", "total"])
+
+
+def _merged(chunks: DataFrame, merge: np.ufunc, dtype: type) -> list[tuple[int, np.ndarray]]:
+    """Put together, chunk by chunk, the tables of equal size that many tasks made."""
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, total in zip(batch["chunk"].to_pylist(), batch["total"].to_pylist()):
+                part = np.frombuffer(total, dtype)
+                merged[chunk] = merge(merged[chunk], part) if chunk in merged else part
+        for chunk, total in merged.items():
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([total.tobytes()])],
+                                             names=["chunk", "total"])
+
+    rows = chunks.repartition("chunk").mapInArrow(together, "chunk int, total binary").collect()
+    return [(chunk, np.frombuffer(total, dtype)) for chunk, total in rows]
+
+
+def _distinct(registers: np.ndarray) -> np.ndarray:
+    """HyperLogLog estimates, one for each row of registers."""
+    n = registers.shape[1]
+    rough = 0.7213 / (1 + 1.079 / n) * n * n / np.exp2(-registers.astype(float)).sum(axis=1)
+    empty = (registers == 0).sum(axis=1)
+    return np.where((rough <= 2.5 * n) & (empty > 0), n * np.log(n / np.maximum(empty, 1)), rough)
+
+
 def _word_weights(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Inverse document frequency of each benchmark word over the half passages of all documents.
+    """Inverse document frequency of each benchmark word over the distinct half passages of all documents.
 
-    Words in over one in a thousand of them say next to nothing about a passage and weigh next to nothing.
+    Each word has a HyperLogLog sketch of the half passages that hold it, so copies of a text don't make its words
+    look common. The last sketch is that of all half passages.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(words) + 1, np.int64), 0
+        seen = np.zeros((len(words) + 1) * _REGISTERS, np.uint8)
         for batch in batches:
             for hashes, bounds in _words(batch["text"]):
+                if not len(hashes):
+                    continue
                 places, sizes = _places(words, hashes).astype(np.int64), np.diff(bounds)
-                held = -(-sizes // STEP)
-                halves = (np.arange(len(places)) - np.repeat(bounds[:-1], sizes)) // STEP + np.repeat(np.cumsum(held) - held, sizes)
-                total += int(held.sum())
-                pairs = np.unique((halves * len(words) + places)[places >= 0])
-                counts[:-1] += np.bincount(pairs % len(words), minlength=len(words))
-        counts[-1] = total
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["place", "n"])
-
-    counts = np.zeros(len(words) + 1)
-    for place, n in docs.select("text").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
-        counts[place] = n
-    share = (counts[:-1] + 1) / (counts[-1] + 1)
-    return np.where(share > MAX_FREQUENCY, 0.01, 0.01 - np.log(share)).astype(np.float32)
+                at = np.arange(len(places)) - np.repeat(bounds[:-1], sizes)
+                firsts = np.flatnonzero(at % STEP == 0)
+                passages = mixed(np.add.reduceat(hashes * (2 * (at % STEP) + 1).astype(np.uint64), firsts))
+                register = (passages % np.uint64(_REGISTERS)).astype(np.int64)
+                bits = passages // np.uint64(_REGISTERS) | np.uint64(1 << 57)
+                rank = (np.log2((bits & (~bits + np.uint64(1))).astype(float)) + 1).astype(np.uint8)
+                np.maximum.at(seen, len(words) * _REGISTERS + register, rank)
+                lengths, known = np.diff(firsts, append=len(places)), places >= 0
+                np.maximum.at(seen, (places * _REGISTERS + np.repeat(register, lengths))[known], np.repeat(rank, lengths)[known])
+        yield from _chunks(seen.reshape(-1, _REGISTERS))
+
+    seen = np.zeros((len(words) + 1, _REGISTERS), np.uint8)
+    for chunk, part in _merged(docs.select("text").mapInArrow(counted, "chunk int, total binary"), np.maximum, np.uint8):
+        seen[chunk:chunk + _CHUNK] = part.reshape(-1, _REGISTERS)
+    counts = _distinct(seen)
+    return (0.01 - np.log(np.minimum((counts[:-1] + 1) / (counts[-1] + 1), 1))).astype(np.float32)
 
 
 def _likely_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
@@ -197,23 +232,11 @@ def latent_space(passages: DataFrame, items: Items, weights: np.ndarray) -> np.n
         for batch in batches:
             for _, terms in _middles(batch):
                 total += _sketch(terms[:, STEP:STEP + PASSAGE], weights, size)
-        for at in range(0, len(total), _CHUNK):
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([total[at:at + _CHUNK].tobytes()])],
-                                             names=["chunk", "total"])
+        yield from _chunks(total)
 
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, total in zip(batch["chunk"].to_pylist(), batch["total"].to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(total, np.float32)
-        for chunk, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([total.tobytes()])],
-                                             names=["chunk", "total"])
-
-    schema = "chunk int, total binary"
     product = _sketch(_padded(items.passages), weights, size).astype(np.float64)
-    for chunk, total in passages.mapInArrow(sketched, schema).repartition("chunk").mapInArrow(added, schema).collect():
-        product[chunk:chunk + _CHUNK] += np.frombuffer(total, np.float32).reshape(-1, size)
+    for chunk, total in _merged(passages.mapInArrow(sketched, "chunk int, total binary"), np.add, np.float32):
+        product[chunk:chunk + _CHUNK] += total.reshape(-1, size)
     core = _random_basis(len(weights), size).T.astype(np.float64) @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     sound = values > values[-1] * 1e-6
@@ -234,12 +257,26 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - free.bit_count()
 
 
+def _sharing(terms: np.ndarray, queries: np.ndarray, near: np.ndarray, n_words: int) -> Iterator[tuple[int, int]]:
+    """The pairs of ``near`` in which the text holds enough of the item's words, in whatever order."""
+    present = np.zeros((len(terms), n_words + 1), bool)
+    present[np.arange(len(terms))[:, None], terms] = True
+    present[:, -1] = False  # other words
+    sizes = (queries >= 0).sum(axis=1)
+    rows, items = np.nonzero(near)
+    for at in range(0, len(rows), 1 << 14):
+        row, item = rows[at:at + (1 << 14)], items[at:at + (1 << 14)]
+        enough = present[row[:, None], queries[item]].sum(axis=1) / sizes[item] >= min(MIN_COMMON, MIN_COMMON_WITH_ANSWER)
+        yield from zip(row[enough].tolist(), item[enough].tolist())
+
+
 def _search(passages: DataFrame, items: Items, weights: np.ndarray, space: np.ndarray) -> DataFrame:
     """``(doc_id, item_id, at, common, answered)`` for every passage that restates an item."""
     def unit(x: np.ndarray) -> np.ndarray:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
-    targets = unit(_projected(_padded(items.passages), weights, space))
+    padded = _padded(items.passages)
+    targets = unit(_projected(padded, weights, space))
     queries = [p.tolist() for p in items.passages]
     answers = [a.tolist() for a in items.answers]
 
@@ -248,7 +285,7 @@ def _search(passages: DataFrame, items: Items, weights: np.ndarray, space: np.nd
             for part, terms in _middles(batch):
                 near = unit(_projected(terms[:, STEP:STEP + PASSAGE], weights, space)) @ targets.T >= MIN_COSINE
                 rows = []
-                for row, item in zip(*np.nonzero(near)):
+                for row, item in _sharing(terms, padded, near, len(weights)):
                     text = terms[row].tolist()
                     share = common_words(queries[item], text) / len(queries[item])
                     answered = common_words(answers[item], text) == len(answers[item])

@@ -128,6 +128,16 @@ def test_leaks_with_and_without_changes(spark):
     assert latent_leaks.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_leak_in_a_third_of_the_documents(spark):
+    rng = random.Random(5)
+    item = prose(rng, 20)
+    rare = [f"rare{k}" for k in range(300)]  # each beside one copy, and in another item
+    texts = [f"{prose(rng, rng.randint(60, 90))} {rare[k]} {item if k % 3 == 0 else ''} {prose(rng, 70)}" for k in range(300)]
+    items = [item, *[" ".join(rare[k:k + 30]) for k in range(0, 300, 30)]]
+    found = latent_leaks.find_leaks(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 0) for k in range(0, 300, 3)}
+
+
 def test_quality_counts_equal_plain_python(spark):
     rng = random.Random(2)
     texts = [*ODD, prose(rng, 50), "é ü # $ x\né ü # $ x\n\n" * 2, f"{prose(rng, 30)} " * 2]
