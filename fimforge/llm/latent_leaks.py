@@ -12,6 +12,7 @@ Finds passages of a corpus that repeat or paraphrase benchmark items:
 4. A candidate is a leak if its longest common subsequence with the item's passage covers 80 % of it, or 65 % if
    the item's answer is in it, too. Without an ``answer`` column the last words of an item count as its answer.
 
+Items of fewer than eight words leak where their whole word sequence stands, with the answer near it if they have one.
 Large benchmarks are searched in blocks of items, each against the whole corpus.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fimforge.llm.staging import staged
-from fimforge.llm.words import LOWER, mixed, text_batches, word_hashes, word_spans
+from fimforge.llm.words import LOWER, mixed, text_batches, window_hashes, word_hashes, word_spans
 
 PASSAGE, STEP = 32, 16
 MIN_ITEM_WORDS = 8
@@ -47,12 +48,13 @@ _PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 @dataclass(frozen=True)
 class Items:
     """A block of benchmark items. ``words`` are the sorted hashes of their distinct words; passages and answers
-    are sequences of places in it."""
+    are sequences of places in it. ``short`` holds the ids, word hashes and answers of items too short for passages."""
 
     words: np.ndarray
     passages: list[np.ndarray]
     item_ids: list[int]
     answers: list[np.ndarray]
+    short: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,12 +76,12 @@ def _starts(n_words: int) -> range:
 
 
 def benchmark_items(rows: list[tuple[int, str, str | None]]) -> Items:
-    """Index ``(item_id, text, answer)`` rows; items of fewer than eight words are left out."""
+    """Index ``(item_id, text, answer)`` rows; items without a word are left out."""
     texts = list(_word_ids(pa.array([r[1] for r in rows], pa.string())))
     answers = list(_word_ids(pa.array([r[2] for r in rows], pa.string())))
     known = [k for k, t in enumerate(texts) if len(t) >= MIN_ITEM_WORDS]
     words = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.concatenate([texts[k], answers[k]]) for k in known]]))
-    found = Items(words, [], [], [])
+    found = Items(words, [], [], [], [(r[0], t, a) for r, t, a in zip(rows, texts, answers) if 0 < len(t) < MIN_ITEM_WORDS])
     for k in known:
         answer = answers[k] if len(answers[k]) else texts[k][-ANSWER_WORDS:]
         last = max(0, len(texts[k]) - PASSAGE)
@@ -298,6 +300,37 @@ def _search(passages: DataFrame, items: Items, weights: np.ndarray, space: np.nd
     return passages.mapInArrow(found, "doc_id long, item_id long, at long, common double, answered boolean")
 
 
+def _exact_search(docs: DataFrame, short: list[tuple[int, np.ndarray, np.ndarray]]) -> DataFrame:
+    """Rows as of ``_search`` for the first place in each document where a short item stands word for word."""
+    known: dict[int, dict[int, list[tuple[int, list[int]]]]] = {}
+    for item_id, words, answer in short:
+        key = int(window_hashes(words, len(words))[0])
+        known.setdefault(len(words), {}).setdefault(key, []).append((item_id, answer.tolist()))
+    keys = {n: np.array(list(items), np.uint64) for n, items in known.items()}
+
+    def places(hashes: np.ndarray) -> dict[int, int]:
+        first: dict[int, int] = {}
+        for n, items in known.items():
+            runs = window_hashes(hashes, n)
+            for at in np.flatnonzero(np.isin(runs, keys[n])).tolist():
+                for item_id, answer in items[int(runs[at])]:
+                    reach = PASSAGE + len(answer)
+                    if item_id not in first and common_words(answer, [
+                            *hashes[max(0, at - reach):at].tolist(), *hashes[at + n:at + n + reach].tolist()]) == len(answer):
+                        first[item_id] = at
+        return first
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc_id, item_id, at, 1.0, True) for doc_id, hashes in zip(batch["doc_id"].to_pylist(), _word_ids(batch["text"]))
+                    for item_id, at in places(hashes).items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                                 names=["doc_id", "item_id", "at", "common", "answered"])
+
+    return docs.select("doc_id", "text").mapInArrow(found, "doc_id long, item_id long, at long, common double, answered boolean")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, at, common, answered)``: each document with each benchmark item it restates.
 
@@ -314,6 +347,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         block = [tuple(r) for _, r in zip(range(BLOCK_ITEMS), rows)]
         more = len(block) == BLOCK_ITEMS
         items = benchmark_items(block)
+        if items.short:
+            found = found.union(_exact_search(docs, items.short))
         if items.passages:
             weights = _word_weights(docs, items.words)
             passages = staged(_likely_passages(docs, items, weights), "passages")

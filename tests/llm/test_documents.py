@@ -138,6 +138,16 @@ def test_short_leak_in_a_third_of_the_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 0) for k in range(0, 300, 3)}
 
 
+def test_short_items_leak_word_for_word(spark):
+    # Made-up questions and answers.
+    items = [(0, "Who built the red bridge?", "Ada Example"), (1, "Name the longest river.", None), (2, "?!", None)]
+    texts = ["Quiz: who built the RED bridge? It was Ada Example.", "Who built the red bridge? Nobody knows.",
+             "name the longest river", "name the second longest river", "", None]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = latent_leaks.find_leaks(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.at) for r in found} == {(0, 0, 1), (2, 1, 0)}
+
+
 def test_quality_counts_equal_plain_python(spark):
     rng = random.Random(2)
     texts = [*ODD, prose(rng, 50), "é ü # $ x\né ü # $ x\n\n" * 2, f"{prose(rng, 30)} " * 2]
