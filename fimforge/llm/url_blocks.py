@@ -74,20 +74,38 @@ def standard_redirect(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")))
 
 
+def _without_dots(path: Column) -> Column:
+    """Resolve the ``.`` and ``..`` steps of a path that begins with a slash."""
+    def step(kept: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1))))
+                .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    return F.when(path.contains("/."), F.array_join(steps, "/")).otherwise(path)
+
+
+def _resolved(url: Column, to: Column) -> Column:
+    """The URL that a link target on the page ``url`` means; targets such as ``mailto:`` stay as they are."""
+    path = F.regexp_extract(to, r"(?s)^([^?#]*)", 1)
+    folder = F.concat(F.regexp_extract(url_path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    whole = F.when(path == "", url_path(url)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    site = F.concat(F.regexp_extract(url, r"(?s)^(.*?://)", 1), url_host(url))
+    return (F.when(to.startswith("//"), F.concat(F.lit("https:"), to)).when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), to)
+            .otherwise(F.concat(site, _without_dots(whole), F.substr(to, F.length(path) + 1))))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Alias links ``(a, b)`` of ``pages(url, html)``: standard redirects, canonical links and refreshes.
 
-    Relative targets are taken from the page's host.
+    Relative targets are resolved against the page's URL.
     """
     head = F.regexp_extract(F.col("html"), r"(?is)^(.*?)(?:</head|<body|\z)", 1)
     attributes = r"(?is)<{0}\b(?=[^>]*\b{1}\s*=\s*[\"']?{2}\b)[^>]*?\b{3}[^>\"']*?[\"']?([^\"'>\s]+)"
     canonical = F.regexp_extract(head, attributes.format("link", "rel", "canonical", r"href\s*="), 1)
     refresh = F.regexp_extract(head, attributes.format("meta", "http-equiv", "refresh", r"url\s*="), 1)
-    scheme = F.regexp_extract("url", r"(?s)^(.*?://)", 1)
     known = pages.where(F.col("url").contains("://")).select(
-        "url", scheme.alias("scheme"), F.explode(F.array(F.lit(""), canonical, refresh)).alias("to"))
-    target = (F.when(F.col("to").rlike("^//"), F.concat(F.lit("https:"), "to"))
-              .when(F.col("to").startswith("/"), F.concat("scheme", url_host(F.col("url")), "to")).otherwise(F.col("to")))
+        "url", F.explode(F.array(F.lit(""), canonical, refresh)).alias("to"))
+    target = _resolved(F.col("url"), F.col("to"))
     named = known.where((F.col("to") != "") & target.contains("://")).select(
         standard_redirect(F.col("url")).alias("a"), standard_redirect(target).alias("b"))
     return known.select(F.col("url").alias("a"), standard_redirect(F.col("url")).alias("b")).union(named).distinct()

@@ -250,3 +250,12 @@ def test_blocks_reach_aliases_and_allows_win(spark):
         (1, "a.com", None, "block"), (2, "c.com", None, "allow"), (3, "www.c.com", None, "allow"), (4, "", None, "allow"),
         (5, "", None, "allow"), (6, "e.com", None, "allow"), (7, "f.net", "net/", "block"),
         *[(8, "x.example.net", "example.net/en/", "allow")] * 2]
+
+
+def test_relative_targets_are_resolved_against_the_page(spark):
+    targets = {"index.html": "/a/b/index", "../de/x": "/a/de/x", "../../../y": "/y", "./z?q=1": "/a/b/z?q=1", "/r": "/r",
+               "?p=http://o.org/": "/a/b/c?p=http://o.org/", "mailto:x": None}
+    pages = [(f"http://h{k}.com/a/b/c", f"<link rel=canonical href='{to}'>") for k, to in enumerate(targets)]
+    links = {tuple(r) for r in url_blocks.page_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    own = {(url, url.replace("http:", "https:")) for url, _ in pages}
+    assert links == own | {(f"https://h{k}.com/a/b/c", f"https://h{k}.com{to}") for k, to in enumerate(targets.values()) if to}
