@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fimforge.llm import (chat_templates, compression_bands, language_codes, latent_leaks, licence_rules, line_runs,
-                          near_duplicates, token_shards, url_blocks, word_table)
+from fimforge.llm import (chat_templates, compression_bands, conversation_repair, embedding_links, language_codes,
+                          latent_leaks, licence_rules, line_runs, near_duplicates, prefix_trie, token_shards, url_blocks,
+                          word_table)
 from fimforge.llm.staging import staged
 from fimforge.session import work_path
 from fimforge.sources.tables import table_path
@@ -93,3 +94,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, write them, and return digests of what the written texts hold."""
     return chat_templates.conversation_digests(staged(chat_templates.format_conversations(turns), "conversations"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of near duplicates of every embedding."""
+    return embedding_links.embedding_groups(table(spark, data_dir, "embeddings"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations; return each one's faults, its cheapest repair and a digest of the repaired turns."""
+    plans = staged(conversation_repair.plan_repairs(turns, conversations), "repair-plans")
+    digests = conversation_repair.repair_digests(conversation_repair.repaired_turns(turns, plans))
+    return (plans.join(digests, "conv_id", "left")
+            .withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(b""), 256))).drop("sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations share at every node of their prefix trie."""
+    return prefix_trie.prefix_trie(turns, conversations)
