@@ -30,6 +30,7 @@ ENDS = 10
 MIN_DIRECTIONS, MAX_DIRECTIONS = 64, 16384
 VECTORS_PER_DIRECTION = 48
 BLOCK_VECTORS = 1024
+PAIRS = 16384
 RECALL = 0.99
 # A pair at the limit differs by a normal deviate of this spread on each direction; three spreads hold 99.7 %.
 WINDOW = 3 * (2 - 2 * MIN_COSINE) ** 0.5
@@ -59,16 +60,10 @@ def outer_ends(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 
 def collisions(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of collisions and first common end of every vector of ``a`` with every vector of ``b``."""
-    count = np.zeros((len(a), len(b)), np.int16)
-    first = np.full((len(a), len(b)), np.iinfo(np.int32).max, np.int32)
-    for own in range(a.shape[1]):
-        for other in range(b.shape[1]):
-            ends, values = a["end"][:, own, None], a["value"][:, own, None]
-            x, y = np.nonzero((ends == b["end"][None, :, other]) & (np.abs(values - b["value"][None, :, other]) <= WINDOW))
-            count[x, y] += 1
-            first[x, y] = np.minimum(first[x, y], a["end"][x, own])
-    return count, first
+    """Number of collisions and first common end of each vector of ``a`` with its partner in ``b``."""
+    met = ((a["end"][:, :, None] == b["end"][:, None, :])
+           & (np.abs(a["value"][:, :, None] - b["value"][:, None, :]) <= WINDOW)).any(axis=2)
+    return met.sum(axis=1), a["end"][np.arange(len(a)), met.argmax(axis=1)]
 
 
 def enough_collisions(size: int, axes: np.ndarray) -> int:
@@ -78,10 +73,8 @@ def enough_collisions(size: int, axes: np.ndarray) -> int:
     a = pairs[0] / np.linalg.norm(pairs[0], axis=1, keepdims=True)
     b = pairs[1] - (pairs[1] * a).sum(axis=1, keepdims=True) * a
     b = MIN_COSINE * a + (1 - MIN_COSINE ** 2) ** 0.5 * b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
-    a, b = outer_ends(a, axes), outer_ends(b, axes)
-    met = ((a["end"][:, :, None] == b["end"][:, None, :])
-           & (np.abs(a["value"][:, :, None] - b["value"][:, None, :]) <= WINDOW)).sum(axis=(1, 2))
-    return max(1, int(np.quantile(met, 1 - RECALL, method="lower")))
+    count, _ = collisions(outer_ends(a, axes), outer_ends(b, axes))
+    return max(1, int(np.quantile(count, 1 - RECALL, method="lower")))
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -128,15 +121,21 @@ def _cell_links(cell: list[pa.RecordBatch], size: int, dtype: str, enough: int)
     places = np.frombuffer(b"".join(rows["ends"].to_pylist()), PLACE).reshape(len(ids), -1)
     linked = np.zeros((len(ids), len(ids)), bool)
     two_blocks = side.min() != side.max()
+    ends, column, members = np.unique(places["end"], return_inverse=True, return_counts=True)
+    entered = np.zeros((len(ids), len(ends)), np.float32)
+    entered[np.arange(len(ids))[:, None], column.reshape(places.shape)] = 1
+    entered = entered[:, members > 1]
     for at in range(0, len(ids), 256):
-        own = slice(at, at + 256)
-        count, first = collisions(places[own], places)
-        x, y = np.nonzero((count >= enough) & (first == end))
-        keep = (x + at != y) & ((side[x + at] != side[y]) | (not two_blocks))
-        x, y = x[keep], y[keep]
-        near = np.concatenate([np.einsum("ij,ij->i", units[x[k:k + 65536] + at], units[y[k:k + 65536]]) >= MIN_COSINE
-                               for k in range(0, len(x), 65536)] or [np.zeros(0, bool)])
-        linked[x[near] + at, y[near]] = True
+        # most pairs have too few common ends, whatever their windows
+        x, y = np.nonzero(entered[at:at + 256] @ entered.T >= enough)
+        keep = (x + at < y) & ((side[x + at] != side[y]) | (not two_blocks))
+        for k in range(0, len(x), PAIRS):
+            a, b = (c[k:k + PAIRS][keep[k:k + PAIRS]] for c in (x + at, y))
+            count, first = collisions(places[a], places[b])
+            owned = (count >= enough) & (first == end)
+            a, b = a[owned], b[owned]
+            near = np.einsum("ij,ij->i", units[a], units[b]) >= MIN_COSINE
+            linked[a[near], b[near]] = linked[b[near], a[near]] = True
     found = linked.any(axis=1)
     return pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (ids, linked @ copies, ids[_roots(linked)])],
                                       schema=LINK)
