@@ -1,508 +1,198 @@
-"""JavaScript/TypeScript code spans mined as a Spark job, without a parser.
-
-The text of each file (or identifier body) is split by one regular expression into tokens
-that concatenate back to the source: comments, string and template literals, words,
-white space, multi-character operators and single characters. ``posexplode`` turns them
-into rows, and windows partitioned by the file key do the rest:
-
-* running byte sums give UTF-8 offsets, running newline counts give (row, column) points;
-* a running sum of +1/-1 over brackets gives the depth, and ``lead`` within a
-  (file, depth) partition pairs each opener with its closer;
-* within a (file, outer depth) partition a running max marks where each postfix chain
-  (``a.b(c)[d].e(f)``) starts, which gives call spans and assignment left sides;
-* the first ',' ';' or closer after a token at its depth ends assignments and statements.
-
-All windows share the file key as their leading partition column, so the token table is
-shuffled once by file and only re-sorted afterwards. Source text is kept out of the token
-rows and joined back at the end to cut span texts by byte range.
-
-Span kinds follow the JavaScript grammar's node types: ``call_expression`` and
-``new_expression`` with a parenthesised argument list (calls also with tagged templates for
-the raw variant), ``variable_declarator`` with an ``=`` initialiser and
-``assignment_expression`` with a plain ``=``, ``function_declaration`` and
-``method_definition``, and whole ``if_statement`` chains.
-
-Known limits: regex literals, ``${...}`` holding nested template literals, JSX text, missing
-semicolons inside expressions, brace-less nested ``if``/``else`` and TypeScript generics can
-give wrong or missing spans. A text with unterminated literals or comments, unbalanced or
-mismatched brackets, adjacent identifiers, Java-style declarations, or a method definition
-inside a block other than a class body or object literal counts as not parsed and yields no
-spans. Method definitions at program level are read as the members of a class body whose
-wrapper is missing, as in files that hold a class's methods only.
+"""JavaScript/TypeScript code spans, read off the token arrays of ``fimforge.operators.code_tokens``.
+
+Every span kind is one Spark expression over the tokens of a text, so all kinds are found where the text lies, without a
+shuffle. Span kinds follow the JavaScript grammar's node types: ``call_expression`` and ``new_expression`` with a
+parenthesised argument list (calls also with tagged templates for the raw variant), ``variable_declarator`` with an
+``=`` initialiser and ``assignment_expression`` with a plain ``=``, ``function_declaration`` and ``method_definition``,
+and whole ``if_statement`` chains.
+
+A text with unfinished literals, unmatched brackets, neighbouring words that belong to no statement, or a method
+definition among other statements counts as not parsed and yields no spans. Method definitions at program level are read
+as the members of a class body whose wrapper is missing, as in files that hold a class's methods only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fimforge.functions.text import byte_slice, count_newlines
-
-# White space (a byte-order mark is white space, too) and complete comments ("trivia") before a token are matched together with it,
-# so every exploded row is a code token; quantifiers are possessive so a very long literal
-# cannot overflow the regex stack.
-TRIVIA_PATTERN = r"(?:[\s\uFEFF]++|//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/)*+"
-# One code token: literals, words, multi-character operators or a single character. An
-# unterminated block comment is a token of its own so the text is marked as not parsed.
-TOKEN_PATTERN = (
-    r"/\*[\s\S]*+"
-    r"|\"(?:[^\"\\\n]++|\\[\s\S])*+\"?"
-    r"|'(?:[^'\\\n]++|\\[\s\S])*+'?"
-    r"|`(?:[^`\\]++|\\[\s\S])*+`?"
-    r"|[\p{L}\p{N}_$]++"
-    r"|>>>=|\.\.\.|===|!==|\*\*=|<<=|>>=|>>>|=>|==|!=|<=|>=|&&|\|\||\?\?|\?\.|\+\+|--|\+=|-=|\*=|/=|%="
-    r"|&=|\|=|\^=|\*\*|<<|>>"
-    r"|[\s\S]"
-)
-_CLOSED_DQ = r"^\"(?:[^\"\\\n]++|\\[\s\S])*+\"$"
-_CLOSED_SQ = r"^'(?:[^'\\\n]++|\\[\s\S])*+'$"
-_CLOSED_TPL = r"^`(?:[^`\\]++|\\[\s\S])*+`$"
-
-# Reserved words of JavaScript that cannot end an expression (this and super can).
-KEYWORDS = (
-    "break", "case", "catch", "class", "const", "continue", "debugger", "default", "delete", "do",
-    "else", "export", "extends", "finally", "for", "function", "if", "import", "in", "instanceof",
-    "let", "new", "return", "switch", "throw", "try", "typeof", "var", "void", "while", "with",
-    "yield", "await",
-)
-# Words that may precede another word on the same line without a syntax error.
-PREFIX_WORDS = KEYWORDS + ("async", "get", "set", "static", "of", "as", "from", "this", "super")
-DECLARATION_WORDS = ("const", "let", "var")
-METHOD_MODIFIERS = ("static", "async", "get", "set", "*")
-STATEMENT_STARTS = (";", "{", "}", "export", "default")
-OPENERS = ("(", "[", "{")
-CLOSERS = (")", "]", "}")
-MATCHING = {"(": ")", "[": "]", "{": "}"}
+from fimforge.operators.code_tokens import DECLARING, JS_KEYWORDS, PLACES, PREFIXES, with_tokens
+
 MAX_FUNCTION_LINES = 300
+POSITION = [f"{end}_{place}" for place in PLACES[:1] for end in ("start", "end")] + [
+    f"{end}_{place}" for end in ("start", "end") for place in PLACES[1:]]
+# Words that may stand before or after another word without a syntax error.
+BEFORE_WORDS = (*sorted(JS_KEYWORDS - {"debugger"}), *"async get set static of as from this super public private protected "
+                "readonly abstract override declare accessor type namespace module interface enum is keyof".split())
+AFTER_WORDS = ("of", "in", "instanceof", "as", "from", "extends", "implements", "satisfies", "is")
 
-SPAN_COLUMNS = ["node_type", "start_byte", "end_byte", "start_row", "start_col", "end_row", "end_col"]
 
+def token(at: Column) -> Column:
+    """The token at a place, null outside the text."""
+    return F.get("tokens", at)
 
-def _isin(col: Column, values) -> Column:
-    return col.isin(*values)
 
+def tok(at: Column) -> Column:
+    return F.coalesce(token(at)["tok"], F.lit(""))
 
-# ------------------------------------------------------------------------- tokens
 
-def tokenize(texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN,
-             n_partitions: int | None = None, trivia: str = TRIVIA_PATTERN) -> DataFrame:
-    """Every code token with its byte range and (row, column) points.
+def holds(at: Column) -> Column:
+    """What a bracket holds, empty for other tokens."""
+    return F.coalesce(token(at)["holds"], F.lit(""))
 
-    The texts are hash-partitioned by their key before they are exploded: the shuffle moves
-    text bytes rather than token rows, every later window finds its partitioning in place, and
-    the explicit partition count keeps the CPU-heavy windows spread over the cluster even
-    when the data is small in bytes. Each match is (trivia, token); running sums of the
-    matches' bytes and newlines give the token's offsets.
-    """
-    n = n_partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    text = F.col(text_col)
-    # the last match may be trivia alone at the end of the text (an empty token, dropped below)
-    pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(f"{trivia}(?:{pattern}|\\z)"), 0).alias("full"),
-                          F.regexp_extract_all(text, F.lit(f"({trivia})(?:{pattern}|\\z)"), 1).alias("lead"))
-    toks = texts.repartition(n, *key).select(*key, F.posexplode(pieces).alias("idx", "z"))
-    full, lead = F.col("z.full"), F.col("z.lead")
-    toks = toks.select(*key, "idx", F.substring(full, F.length(lead) + F.lit(1), F.length(full) + F.lit(1))
-                       .alias("tok"), F.octet_length(full).alias("nbytes"), F.octet_length(lead).alias("lbytes"),
-                       count_newlines(full).alias("nl"), count_newlines(lead).alias("nl_lead"),
-                       F.octet_length(F.substring_index(full, "\n", -1)).alias("tail"),
-                       F.octet_length(F.substring_index(lead, "\n", -1)).alias("tail_lead"))
-    first = F.substring("tok", 1, 1)
-    two = F.substring("tok", 1, 2)
-    kind = (F.when(two == "/*", F.lit("comment"))
-            .when(first.isin('"', "'"), F.lit("string"))
-            .when(first == "`", F.lit("template"))
-            .when(F.regexp_like("tok", F.lit(r"^[\p{L}\p{N}_$]")), F.lit("word"))
-            .otherwise(F.lit("punct")))
-    bad = ((two == "/*")
-           | (first == '"') & ~F.regexp_like("tok", F.lit(_CLOSED_DQ))
-           | (first == "'") & ~F.regexp_like("tok", F.lit(_CLOSED_SQ))
-           | (first == "`") & ~F.regexp_like("tok", F.lit(_CLOSED_TPL)))
-    toks = toks.withColumn("kind", kind).withColumn("bad", bad)
-    w = Window.partitionBy(*key).orderBy("idx")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    toks = toks.withColumn("end_byte", F.sum("nbytes").over(run).cast("int")) \
-        .withColumn("nl_after", F.sum("nl").over(run).cast("int"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_line = F.coalesce(F.max(F.when(F.col("nl") > 0, F.col("end_byte") - F.col("tail"))).over(before), F.lit(0))
-    match_start = F.col("end_byte") - F.col("nbytes")
-    line_start = F.when(F.col("nl_lead") > 0, match_start + F.col("lbytes") - F.col("tail_lead")).otherwise(prev_line)
-    start_byte = match_start + F.col("lbytes")
-    toks = toks.withColumn("start_byte", start_byte.cast("int")) \
-        .withColumn("start_row", (F.col("nl_after") - F.col("nl") + F.col("nl_lead")).cast("int")) \
-        .withColumn("start_col", (start_byte - line_start).cast("int"))
-    tok_nl = F.col("nl") - F.col("nl_lead")
-    return toks.filter(F.col("tok") != "").select(
-        *key, "idx", "tok", "kind", "bad", "start_byte", "end_byte", "start_row", "start_col",
-        F.col("nl_after").alias("end_row"),
-        F.when(tok_nl > 0, F.col("tail")).otherwise(F.col("start_col") + F.col("nbytes") - F.col("lbytes"))
-        .cast("int").alias("end_col"))
-
-
-def significant_tokens(toks: DataFrame, key: list[str]) -> DataFrame:
-    """Code tokens with depth, neighbours and levels (``sig`` numbers them from 1)."""
-    s = toks.withColumn("sig", (F.col("idx") + 1).cast("int"))
-    # ordered by the token index like the windows of ``tokenize``, so no new sort is needed
-    w = Window.partitionBy(*key).orderBy("idx")
-    delta = F.when(_isin(F.col("tok"), OPENERS), 1).when(_isin(F.col("tok"), CLOSERS), -1).otherwise(0)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = s.withColumn("depth", F.sum(delta).over(run).cast("int"))
-    end_struct = F.struct(F.col("end_byte").alias("b"), F.col("end_row").alias("r"), F.col("end_col").alias("c"))
-    s = s.select(
-        "*",
-        F.lag("tok", 1).over(w).alias("prev1"), F.lag("tok", 2).over(w).alias("prev2"),
-        F.lag("tok", 3).over(w).alias("prev3"), F.lag("tok", 4).over(w).alias("prev4"),
-        F.lag("kind", 1).over(w).alias("prev1_kind"),
-        F.lag("end_row", 1).over(w).alias("prev1_end_row"),
-        F.lead("tok", 1).over(w).alias("next1"), F.lead("tok", 2).over(w).alias("next2"),
-        F.lag(end_struct, 1).over(w).alias("prev_end"),
-        F.last(end_struct).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_end"),
-    )
-    is_open = _isin(F.col("tok"), OPENERS)
-    is_close = _isin(F.col("tok"), CLOSERS)
-    return s.withColumn("is_open", is_open).withColumn("is_close", is_close) \
-        .withColumn("lvl", F.when(is_close, F.col("depth") + 1).otherwise(F.col("depth"))) \
-        .withColumn("outer", F.when(is_open, F.col("depth") - 1).otherwise(F.col("depth")))
-
-
-def bracket_pairs(sig: DataFrame, key: list[str]) -> DataFrame:
-    """(opener, closer) pairs: within a (file, level) partition the bracket after an opener
-    is its closer."""
-    b = sig.filter(F.col("is_open") | F.col("is_close"))
-    w = Window.partitionBy(*key, "lvl").orderBy("sig")
-    mate = F.lead(F.struct("sig", "tok", "start_byte", "end_byte", "end_row", "end_col", "next1", "next2"), 1).over(w)
-    b = b.withColumn("mate", mate).filter(F.col("is_open"))
-    ok = F.col("mate").isNotNull() & F.create_map(*[F.lit(x) for kv in MATCHING.items() for x in kv])[F.col("tok")] \
-        .eqNullSafe(F.col("mate.tok"))
-    return b.select(*key, F.col("sig").alias("open_sig"), F.col("tok").alias("open_tok"),
-                    F.col("start_byte").alias("open_start"), F.col("prev1").alias("open_prev1"),
-                    F.col("prev2").alias("open_prev2"), F.col("prev3").alias("open_prev3"),
-                    F.col("mate.sig").alias("close_sig"), F.col("mate.start_byte").alias("close_start"),
-                    F.col("mate.end_byte").alias("close_end"), F.col("mate.end_row").alias("close_end_row"),
-                    F.col("mate.end_col").alias("close_end_col"), F.col("mate.next1").alias("close_next1"),
-                    F.col("mate.next2").alias("close_next2"), ok.alias("matched"))
-
-
-def _is_word(tok: Column, kind: Column, keywords: tuple[str, ...] = KEYWORDS) -> Column:
-    return (kind == "word") & ~_isin(tok, keywords)
-
-
-def _expression_end(tok: Column, kind: Column, keywords: tuple[str, ...] = KEYWORDS) -> Column:
-    return (_is_word(tok, kind, keywords) | _isin(tok, ("this", "super")) | _isin(tok, (")", "]"))
-            | _isin(kind, ("string", "template")))
-
-
-def with_chains(sig: DataFrame, key: list[str], keywords: tuple[str, ...] = KEYWORDS) -> DataFrame:
-    """Mark postfix-chain links and each token's chain start (``cs``, its first token)."""
-    wo = Window.partitionBy(*key, "outer").orderBy("sig")
-    adjacent = F.lag("sig", 1).over(wo) == F.col("sig") - 1
-    p1, p1k = F.col("prev1"), F.col("prev1_kind")
-    tok, kind = F.col("tok"), F.col("kind")
-    callee_end = _expression_end(p1, p1k, keywords) | (p1 == "?.") | (p1 == "import")
-    link = (F.col("is_close")
-            | (_isin(tok, (".", "?.")) & adjacent & _expression_end(p1, p1k, keywords))
-            | ((kind == "word") & adjacent & _isin(p1, (".", "?.")))
-            | ((kind == "word") & adjacent & (p1 == "new") & ~_isin(tok, keywords))
-            | ((tok == "(") & adjacent & callee_end)
-            | ((tok == "[") & adjacent & _expression_end(p1, p1k, keywords))
-            | ((kind == "template") & adjacent & callee_end))
-    s = sig.withColumn("link", F.coalesce(link, F.lit(False)))
-    run = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    calls = F.sum(F.when((F.col("tok") == "(") & F.col("link"), 1).otherwise(0)).over(run)
-    s = s.withColumn("chain", F.max(F.when(~F.col("link"), F.col("sig"))).over(run)) \
-        .withColumn("_calls", calls)
-    # the chain head is the latest unlinked token; it carries the call count before the chain
-    head = F.struct(F.col("tok").alias("tok"), F.col("start_byte").alias("b"), F.col("start_row").alias("r"),
-                    F.col("start_col").alias("c"), F.col("prev1").alias("prev1"), F.col("_calls").alias("n"))
-    s = s.withColumn("cs", F.last(F.when(~F.col("link"), head), ignorenulls=True).over(run))
-    return s.withColumn("paren_ordinal", F.col("_calls") - F.col("cs.n")).drop("_calls")
-
-
-def _next_terminator(sig: DataFrame, key: list[str], stops: tuple[str, ...], name: str) -> DataFrame:
-    """Nearest following token in the same (file, level) partition that is one of ``stops``
-    or a closer, as a struct; computed with a reversed running window."""
-    w = Window.partitionBy(*key, "lvl").orderBy(F.col("sig").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    term = F.struct("sig", "tok", "end_byte", "end_row", "end_col", "prev_end", "is_close")
-    cond = _isin(F.col("tok"), stops) | F.col("is_close")
-    return sig.withColumn(name, F.last(F.when(cond, term), ignorenulls=True).over(w))
-
-
-def _enclosing_opener(sig: DataFrame, key: list[str]) -> DataFrame:
-    w = Window.partitionBy(*key, "lvl").orderBy("sig").rowsBetween(Window.unboundedPreceding, -1)
-    return sig.withColumn("encl", F.last(F.when(F.col("is_open"), F.col("sig")), ignorenulls=True).over(w))
-
-
-# ------------------------------------------------------------------------- analysis
-
-class SpanTables:
-    """Token analysis of a text table, with one DataFrame per span kind.
-
-    ``texts`` needs the ``key`` columns and a ``text_col``. Span DataFrames carry the key,
-    ``node_type``, byte range and points, plus kind-specific columns; ``with_text`` adds the
-    span text cut from the source.
+
+def places(where: Callable[[Column], Column]) -> Column:
+    """The places of the tokens for which ``where(place)`` holds."""
+    return F.filter(F.transform("tokens", lambda _, at: at), lambda at: F.coalesce(where(at), F.lit(False)))
+
+
+def span(start: Column, end: Column, ends: str = "end") -> list[Column]:
+    """Positions from the start of one token to the end of another, or to where the latter's statement or value ends."""
+    columns = {name: token(start)[name] for name in POSITION if name.startswith("start")}
+    columns |= {name: token(end)[name.replace("end", ends)] for name in POSITION if name.startswith("end")}
+    return [columns[name].alias(name) for name in POSITION]
+
+
+def _structs(where: Column, make: Callable[[Column], list[Column]]) -> Column:
+    return F.transform(where, lambda at: F.struct(*make(at)))
+
+
+def is_call(at: Column) -> Column:
+    """Whether a parenthesis opens the arguments of a call or a new expression."""
+    return (tok(at) == "(") & (token(at)["head"] != at) & (holds(at) != "parameters")
+
+
+def is_new(at: Column) -> Column:
+    """Whether the arguments at a place are those of a new expression: the first ones after ``new``."""
+    head = token(at)["head"]
+    return (tok(head) == "new") & ~F.exists(F.slice("tokens", head + 1, at - head), lambda t: t["tok"] == "(")
+
+
+def _is_statement_start(at: Column) -> Column:
+    """Whether a token begins a statement, after words such as ``export`` and ``async``."""
+    prefix = lambda place: tok(place).isin(*PREFIXES)
+    return ((token(at)["stmt"] == at) | (token(at)["stmt"] == at - 1) & prefix(at - 1)
+            | (token(at)["stmt"] == at - 2) & prefix(at - 1) & prefix(at - 2)
+            | (token(at)["stmt"] == at - 3) & prefix(at - 1) & prefix(at - 2) & prefix(at - 3))
+
+
+def _is_method(at: Column) -> Column:
+    """Whether a parenthesis opens the parameters of a method with a body."""
+    name = token(at - 1)
+    return ((tok(at) == "(") & (holds(at) == "parameters") & (tok(token(at)["mate"] + 1) == "{")
+            & (name["kind"].isin("word", "string", "number") | (name["tok"] == "]")) & (name["tok"] != "function")
+            & (tok(at - 2) != "function") & ~((tok(at - 2) == "*") & (tok(at - 3) == "function"))
+            & ~(name["tok"].isin(*JS_KEYWORDS) & token(at)["around"].isin("block")))
+
+
+def cut(start: Column, end: Column) -> Column:
+    """The source between two byte offsets."""
+    return F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
+
+
+def _spans(where: Column, columns: Callable[[Column], list[Column]]) -> Column:
+    """The spans found at some places; every span begins with its node type and positions and has its text."""
+    return F.transform(where, lambda at: _with_text(F.struct(*columns(at))))
+
+
+def _with_text(found: Column) -> Column:
+    return found.withField("text", cut(found["start_byte"], found["end_byte"]))
+
+
+def call_spans(raw: bool = False) -> Column:
+    """Call (and new) expressions with a parenthesised argument list; with ``raw``, every call expression including tagged
+    templates, and no new expressions."""
+    def columns(at: Column) -> list[Column]:
+        closer = token(at)["mate"]
+        return [F.when(is_new(at), "new_expression").otherwise("call_expression").alias("node_type"),
+                *span(token(at)["head"], closer), token(at)["start_byte"].alias("open_paren_byte"),
+                token(closer)["start_byte"].alias("close_paren_byte")]
+
+    def tagged(at: Column) -> list[Column]:
+        return [F.lit("call_expression").alias("node_type"), *span(token(at)["head"], at, "last"),
+                F.lit(None).cast("int").alias("open_paren_byte"), F.lit(None).cast("int").alias("close_paren_byte")]
+
+    if not raw:
+        return _spans(places(is_call), columns)
+    # after a substitution, one piece of a template closes it and opens the next
+    is_tagged = lambda at: (tok(at).startswith("`") & (token(at)["head"] != at) & (tok(token(at)["head"]) != "new")
+                            & (token(at - 1)["start_byte"] != token(at)["start_byte"]))
+    return F.concat(_spans(places(lambda at: is_call(at) & ~is_new(at)), columns), _spans(places(is_tagged), tagged))
+
+
+def assignment_spans() -> Column:
+    """Declarators with an initialiser and plain assignments; defaults of patterns and parameters and the values of class
+    fields and markup attributes are neither."""
+    def declares(at: Column) -> Column:
+        first, before = token(at)["stmt"], tok(token(at - 1)["head"] - 1)
+        declaring = F.when(tok(first).isin(*PREFIXES), tok(first + 1)).otherwise(tok(first)).isin(*DECLARING)
+        return before.isin(*DECLARING) | (before == ",") & declaring
+
+    def is_assignment(at: Column) -> Column:
+        own = token(at)
+        default = (own["around"] == "object") & (own["stmt"] == at - 1)
+        return ((own["tok"] == "=") & own["around"].isin("block", "group", "object", "template") & ~default
+                & (tok(at - 1) != ")"))
+
+    return _spans(places(is_assignment), lambda at: [
+        F.when(declares(at), "variable_declarator").otherwise("assignment_expression").alias("node_type"),
+        *span(token(at - 1)["head"], at, "last"), token(at)["start_byte"].alias("equal_byte")])
+
+
+def function_spans() -> Column:
+    """Function declarations and method definitions with name, parameters and body."""
+    def columns(kind: str, start: Column, opener: Column) -> list[Column]:
+        closer = token(opener)["mate"]
+        end = token(closer + 1)["mate"]
+        return [F.lit(kind).alias("node_type"), *span(start, end), tok(opener - 1).alias("name"),
+                token(opener)["start_byte"].alias("params_start"),
+                cut(token(opener)["start_byte"], token(closer)["end_byte"]).alias("parameters"),
+                cut(token(closer + 1)["start_byte"], token(end)["end_byte"]).alias("body")]
+
+    def is_declaration(at: Column) -> Column:
+        return ((tok(at) == "function") & _is_statement_start(at) & (token(at + 1)["kind"] == "word") & (tok(at + 2) == "(")
+                & (tok(token(at + 2)["mate"] + 1) == "{") & (token(at)["around"] == "block"))
+
+    return F.concat(
+        _spans(places(is_declaration), lambda at: columns(
+            "function_declaration", F.when(tok(at - 1) == "async", at - 1).otherwise(at), at + 2)),
+        _spans(places(lambda at: _is_method(at) & token(at)["around"].isin("block", "class", "object")),
+               lambda at: columns("method_definition", token(at)["stmt"], at)))
+
+
+def if_spans() -> Column:
+    """Whole if statements, an else-if chain's inner ifs included."""
+    return _spans(places(lambda at: (tok(at) == "if") & (tok(at + 1) == "(") & ~tok(at - 1).isin(".", "?.")
+                         & (holds(at + 1) != "parameters")),
+                  lambda at: [F.lit("if_statement").alias("node_type"), *span(at, at, "last")])
+
+
+def _is_stray(at: Column) -> Column:
+    """Whether a token stands where no statement has it."""
+    before, own = token(at - 1), token(at)
+    words = ((own["kind"] == "word") & (before["kind"] == "word") & (own["stmt"] != at)
+             & (own["start_row"] == before["end_row"]) & ~before["tok"].isin(*BEFORE_WORDS)
+             & ~own["tok"].isin(*AFTER_WORDS) & ~tok(at - 2).isin(".", "?."))
+    java = (own["tok"] == "import") & (own["up"] == -1) & (token(at + 1)["kind"] == "word") & (tok(at + 2) == ".")
+    return words | java | _is_method(at) & (own["around"] == "block") & (own["up"] != -1)
+
+
+def parsed_texts(texts: DataFrame) -> DataFrame:
+    """``texts(text)`` with ``tokens`` and ``status``, 'ok' or 'unparsed'; texts without a token are 'ok'.
+
+    The language is that of the column ``grammar`` (javascript, typescript or tsx), plain JavaScript without it. The
+    result is checkpointed to the shared folder, so that several span kinds read the tokens.
     """
+    from fimforge.session import checkpoint_root
+    checkpoint_root(texts.sparkSession)
+    if "grammar" not in texts.columns:
+        texts = texts.withColumn("grammar", F.lit("javascript"))
+    bad = F.col("tokens").isNull() | (F.size(places(_is_stray)) > 0)
+    return with_tokens(texts).withColumn("status", F.when(bad, "unparsed").otherwise("ok")).checkpoint(eager=True)
+
 
-    def __init__(self, texts: DataFrame, key: list[str], text_col: str = "text", pattern: str = TOKEN_PATTERN,
-                 keywords: tuple[str, ...] = KEYWORDS):
-        self.texts = texts
-        self.key = key
-        self.text_col = text_col
-        self.keywords = keywords
-        toks = tokenize(texts.select(*key, text_col), key, text_col, pattern)
-        sig = significant_tokens(toks, key)
-        sig = with_chains(sig, key, keywords)
-        sig = _next_terminator(sig, key, (",", ";"), "term")
-        sig = _next_terminator(sig, key, (";",), "semi")
-        sig = _enclosing_opener(sig, key)
-        self.tokens = toks
-        self.sig = sig
-        self.pairs = bracket_pairs(sig, key)
-        self._status: DataFrame | None = None
-
-    def materialize(self, with_status: bool = True) -> None:
-        """Checkpoint the token analysis to the shared checkpoint folder, so several span
-        kinds read it instead of recomputing the windows, and lineage stays short."""
-        from fimforge.session import checkpoint_root
-        checkpoint_root(self.sig.sparkSession)
-        self.sig = self.sig.checkpoint(eager=True)
-        self.pairs = bracket_pairs(self.sig, self.key).checkpoint(eager=True)
-        self._status = None
-        if with_status:
-            self._status = self.status().checkpoint(eager=True)
-
-    # --------------------------------------------------------------- status
-    def _candidate_methods(self) -> DataFrame:
-        """Openers of ``name(...) {`` with what encloses them."""
-        k = self.key
-        p = self.pairs.filter((F.col("open_tok") == "(") & (F.col("close_next1") == "{"))
-        names = self.sig.filter((F.col("next1") == "(") & _is_word(F.col("tok"), F.col("kind"), self.keywords)) \
-            .select(*k, (F.col("sig") + 1).alias("open_sig"), F.col("prev1").alias("before"),
-                    F.col("prev2").alias("before2"), "encl")
-        b1, b2 = F.coalesce(F.col("before"), F.lit("")), F.coalesce(F.col("before2"), F.lit(""))
-        return p.join(names, [*k, "open_sig"]).filter((b1 != "function") & ~((b1 == "*") & (b2 == "function")))
-
-    def _method_contexts(self) -> DataFrame:
-        """Openers ``{`` that start a class body or an object literal."""
-        k = self.key
-        p = self.pairs.filter(F.col("open_tok") == "{")
-        s = self.sig.select(*k, F.col("sig").alias("open_sig"), "prev1", "prev1_kind", "prev2", "prev3")
-        j = p.join(s, [*k, "open_sig"])
-        object_literal = F.col("prev1").isin("=", "(", ",", ":", "?", "return", "[", "=>", "||", "&&", "??",
-                                             "yield", "await", "!", "...")
-        class_body = ((F.col("prev2") == "class") | (F.col("prev3") == "class") | F.col("prev2").isin("extends")
-                      | (F.col("prev1") == "class"))
-        return j.filter(object_literal | class_body).select(*k, F.col("open_sig").alias("ctx_sig"))
-
-    def status(self) -> DataFrame:
-        """'ok' or 'unparsed' per key; texts with no tokens at all are 'ok'."""
-        if self._status is None:
-            self._status = self._compute_status()
-        return self._status
-
-    def _compute_status(self) -> DataFrame:
-        k = self.key
-        s = self.sig
-        same_line = F.col("prev1_end_row") == F.col("start_row")
-        adjacent_words = ((F.col("kind") == "word") & (F.col("prev1_kind") == "word") & same_line
-                          & ~_isin(F.col("prev1"), PREFIX_WORDS) & ~_isin(F.col("tok"), ("of", "in", "instanceof", "as", "from")))
-        java_like = (F.col("tok").isin("package") & (F.col("prev1").isNull() | (F.col("prev1") == ";"))
-                     & (F.col("next1").rlike(r"^[\p{L}_$]")) & (F.col("depth") == 0)) | (
-            (F.col("tok") == "import") & (F.col("depth") == 0)
-            & F.col("next1").rlike(r"^[\p{L}_$]") & (F.col("next2") == "."))
-        token_flags = s.groupBy(*k).agg(
-            F.min("depth").alias("min_depth"),
-            F.max_by("depth", "sig").alias("final_depth"),
-            F.max((adjacent_words | java_like).cast("int")).alias("bad_syntax"))
-        bad_tokens = self.tokens.groupBy(*k).agg(F.max(F.col("bad").cast("int")).alias("bad_token"))
-        unmatched = self.pairs.groupBy(*k).agg(F.max((~F.col("matched")).cast("int")).alias("unmatched"))
-        # a method at program level is taken as a member of a class body written without its
-        # wrapper; inside any other block it is a syntax error
-        cand = self._candidate_methods().filter(F.col("encl").isNotNull())
-        ctx = self._method_contexts()
-        stray = cand.join(ctx.withColumnRenamed("ctx_sig", "encl"), [*k, "encl"], "left_anti") \
-            .groupBy(*k).agg(F.lit(1).alias("stray_method"))
-        base = self.texts.select(*k).distinct()
-        j = base.join(token_flags, k, "left").join(bad_tokens, k, "left").join(unmatched, k, "left") \
-            .join(stray, k, "left")
-        bad = (F.coalesce(F.col("min_depth"), F.lit(0)) < 0) | (F.coalesce(F.col("final_depth"), F.lit(0)) != 0) \
-            | (F.coalesce(F.col("bad_token"), F.lit(0)) == 1) | (F.coalesce(F.col("unmatched"), F.lit(0)) == 1) \
-            | (F.coalesce(F.col("bad_syntax"), F.lit(0)) == 1) | F.col("stray_method").isNotNull()
-        return j.select(*k, F.when(bad, F.lit("unparsed")).otherwise(F.lit("ok")).alias("status"))
-
-    # --------------------------------------------------------------- spans
-    def _param_openers(self) -> DataFrame:
-        k = self.key
-        p = self.pairs.filter(F.col("open_tok") == "(")
-        p1, p2, p3 = F.col("open_prev1"), F.col("open_prev2"), F.col("open_prev3")
-        is_params = ((p1 == "function") | (p2 == "function") | ((p2 == "*") & (p3 == "function"))
-                     | (F.col("close_next1") == "{") | (F.col("close_next1") == "=>"))
-        return p.filter(is_params).select(*k, F.col("open_sig").alias("encl"), F.lit(True).alias("in_params"))
-
-    def calls(self, raw: bool = False, java_declarations: bool = False) -> DataFrame:
-        """Call (and new) expressions with a parenthesised argument list; with ``raw``,
-        every call expression including tagged templates, and no new expressions.
-
-        ``java_declarations`` also treats ``type name(...) throws`` and ``type name(...);``
-        as declarations rather than calls."""
-        k = self.key
-        s = self.sig
-        opens = s.filter((F.col("tok") == "(") & F.col("link"))
-        opens = opens.join(self.pairs.select(*k, F.col("open_sig").alias("sig"), "close_sig", "close_start",
-                                             "close_end", "close_end_row", "close_end_col", "close_next1"),
-                           [*k, "sig"])
-        definition = (F.col("cs.tok") == F.col("prev1")) & (F.col("chain") == F.col("sig") - 1) & (
-            (F.col("close_next1") == "{") | (F.col("prev2") == "function")
-            | ((F.col("prev2") == "*") & (F.col("prev3") == "function")))
-        if java_declarations:
-            p2 = F.coalesce(F.col("prev2"), F.lit(""))
-            typed = ((p2.rlike(r"^[\p{L}_$][\p{L}\p{N}_$]*$") & ~p2.isin("return", "new", "throw", "else", "case",
-                                                                         "do", "assert", "yield", "this", "super"))
-                     | p2.isin(">", "]"))
-            definition = definition | ((F.col("cs.tok") == F.col("prev1")) & (F.col("chain") == F.col("sig") - 1) & (
-                (F.col("close_next1") == "throws") | ((F.col("close_next1") == ";") & typed)
-                | (F.col("close_next1") == "{")))
-        definition = F.coalesce(definition, F.lit(False))
-        arrow = F.coalesce(F.col("close_next1") == "=>", F.lit(False))
-        is_new = (F.col("cs.tok") == "new") & (F.col("paren_ordinal") == 1)
-        calls = opens.filter(~definition & ~arrow).select(
-            *k, F.when(is_new, F.lit("new_expression")).otherwise(F.lit("call_expression")).alias("node_type"),
-            F.col("cs.b").alias("start_byte"), F.col("close_end").alias("end_byte"),
-            F.col("cs.r").alias("start_row"), F.col("cs.c").alias("start_col"),
-            F.col("close_end_row").alias("end_row"), F.col("close_end_col").alias("end_col"),
-            F.col("start_byte").alias("open_paren_byte"), F.col("close_start").alias("close_paren_byte"),
-            F.col("prev1").alias("callee"))
-        if not raw:
-            return calls
-        tagged = s.filter((F.col("kind") == "template") & F.col("link") & (F.col("cs.tok") != "new")).select(
-            *k, F.lit("call_expression").alias("node_type"), F.col("cs.b").alias("start_byte"),
-            F.col("end_byte"), F.col("cs.r").alias("start_row"), F.col("cs.c").alias("start_col"),
-            F.col("end_row"), F.col("end_col"),
-            F.lit(None).cast("int").alias("open_paren_byte"), F.lit(None).cast("int").alias("close_paren_byte"),
-            F.col("prev1").alias("callee"))
-        return calls.filter(F.col("node_type") == "call_expression").unionByName(tagged)
-
-    def assignments(self) -> DataFrame:
-        k = self.key
-        s = self.sig
-        w = Window.partitionBy(*k).orderBy("sig")
-        left = F.lag(F.struct("tok", "kind", "cs", "prev1", "is_close"), 1).over(w)
-        wo = Window.partitionBy(*k, "outer").orderBy("sig").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        mark = F.when(_isin(F.col("tok"), DECLARATION_WORDS), F.lit("decl")).when(
-            (F.col("tok") == ";") | _isin(F.col("prev1"), OPENERS) | F.col("prev1").isNull(), F.lit("stmt"))
-        s = s.withColumn("left", left).withColumn("decl_ctx", F.last(mark, ignorenulls=True).over(wo))
-        eq = s.filter(F.col("tok") == "=").join(self._param_openers(), [*k, "encl"], "left")
-        lt, lk = F.col("left.tok"), F.col("left.kind")
-        left_ok = _is_word(lt, lk) | _isin(lt, ("]", "}", "this")) | (F.col("left.is_close") & (lt != ")"))
-        before_left = F.col("left.cs.prev1")
-        declarator = left_ok & (_isin(before_left, DECLARATION_WORDS) | (
-            (before_left == ",") & (F.col("decl_ctx") == "decl")))
-        end = F.when(F.col("term").isNull(), F.col("last_end")).when(
-            F.col("term.tok") == ";", F.col("term.prev_end")).otherwise(F.col("term.prev_end"))
-        out = eq.filter(left_ok & F.col("in_params").isNull()).select(
-            *k, F.when(declarator, F.lit("variable_declarator")).otherwise(F.lit("assignment_expression"))
-            .alias("node_type"),
-            F.col("left.cs.b").alias("start_byte"), end["b"].alias("end_byte"),
-            F.col("left.cs.r").alias("start_row"), F.col("left.cs.c").alias("start_col"),
-            end["r"].alias("end_row"), end["c"].alias("end_col"), F.col("start_byte").alias("equal_byte"))
-        return out
-
-    def functions(self) -> DataFrame:
-        """Function declarations and method definitions with name, parameter and body ranges."""
-        k = self.key
-        s = self.sig
-        pairs = self.pairs
-        w = Window.partitionBy(*k).orderBy("sig")
-        starts = F.struct(F.col("start_byte").alias("b"), F.col("start_row").alias("r"), F.col("start_col").alias("c"),
-                          F.col("tok").alias("tok"))
-        s = s.withColumn("p_start1", F.lag(starts, 1).over(w)).withColumn("p_start2", F.lag(starts, 2).over(w)) \
-            .withColumn("p_start3", F.lag(starts, 3).over(w)).withColumn("n_start1", F.lead(starts, 1).over(w)) \
-            .withColumn("n_start2", F.lead(starts, 2).over(w))
-        own = F.struct(F.col("start_byte").alias("b"), F.col("start_row").alias("r"), F.col("start_col").alias("c"),
-                       F.col("tok").alias("tok"))
-        # function NAME ( ... ) { ... } in statement position, 'async' included
-        decl_prev = F.when(F.col("prev1") == "async", F.col("prev2")).otherwise(F.col("prev1"))
-        fdecl = s.filter((F.col("tok") == "function") & _is_word(F.col("next1"), F.lit("word"))
-                         & ~F.col("next1").rlike(r"^\p{N}") & (F.col("next2") == "(")
-                         & (decl_prev.isNull() | _isin(decl_prev, STATEMENT_STARTS)))
-        fdecl = fdecl.select(
-            *k, F.lit("function_declaration").alias("node_type"),
-            F.when(F.col("prev1") == "async", F.col("p_start1")).otherwise(own).alias("begin"),
-            F.col("next1").alias("name"), (F.col("sig") + 2).alias("params_sig"))
-        # NAME ( ... ) { ... } with optional static / async / get / set / * before it
-        m = s.filter((F.col("tok") == "(") & _is_word(F.col("prev1"), F.col("prev1_kind"))
-                     & (F.col("prev2").isNull() | _isin(F.col("prev2"), ("{", "}", ";", ",") + METHOD_MODIFIERS))
-                     & (F.col("prev2").isNull() | (F.col("prev2") != "function")))
-        m = m.join(pairs.select(*k, F.col("open_sig").alias("sig"), "close_next1"), [*k, "sig"]) \
-            .filter(F.col("close_next1") == "{")
-        first_mod = (F.when(_isin(F.col("prev2"), METHOD_MODIFIERS) & _isin(F.col("prev3"), METHOD_MODIFIERS),
-                            F.col("p_start3"))
-                     .when(_isin(F.col("prev2"), METHOD_MODIFIERS), F.col("p_start2"))
-                     .otherwise(F.col("p_start1")))
-        mdef = m.select(*k, F.lit("method_definition").alias("node_type"), first_mod.alias("begin"),
-                        F.col("prev1").alias("name"), F.col("sig").alias("params_sig"))
-        both = fdecl.unionByName(mdef)
-        params = pairs.select(*k, F.col("open_sig").alias("params_sig"), F.col("open_start").alias("params_start"),
-                              F.col("close_end").alias("params_end"), (F.col("close_sig") + 1).alias("body_sig"),
-                              F.col("close_next1").alias("after_params"))
-        body = pairs.select(*k, F.col("open_sig").alias("body_sig"), F.col("open_start").alias("body_start"),
-                            F.col("close_end").alias("end_byte"), F.col("close_end_row").alias("end_row"),
-                            F.col("close_end_col").alias("end_col"))
-        j = both.join(params, [*k, "params_sig"]).filter(F.col("after_params") == "{").join(body, [*k, "body_sig"])
-        return j.select(*k, "node_type", F.col("begin.b").alias("start_byte"), "end_byte",
-                        F.col("begin.r").alias("start_row"), F.col("begin.c").alias("start_col"), "end_row", "end_col",
-                        "name", "params_start", "params_end", "body_start")
-
-    def ifs(self) -> DataFrame:
-        """Whole if statements, an else-if chain's inner ifs included."""
-        k = self.key
-        s = self.sig
-        pairs = self.pairs
-        ifs = s.filter((F.col("tok") == "if") & (F.col("next1") == "("))
-        cond = pairs.select(*k, (F.col("open_sig") - 1).alias("sig"), F.col("close_sig").alias("c_sig"),
-                            F.col("close_next1").alias("c_next1"))
-        ifs = ifs.join(cond, [*k, "sig"])
-        block = pairs.select(*k, F.col("open_sig").alias("b_open"), F.struct(
-            F.col("close_sig").alias("sig"), F.col("close_end").alias("b"), F.col("close_end_row").alias("r"),
-            F.col("close_end_col").alias("c")).alias("blk"))
-        ifs = ifs.withColumn("b_open", F.col("c_sig") + 1).join(block, [*k, "b_open"], "left")
-        stmt_end = F.when(F.col("semi.tok") == ";", F.struct(
-            F.col("semi.sig").alias("sig"), F.col("semi.end_byte").alias("b"), F.col("semi.end_row").alias("r"),
-            F.col("semi.end_col").alias("c"))).otherwise(F.struct(
-                (F.col("semi.sig") - 1).alias("sig"), F.col("semi.prev_end.b").alias("b"),
-                F.col("semi.prev_end.r").alias("r"), F.col("semi.prev_end.c").alias("c")))
-        e1 = F.when(F.col("c_next1") == "{", F.col("blk")).otherwise(stmt_end)
-        ifs = ifs.withColumn("e1", e1).drop("blk", "b_open")
-        after = s.select(*k, F.col("sig").alias("e_next"), F.col("tok").alias("else_tok"),
-                         F.col("next1").alias("else_next1"), F.col("semi").alias("else_semi"))
-        ifs = ifs.withColumn("e_next", F.col("e1.sig") + 1).join(after, [*k, "e_next"], "left")
-        ifs = ifs.withColumn("b_open", F.col("e1.sig") + 2).join(block, [*k, "b_open"], "left")
-        else_stmt = F.when(F.col("else_semi.tok") == ";", F.struct(
-            F.col("else_semi.sig").alias("sig"), F.col("else_semi.end_byte").alias("b"),
-            F.col("else_semi.end_row").alias("r"), F.col("else_semi.end_col").alias("c"))).otherwise(F.struct(
-                (F.col("else_semi.sig") - 1).alias("sig"), F.col("else_semi.prev_end.b").alias("b"),
-                F.col("else_semi.prev_end.r").alias("r"), F.col("else_semi.prev_end.c").alias("c")))
-        has_else = F.col("else_tok") == "else"
-        e2 = (F.when(has_else & (F.col("else_next1") == "{"), F.col("blk"))
-              .when(has_else & (F.col("else_next1") != "if"), else_stmt))
-        ifs = ifs.withColumn("member_end", F.coalesce(e2, F.col("e1")))
-        wo = Window.partitionBy(*k, "outer").orderBy("sig").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ifs = ifs.withColumn("head", F.max(F.when(F.coalesce(F.col("prev1"), F.lit("")) != "else", F.col("sig")))
-                             .over(wo))
-        wh = Window.partitionBy(*k, "outer", "head")
-        ifs = ifs.withColumn("chain_end", F.max_by("member_end", F.col("member_end.sig")).over(wh))
-        return ifs.select(*k, F.lit("if_statement").alias("node_type"), "start_byte",
-                          F.col("chain_end.b").alias("end_byte"), "start_row", "start_col",
-                          F.col("chain_end.r").alias("end_row"), F.col("chain_end.c").alias("end_col"))
-
-    # --------------------------------------------------------------- helpers
-    def only_parsed(self, spans: DataFrame) -> DataFrame:
-        ok = self.status().filter(F.col("status") == "ok").select(*self.key)
-        return spans.join(ok, self.key, "left_semi")
-
-    def with_text(self, spans: DataFrame, **ranges: tuple[str, str]) -> DataFrame:
-        """Add ``text`` for the span range and one column per extra (start, end) range."""
-        src = self.texts.select(*self.key, F.col(self.text_col).alias("_src"))
-        j = spans.join(src, self.key)
-        j = j.withColumn("text", byte_slice(F.col("_src"), F.col("start_byte"), F.col("end_byte")))
-        for name, (a, b) in ranges.items():
-            j = j.withColumn(name, byte_slice(F.col("_src"), F.col(a), F.col(b)))
-        return j.drop("_src")
+def span_rows(parsed: DataFrame, spans: Column, *key: str) -> DataFrame:
+    """One row for each span of the texts that parse, after the ``key`` columns."""
+    return parsed.where("status = 'ok'").select(*key, F.inline(spans))

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fimforge.functions.draws import DEFAULT_SEED, uniform
+from fimforge.functions.text import line_count
 from fimforge.operators import bands as B
 from fimforge.operators import fim as FM
+from fimforge.operators import js_spans as JS
 from fimforge.operators import mapping as M
 from fimforge.operators import source_files as SF
-from fimforge.operators.js_spans import MAX_FUNCTION_LINES, SpanTables
 from fimforge.plans.mapping_jobs import kept
 from fimforge.session import work_path
 from fimforge.sources.tables import read_mapping, read_table, table_path
@@ -33,158 +34,121 @@ DEFAULT_WEIGHTS = (1.0, 1.0, 1.0, 1.0, 1.0)
 # ------------------------------------------------------------------ source files
 
 def js_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded JavaScript/TypeScript files: (file_id, repo_id, path, text)."""
+    """Decoded JavaScript/TypeScript files: (file_id, repo_id, path, text, grammar)."""
     files = read_table(spark, data_dir, "source_files")
     decoded = SF.load_source_files(files)
     grammar = SF.grammar_of(SF.language_of(F.col("path")))
-    return decoded.filter(grammar.isin(*SF.JS_GRAMMARS)).select("file_id", "repo_id", "path", "text")
+    return decoded.filter(grammar.isin(*SF.JS_GRAMMARS)).select(
+        "file_id", "repo_id", "path", "text", grammar.alias("grammar"))
 
 
-def file_spans(spark: SparkSession, data_dir: str) -> SpanTables:
-    st = SpanTables(js_files(spark, data_dir), ["file_id"])
-    st.materialize()
-    return st
+def file_spans(spark: SparkSession, data_dir: str, spans: Column) -> DataFrame:
+    """The spans of one kind in all JavaScript/TypeScript files that parse."""
+    return JS.span_rows(JS.parsed_texts(js_files(spark, data_dir)), spans, "file_id")
 
 
 def _with_lines(df: DataFrame) -> DataFrame:
-    return df.withColumn("n_lines", (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)
-                         .cast("int"))
+    return df.withColumn("n_lines", line_count(F.col("text")))
 
 
 def js_call_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = file_spans(spark, data_dir)
-    return st.with_text(st.only_parsed(st.calls())).select("file_id", *POSITION, "text")
+    return file_spans(spark, data_dir, JS.call_spans()).select("file_id", *POSITION, "text")
 
 
 def js_raw_call_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = file_spans(spark, data_dir)
-    return st.with_text(st.only_parsed(st.calls(raw=True))).select("file_id", *POSITION, "text")
+    return file_spans(spark, data_dir, JS.call_spans(raw=True)).select("file_id", *POSITION, "text")
 
 
 def js_assignment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = file_spans(spark, data_dir)
-    return st.with_text(st.only_parsed(st.assignments())).select("file_id", *POSITION, "equal_byte", "text")
-
-
-def _functions_with_text(st: SpanTables) -> DataFrame:
-    fns = st.with_text(st.only_parsed(st.functions()), parameters=("params_start", "params_end"),
-                       body=("body_start", "end_byte"))
-    return _with_lines(fns)
+    return file_spans(spark, data_dir, JS.assignment_spans()).select("file_id", *POSITION, "equal_byte", "text")
 
 
 def js_function_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = file_spans(spark, data_dir)
-    return _functions_with_text(st).select("file_id", *POSITION, "name", "parameters", "body", "text", "n_lines")
+    return _with_lines(file_spans(spark, data_dir, JS.function_spans())).select(
+        "file_id", *POSITION, "name", "parameters", "body", "text", "n_lines")
 
 
 def js_if_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = file_spans(spark, data_dir)
-    return _with_lines(st.with_text(st.only_parsed(st.ifs()))).select("file_id", *POSITION, "text", "n_lines")
-
-
-def cursor_anchors(st: SpanTables) -> DataFrame:
-    k = st.key
-    calls = st.only_parsed(st.calls())
-    call_anchors = calls.select(*k, F.lit("call").alias("span_kind"), F.col("start_byte").alias("span_start_byte"),
-                                F.col("end_byte").alias("span_end_byte"), F.explode(F.array(
-                                    F.struct(F.lit("opening_paren").alias("anchor"), F.col("open_paren_byte").alias("byte")),
-                                    F.struct(F.lit("closing_paren").alias("anchor"), F.col("close_paren_byte").alias("byte"))
-                                )).alias("a"))
-    assigns = st.only_parsed(st.assignments()).select(
-        *k, F.lit("assignment").alias("span_kind"), F.col("start_byte").alias("span_start_byte"),
-        F.col("end_byte").alias("span_end_byte"),
-        F.struct(F.lit("equal_sign").alias("anchor"), F.col("equal_byte").alias("byte")).alias("a"))
-    fns = st.only_parsed(st.functions()).select(
-        *k, F.lit("function").alias("span_kind"), F.col("start_byte").alias("span_start_byte"),
-        F.col("end_byte").alias("span_end_byte"),
-        F.struct(F.lit("opening_paren").alias("anchor"), F.col("params_start").alias("byte")).alias("a"))
-    both = call_anchors.unionByName(assigns).unionByName(fns)
-    return both.select(*k, "span_kind", "span_start_byte", "span_end_byte", F.col("a.anchor").alias("anchor"),
-                       F.col("a.byte").cast("int").alias("byte"))
+    return _with_lines(file_spans(spark, data_dir, JS.if_spans())).select("file_id", *POSITION, "text", "n_lines")
+
+
+def cursor_anchors() -> Column:
+    """The places inside calls, assignments and functions where a cursor may stand."""
+    def anchors(spans: Column, kind: str, **bytes_: str) -> Column:
+        return F.flatten(F.transform(spans, lambda s: F.array(*[
+            F.struct(F.lit(kind).alias("span_kind"), s["start_byte"].alias("span_start_byte"),
+                     s["end_byte"].alias("span_end_byte"), F.lit(anchor).alias("anchor"), s[column].alias("byte"))
+            for anchor, column in bytes_.items()])))
+
+    return F.concat(anchors(JS.call_spans(), "call", opening_paren="open_paren_byte", closing_paren="close_paren_byte"),
+                    anchors(JS.assignment_spans(), "assignment", equal_sign="equal_byte"),
+                    anchors(JS.function_spans(), "function", opening_paren="params_start"))
 
 
 def js_cursor_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cursor_anchors(file_spans(spark, data_dir))
+    return file_spans(spark, data_dir, cursor_anchors())
 
 
-def file_status(spark: SparkSession, data_dir: str, st: SpanTables) -> DataFrame:
+def file_status(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
     """'ok', 'undecodable', 'unsupported' or 'unparsed' for every source file."""
     files = read_table(spark, data_dir, "source_files")
     grammar = SF.grammar_of(SF.language_of(F.col("path")))
     base = files.select("file_id", "repo_id", "path", F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"),
                         F.coalesce(grammar.isin(*SF.JS_GRAMMARS), F.lit(False)).alias("js"))
-    parsed = st.status()
-    j = base.join(parsed, "file_id", "left")
+    j = base.join(parsed.select("file_id", "status"), "file_id", "left")
     return j.select("file_id", "repo_id", "path", F.when(~F.col("utf8"), F.lit("undecodable"))
                     .when(~F.col("js"), F.lit("unsupported"))
                     .otherwise(F.coalesce(F.col("status"), F.lit("unparsed"))).alias("status"))
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), *[s[c].alias(c) for c in (*POSITION, "text")]))
+
+
 def mine_code_spans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every span kind of every JavaScript/TypeScript file as one long table, written with a
-    per-file status side output. The token analysis is checkpointed once and shared by the
-    five span kinds."""
-    files = js_files(spark, data_dir)
-    st = SpanTables(files, ["file_id"])
-    st.materialize()
-    kinds = [
-        ("call_expression", st.calls()),
-        ("raw_call_expression", st.calls(raw=True)),
-        ("assignment_statement", st.assignments()),
-        ("function_declaration", st.functions()),
-        ("if_statement", st.ifs()),
-    ]
-    spans = None
-    for kind, df in kinds:
-        part = df.select("file_id", F.lit(kind).alias("kind"), *POSITION)
-        spans = part if spans is None else spans.unionByName(part)
-    spans = st.with_text(st.only_parsed(spans)).join(files.select("file_id", "repo_id", "path"), "file_id")
+    per-file status side output. All kinds are found in one pass over the checkpointed tokens."""
+    parsed = JS.parsed_texts(js_files(spark, data_dir))
+    kinds = {"call_expression": JS.call_spans(), "raw_call_expression": JS.call_spans(raw=True),
+             "assignment_statement": JS.assignment_spans(), "function_declaration": JS.function_spans(),
+             "if_statement": JS.if_spans()}
+    spans = F.concat(*[_of_kind(found, kind) for kind, found in kinds.items()])
     out = output_dir or work_path(spark, "code_spans")
-    spans.select("file_id", "repo_id", "path", "kind", *POSITION, "text").write.mode("overwrite") \
-        .parquet(os.path.join(out, "spans"))
-    file_status(spark, data_dir, st).write.mode("overwrite").parquet(os.path.join(out, "file_status"))
+    JS.span_rows(parsed, spans, "file_id", "repo_id", "path").write.mode("overwrite").parquet(os.path.join(out, "spans"))
+    file_status(spark, data_dir, parsed).write.mode("overwrite").parquet(os.path.join(out, "file_status"))
     return spark.read.parquet(os.path.join(out, "spans"))
 
 
 # ------------------------------------------------------------------ identifier bodies
 
-SPAN_LISTS = ("calls", "assignments", "functions", "ifs")
 SPAN_ARRAY = ("array<struct<node_type:string,text:string,start_byte:int,end_byte:int,start_row:int,start_col:int,"
               "end_row:int,end_col:int>>")
 
 
+def _ranked(spans: Column, longest_first: bool) -> Column:
+    """Spans by length, longest first, then start and end; or by start, then longest first."""
+    def keyed(s: Column) -> Column:
+        size = -F.length(s["text"])
+        order = [size, s["start_byte"]] if longest_first else [s["start_byte"], size]
+        return F.struct(order[0].alias("k1"), order[1].alias("k2"), s["end_byte"].alias("k3"),
+                        F.struct(*[s[c].alias(c) for c in SPAN_FIELDS]).alias("s"))
+    return F.transform(F.sort_array(F.transform(spans, keyed)), lambda x: x["s"])
+
+
 def span_metadata_for(identifiers: DataFrame) -> DataFrame:
     """The four span lists of each identifier body; each distinct body is parsed once.
 
-    The four span kinds are stacked into one table so that the parse-status filter, the text
-    cut and the per-body aggregation each run once. Calls and assignments are ranked longest
-    first (then by start and end), functions under 300 lines and ifs by start (then longest).
+    Calls and assignments are ranked longest first (then by start and end), functions under 300 lines and ifs by start
+    (then longest).
     """
     bodies = identifiers.select(F.col(FM.BODY).alias("text")).filter(F.col("text").isNotNull()).distinct() \
         .withColumn("body_id", F.sha2(F.col("text"), 256))
-    st = SpanTables(bodies, ["body_id"])
-    st.materialize()
-    key = ["body_id"]
-    kinds = [("calls", st.calls()), ("assignments", st.assignments()), ("functions", st.functions()),
-             ("ifs", st.ifs())]
-    stacked = None
-    for name, df in kinds:
-        part = df.select(*key, *POSITION, F.lit(name).alias("list"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    spans = _with_lines(st.with_text(st.only_parsed(stacked)))
-    spans = spans.filter((F.col("list") != "functions") | (F.col("n_lines") < MAX_FUNCTION_LINES))
-    size = F.length("text")
-    by_length = F.col("list").isin("calls", "assignments")
-    sort_key = F.struct(F.when(by_length, -size).otherwise(F.col("start_byte")).alias("k1"),
-                        F.when(by_length, F.col("start_byte")).otherwise(-size).alias("k2"),
-                        F.col("end_byte").alias("k3"),
-                        F.struct(*[F.col(c) for c in SPAN_FIELDS]).alias("s"))
-    lists = spans.withColumn("_k", sort_key).groupBy(*key).agg(*[
-        F.transform(F.sort_array(F.collect_list(F.when(F.col("list") == name, F.col("_k")))), lambda x: x["s"])
-        .alias(name) for name in SPAN_LISTS])
-    empty = F.array().cast(SPAN_ARRAY)
-    meta = st.status().join(lists, key, "left").select(
-        "body_id", "status", *[F.coalesce(F.col(c), empty).alias(c) for c in SPAN_LISTS])
+    short = F.filter(JS.function_spans(), lambda s: line_count(s["text"]) < JS.MAX_FUNCTION_LINES)
+    lists = {"calls": _ranked(JS.call_spans(), True), "assignments": _ranked(JS.assignment_spans(), True),
+             "functions": _ranked(short, False), "ifs": _ranked(JS.if_spans(), False)}
+    meta = JS.parsed_texts(bodies).select("body_id", "status", *[
+        F.when(F.col("status") == "ok", spans).otherwise(F.array().cast(SPAN_ARRAY)).alias(name)
+        for name, spans in lists.items()])
     ids = identifiers.withColumn("body_id", F.sha2(F.col(FM.BODY), 256))
     return ids.join(meta, "body_id", "left").drop("body_id")
 

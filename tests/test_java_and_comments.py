@@ -60,7 +60,7 @@ def test_methods_signatures_tests_and_invocations(cart):
     assert rows["testBare"].signature == "void testBare()" and not rows["testBare"].testcase
     assert not rows["Cart"].testcase
     assert rows["addsItem"].class_method_signature == "Cart.addsItem()"
-    inv = {r.method_index: r.invocations for r in cart.invocations(m).collect()}
+    inv = {r.method_index: r.invocations for r in cart.invocations().collect()}
     by_name = {rows[k].method_index: k for k in rows}
     assert {by_name[i]: v for i, v in inv.items()} == {"Cart": [], "addsItem": ["check", "size"], "getLatest": [],
                                                        "testBare": ["run"]}
@@ -80,6 +80,12 @@ def test_file_body_keeps_strings(spark):
     ("ruby", 'puts "#{x}" # c\n', 'puts "#{x}" \n', "ok"),
     ("go", "s := `//` // c\n", "s := `//` \n", "ok"),
     ("javascript", "let s = 'abc\n", "let s = 'abc\n", "unlexed"),
+    ("javascript", "s.replace(/\\/\\//g, x); // c\n", "s.replace(/\\/\\//g, x); \n", "ok"),
+    ("typescript", "s.replace(/['\"/]/g, x); // c\nf(a / b, c / d) /* e */\n", "s.replace(/['\"/]/g, x); \nf(a / b, c / d) \n", "ok"),
+    ("tsx", "const e = <p>It's // no <b/>{f(/* c */ 1)}</p>; // c\n", "const e = <p>It's // no <b/>{f( 1)}</p>; \n", "ok"),
+    ("javascript", "x = `a${`b // ${c} '`}d`; // c\n", "x = `a${`b // ${c} '`}d`; \n", "ok"),
+    ("javascript", "f(; // c", "f(; ", "ok"),
+    ("javascript", "f() /* c", "f() /* c", "unlexed"),
 ])
 def test_strip_comments(spark, grammar, text, expected, status):
     df = spark.createDataFrame([(1, text, grammar)], "file_id long, text string, g string")
@@ -93,3 +99,39 @@ def test_catalogue_nests_members(cart):
     assert [m.identifier for m in row.methods] == ["Cart", "addsItem", "getLatest", "testBare"]
     assert [f.var_name for f in row.fields] == ["count"]
     assert row.declarations == "package demo;\nimport java.util.List;" and "// items" not in row.file_body
+
+
+GENERIC = """@Service("a") public final class B<T extends Comparable<T>> extends Base<T> implements I<T>, J {
+  private static final Map<String, List<Integer>> m = new HashMap<String, List<Integer>>(), n;
+  String[] X = {"a"};
+  Runnable r = () -> { run(); };
+  int k[] = new int[2];
+  static { init(); }
+  @Override(value = 1) int m(int a) { return a > max(); }
+  public static <K, V extends K> Map<K, V> of(K k) throws E { if (a < b && c > d) this.<K>go(new Box<>(k)); return null; }
+  enum Level { LOW(1), HIGH(2); int rank() { return 0; } }
+}
+"""
+
+
+@pytest.fixture(scope="module")
+def generic(spark):
+    return JavaFiles(spark.createDataFrame([(1, GENERIC)], "file_id long, text string"))
+
+
+def test_generic_class_and_fields(generic):
+    c = generic.classes().first()
+    assert (c.identifier, c.modifiers, c.type_parameters, c.superclass, c.interfaces) == (
+        "B", '@Service("a") public final', "<T extends Comparable<T>>", "extends Base<T>", "implements I<T>, J")
+    assert [(f.modifier, f.type, f.var_name, f.declarator) for f in generic.fields().collect()] == [
+        ("private static final", "Map<String, List<Integer>>", "m", "m = new HashMap<String, List<Integer>>()"),
+        ("", "String[]", "X", 'X = {"a"}'), ("", "Runnable", "r", "r = () -> { run(); }"), ("", "int", "k", "k[] = new int[2]")]
+
+
+def test_generic_methods_and_invocations(generic):
+    rows = generic.methods().collect()
+    assert [(r.modifiers, r["return"], r.identifier, r.parameters) for r in rows] == [
+        ("@Override(value = 1)", "int", "m", "(int a)"), ("public static", "Map<K, V>", "of", "(K k)")]
+    assert rows[1].body.startswith("public static <K, V") and rows[1].body.endswith("return null; }")
+    assert [r.invocations for r in generic.invocations().collect()] == [["max"], ["go"]]
+    assert [r.identifier for r in generic.all_methods().collect()] == ["m", "of", "rank"]
