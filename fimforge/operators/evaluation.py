@@ -226,9 +226,46 @@ def match_rate_report(evaluated: DataFrame) -> DataFrame:
     return counts.withColumn("match_rate", rate)
 
 
-def match_rate_pivot(report: DataFrame) -> DataFrame:
-    """Wide form of the report: one row per model, one column per extension."""
-    return report.groupBy("model").pivot("ext").agg(F.first("match_rate"))
+def match_rate_columns(report: DataFrame) -> dict[str, str]:
+    """A column name for each extension with a scored pair; names differ in more than their case."""
+    found = sorted(r.ext for r in report.filter(F.col("n_scored") > 0).select("ext").distinct().collect())
+    taken: dict[str, int] = {}
+    names = {}
+    for ext in found:
+        count = taken[ext.lower()] = taken.get(ext.lower(), 0) + 1
+        names[ext] = f"ext_{ext}" if count == 1 else f"ext_{ext}__{count}"
+    return names
+
+
+def match_rate_pivot(report: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Wide form of the report: one row per model with a scored pair, one column per extension."""
+    rate = lambda ext: F.max(F.when(F.col("ext") == ext, F.col("match_rate")))
+    return report.filter(F.col("n_scored") > 0).groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_extensions"), *[rate(ext).alias(name) for ext, name in columns.items()])
+
+
+def compare_runs(evaluated: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every two runs on the examples that both have answered.
+
+    Each example has a pattern: which runs answered it and which of them matched. Examples are counted by pattern before
+    runs are paired, so the pairing works on the few patterns that occur, not on examples.
+    """
+    answers = evaluated.filter(F.col("status") != "pending").groupBy("example_id").agg(
+        F.sort_array(F.collect_set(F.struct("run_id", "is_match"))).alias("pattern"))
+    patterns = answers.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
+    sides = patterns.select("n", F.explode("pattern").alias("a"), "pattern").select(
+        "n", "a", F.explode(F.filter("pattern", lambda b: b["run_id"] > F.col("a.run_id"))).alias("b"))
+    a, b = F.col("a.is_match"), F.col("b.is_match")
+    count = lambda where: F.sum(F.when(where, F.col("n")).otherwise(0))
+    counts = sides.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.sum("n").alias("n_shared"), count(a & b).alias("both_match"), count(a & ~b).alias("only_a"),
+        count(~a & b).alias("only_b"), count(~a & ~b).alias("neither_match"))
+    ids = runs.agg(F.sort_array(F.collect_set("run_id")).alias("ids"))  # one row; the result has a row for every pair
+    pairs = ids.select("ids", F.explode("ids").alias("run_a")).select(
+        "run_a", F.explode(F.filter("ids", lambda other: other > F.col("run_a"))).alias("run_b"))
+    found = pairs.join(counts, ["run_a", "run_b"], "left").fillna(0)
+    rate = lambda side: F.try_divide(F.col("both_match") + F.col(side), F.col("n_shared"))
+    return found.withColumns({"rate_a": rate("only_a"), "rate_b": rate("only_b")})
 
 
 def match_rate_by_strategy(evaluated: DataFrame) -> DataFrame:

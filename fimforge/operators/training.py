@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from fimforge.functions import tokens as T
 from fimforge.functions.draws import DEFAULT_SEED
+from fimforge.functions.text import strip_ws
 
 TEXT_FIELD = "text"
 BATCH_SIZE = 8
@@ -237,3 +238,35 @@ def classify_texts(labelled: DataFrame, names: DataFrame, holdout_modulus: int =
                       .alias("split"), F.col("prediction").cast("int").alias("predicted_label"))
     return out.join(named, "predicted_label", "left").select("text_id", "split", "predicted_label",
                                                              "predicted_name")
+
+
+def decoded_outputs(outputs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``outputs(scores)`` with ``decoded``, the text of the best-scored token at every position.
+
+    A place in a list of scores is a token's index. Null and NaN scores and places without a token never win, ties go to
+    the lowest index, and a position without a winner gives no token. Special tokens leave no text. The vocabulary is one
+    row of tokens in index order, which Spark sends to all tasks; its size is that of the model's last layer.
+    """
+    tokens = vocabulary.select("token_index", F.struct("token", "special").alias("entry"))
+    places = tokens.agg(F.max("token_index").alias("last")).select(F.explode(F.sequence(F.lit(0).cast("long"), "last"))
+                                                                   .alias("token_index"))
+    table = places.join(tokens, "token_index", "left").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("token_index", "entry"))), lambda t: t["entry"]).alias("vocabulary"))
+
+    def winner(scores: Column) -> Column:
+        ranked = F.transform(scores, lambda score, at: F.when(
+            score.isNotNull() & ~F.isnan(score) & F.get("vocabulary", at).isNotNull(), F.struct(score.alias("s"), (-at).alias("k"))))
+        return F.get("vocabulary", -F.array_max(ranked)["k"])
+
+    words = F.filter(F.transform("scores", winner), lambda t: t.isNotNull() & ~t["special"])
+    return outputs.join(F.broadcast(table)).withColumn(
+        "decoded", F.array_join(F.transform(words, lambda t: t["token"]), "")).drop("vocabulary")
+
+
+def label_accuracy(decoded: DataFrame, texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Per job, epoch and true label, how many outputs name the label; outputs of unlabelled texts are left out."""
+    truth = texts.select("text_id", "label").join(
+        names.select(F.col("class_id").alias("label"), F.translate("name", "_", " ").alias("label_name")), "label")
+    return decoded.join(truth, "text_id").groupBy("job_id", "epoch", "label", "label_name").agg(
+        F.count(F.lit(1)).alias("n_outputs"), F.count_if(strip_ws(F.col("decoded")) == F.col("label_name")).alias("n_correct")
+    ).withColumn("accuracy", F.col("n_correct") / F.col("n_outputs"))

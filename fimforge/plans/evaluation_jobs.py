@@ -12,13 +12,13 @@ from fimforge import schemas
 from fimforge.functions.text import short_model_name
 from fimforge.operators import bands as B
 from fimforge.operators import evaluation as E
-from fimforge.session import work_path
+from fimforge.session import checkpoint_root, work_path
 from fimforge.sources import predictions as S
 from fimforge.sources.tables import read_table
 
 PACKED_TOKEN_BUDGET = 2000
-# Parts in which the replies to pending requests are requested and saved.
-REPLY_SLICES = 8
+# Replies that each request partition gathers before they are saved.
+REPLIES_PER_SAVE = 32
 
 
 def clean_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,36 +81,79 @@ def evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
                       read_prediction_store(spark, data_dir))
 
 
+def seed_store(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Copy the stored completion records into the store, once.
+
+    Spark marks a finished write; after one that was cut short the records are written again, and repeats are reduced on
+    read. The copies lie in a folder of their own, which later appends leave alone.
+    """
+    path = os.path.join(store_dir, "stored")
+    if not S.path_exists(spark, os.path.join(path, "_SUCCESS")):
+        S.append_records(read_table(spark, data_dir, "completions"), path)
+
+
+def complete_pending(spark: SparkSession, data_dir: str, store_dir: str, model_fn: Callable, n_parallel: int = 4,
+                     replies_per_save: int = REPLIES_PER_SAVE) -> None:
+    """Ask the model for every pair without a usable record in the store, and save the replies as they come.
+
+    The requests are written in small files and read as a stream: each micro-batch asks for ``n_parallel`` files at once
+    and commits their replies before the next begins. A stop at any moment loses the replies of one micro-batch at most;
+    files of an unfinished save are not visible to readers. A failed call leaves its pair pending and stops no other.
+    """
+    clean, runs = clean_examples(spark, data_dir), read_table(spark, data_dir, "runs")
+    pending = E.pending_requests(E.evaluate(clean, runs, E.read_prediction_store(S.read_records(spark, store_dir))))
+    todo = pending.join(E.with_problem_ids(clean).select("example_id", "problem_id"), "example_id") \
+        .join(runs.select("run_id", "temperature", "max_tokens", "top_p"), "run_id")
+    requests = work_path(spark, "completion-requests")
+    todo.write.option("maxRecordsPerFile", replies_per_save).parquet(requests)
+
+    def save(batch: DataFrame, _: int) -> None:
+        replies = E.complete_pending(batch, model_fn, n_parallel)
+        S.append_records(replies.filter(F.col("payload").isNotNull()).drop("error"), os.path.join(store_dir, "replies"))
+
+    (spark.readStream.schema(todo.schema).option("maxFilesPerTrigger", n_parallel).parquet(requests)
+     .writeStream.foreachBatch(save).option("checkpointLocation", work_path(spark, "completion-progress"))
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def run_pending_completions(spark: SparkSession, data_dir: str, model_fn: Callable, output_dir: str | None = None,
+                            n_parallel: int = 4, replies_per_save: int = REPLIES_PER_SAVE) -> DataFrame:
+    """Complete every pending pair and tell for each pair with a prompt where its completion comes from.
+
+    ``source`` is 'stored' for earlier records, 'asked' for replies of the model, in this run or an earlier one with the
+    same ``output_dir``, and 'failed' where the model has not answered.
+    """
+    store_dir = os.path.join(output_dir or work_path(spark, "completions"), "store")
+    seed_store(spark, data_dir, store_dir)
+    complete_pending(spark, data_dir, store_dir, model_fn, n_parallel, replies_per_save)
+    clean, runs = clean_examples(spark, data_dir), read_table(spark, data_dir, "runs")
+    pairs = E.model_run_grid(E.fim_prompts(clean).filter("prompt <> ''").select("example_id"), runs).select(*E.PAIR)
+    stored = read_prediction_store(spark, data_dir).select(*E.PAIR, F.col("predicted_code").alias("stored"))
+    known = E.read_prediction_store(S.read_records(spark, store_dir)).select(*E.PAIR, "predicted_code")
+    source = F.when(F.col("stored").isNotNull(), "stored").when(F.col("predicted_code").isNotNull(), "asked")
+    return pairs.join(stored, E.PAIR, "left").join(known, E.PAIR, "left").select(
+        *E.PAIR, F.coalesce(source, F.lit("failed")).alias("source"),
+        F.coalesce("stored", "predicted_code").alias("completion"))
+
+
 def run_evaluation(spark: SparkSession, data_dir: str, output_dir: str,
                    model_fn: Callable | None = None, n_parallel: int = 4) -> DataFrame:
     """The whole evaluation job.
 
-    1. Seed the prediction store under ``output_dir/store`` with the stored completion
-       records (append-only; repeats are reduced on read).
-    2. Request completions for pending pairs only (when ``model_fn`` is given) and append
-       the raw replies to the store before any scoring.
-    3. Read the store back, clean, score and write the prediction records partitioned by
-       lang, model basename, template and params, plus the match-rate report.
-    A restart with the same ``output_dir`` finds the stored completions and calls the model
-    for none of them.
+    1. Seed the prediction store under ``output_dir/store`` with the stored completion records.
+    2. Request completions for pending pairs only (when ``model_fn`` is given) and save the raw replies as they come,
+       before any scoring.
+    3. Read the store back, clean, score and write the prediction records partitioned by lang, model basename, template
+       and params, plus the match-rate report.
+    A restart with the same ``output_dir`` finds the stored completions and calls the model for none of them.
     """
     store_dir = os.path.join(output_dir, "store")
-    clean = clean_examples(spark, data_dir)
-    runs = read_table(spark, data_dir, "runs")
-    # Spark marks a finished write; after one that was cut short the records are written again,
-    # and repeats are reduced on read.
-    if not S.path_exists(spark, os.path.join(store_dir, "_SUCCESS")):
-        S.append_records(read_table(spark, data_dir, "completions"), store_dir)
+    seed_store(spark, data_dir, store_dir)
     if model_fn is not None:
-        pending = E.pending_requests(E.evaluate(clean, runs, E.read_prediction_store(S.read_records(spark, store_dir))))
-        todo = pending.join(E.with_problem_ids(clean).select("example_id", "problem_id"), "example_id") \
-            .join(runs.select("run_id", "temperature", "max_tokens", "top_p"), "run_id")
-        for k in range(REPLY_SLICES):  # a stop loses the replies of one slice at most
-            part = todo.filter(F.pmod(F.xxhash64(*E.PAIR), F.lit(REPLY_SLICES)) == k)
-            replies = E.complete_pending(part, model_fn, n_parallel)
-            S.append_records(replies.filter(F.col("payload").isNotNull()).drop("error"), store_dir)
+        complete_pending(spark, data_dir, store_dir, model_fn, n_parallel)
     store = E.read_prediction_store(S.read_records(spark, store_dir))
-    result = E.evaluate(clean, runs, store)
+    checkpoint_root(spark)
+    result = E.evaluate(clean_examples(spark, data_dir), read_table(spark, data_dir, "runs"), store).checkpoint()
     S.write_prediction_records(E.prediction_records(result), os.path.join(output_dir, "predictions"))
     E.match_rate_report(result).write.mode("overwrite").parquet(os.path.join(output_dir, "match_rate_report"))
     return E.evaluation_result(result)
@@ -146,13 +189,18 @@ def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rate_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The match-rate report written with one column per extension, and its rows as a map."""
     path = output_dir or work_path(spark, "match_rate_table")
-    E.match_rate_pivot(match_rate_report(spark, data_dir).filter(F.col("n_scored") > 0)
-                       .withColumn("ext", F.concat(F.lit("ext_"), "ext"))).write.mode("append").parquet(path)
-    wide = spark.read.parquet(path)
-    names = [c for c in wide.columns if c != "model"]
-    return wide.select("model", F.map_from_arrays(
-        F.array(*[F.lit(c.removeprefix("ext_")) for c in names]).cast("array<string>"),
-        F.array(*[F.col(f"`{c}`") for c in names]).cast("array<double>")).alias("rates"))
+    checkpoint_root(spark)
+    report = match_rate_report(spark, data_dir).checkpoint()
+    columns = E.match_rate_columns(report)
+    E.match_rate_pivot(report, columns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("model", F.map_from_arrays(
+        F.array(*[F.lit(ext) for ext in columns]).cast("array<string>"),
+        F.array(*[F.col(f"`{name}`") for name in columns.values()]).cast("array<double>")).alias("rates"))
+
+
+def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two runs on the examples that both have answered."""
+    return E.compare_runs(evaluated(spark, data_dir), read_table(spark, data_dir, "runs"))
 
 
 def completion_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ surfacing as wrong results downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType,
+    ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -64,11 +64,19 @@ SPLIT_EXAMPLES = _s(
     ("import_filepath", StringType()), ("import_name", StringType()), ("prefix", StringType()), ("middle", StringType()),
     ("suffix", StringType()), ("strategy", StringType()))
 
+EVAL_OUTPUTS = _s(("output_id", LongType()), ("job_id", LongType()), ("epoch", IntegerType()), ("text_id", LongType()),
+                  ("scores", ArrayType(ArrayType(FloatType()))))
+
+TOKEN_VOCABULARY = _s(("token_index", LongType()), ("token", StringType()), ("special", BooleanType()))
+
 TABLES: dict[str, StructType] = {
     "split_examples": SPLIT_EXAMPLES,
     "repos": REPOS,
     "test_links": TEST_LINKS,
     "source_files": SOURCE_FILES,
+    "project_files": SOURCE_FILES,
+    "eval_outputs": EVAL_OUTPUTS,
+    "token_vocabulary": TOKEN_VOCABULARY,
     "fim_examples": FIM_EXAMPLES,
     "runs": RUNS,
     "completions": COMPLETIONS,

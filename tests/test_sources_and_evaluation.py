@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -73,6 +74,59 @@ def test_evaluation_resumes_without_repeating_calls(spark, sf001, tmp_path):
     assert set(records.columns) >= {"lang", "model_name", "template", "params"}
 
 
+def test_a_forced_stop_repeats_no_saved_call(spark, sf0001, tmp_path):
+    log = str(tmp_path / "calls")
+
+    def model(limit):
+        def answer(prompt, **params):
+            with open(log, "a+", encoding="utf-8") as calls:
+                calls.seek(0)
+                if len(calls.readlines()) >= limit:
+                    raise SystemExit("made-up stop of the whole task")
+                calls.write(f"{params['model']} {len(prompt)}\n")
+            if len(prompt) % 10 == 0:
+                raise ValueError("made-up failure of one call")
+            return str(len(prompt))
+        return answer
+
+    def completed(limit):
+        return EJ.run_pending_completions(spark, sf0001, model(limit), str(tmp_path / "out"), 2, 8)
+
+    with pytest.raises(Exception):
+        completed(60)
+    saved = S.read_records(spark, str(tmp_path / "out/store/replies")).count()
+    assert 20 < saved < 60
+    before = len(open(log, encoding="utf-8").readlines())
+    rows = completed(10**9).collect()
+    asked = [r for r in rows if r.source == "asked"]
+    failed = sum(r.source == "failed" for r in rows)
+    assert len(open(log, encoding="utf-8").readlines()) - before == len(asked) - saved + failed and failed > 0
+    before = len(open(log, encoding="utf-8").readlines())
+    assert sorted(map(repr, completed(10**9).collect())) == sorted(map(repr, rows))
+    assert len(open(log, encoding="utf-8").readlines()) - before == failed
+    stored = {(r.run_id, r.example_id): r.predicted_code for r in EJ.read_prediction_store(spark, sf0001).collect()}
+    assert {(r.run_id, r.example_id): r.completion for r in rows if r.source == "stored"}.items() <= stored.items()
+
+
+def test_run_comparison_counts_shared_examples(spark):
+    rows = [(1, 1, "cached", True), (1, 2, "cached", False), (1, 3, "pending", None), (1, 4, "empty_prompt", False),
+            (2, 1, "cached", True), (2, 2, "cached", True), (2, 3, "cached", True), (2, 4, "empty_prompt", False),
+            (3, 3, "pending", None)]
+    evaluated = spark.createDataFrame(rows, "run_id long, example_id long, status string, is_match boolean")
+    found = E.compare_runs(evaluated, spark.createDataFrame([(3,), (1,), (2,)], "run_id long")).orderBy("run_a", "run_b")
+    assert [tuple(r) for r in found.collect()] == [
+        (1, 2, 3, 1, 0, 1, 1, 1 / 3, 2 / 3), (1, 3, 0, 0, 0, 0, 0, None, None), (2, 3, 0, 0, 0, 0, 0, None, None)]
+
+
+def test_wide_table_keeps_extensions_that_differ_in_case(spark, tmp_path):
+    rows = [("m", "js", 1, .5), ("m", "JS", 1, 1.0), ("n", "js", 2, 0.0), ("n", "ts", 0, None)]
+    report = spark.createDataFrame(rows, "model string, ext string, n_scored long, match_rate double")
+    columns = E.match_rate_columns(report)
+    E.match_rate_pivot(report, columns).write.parquet(str(tmp_path / "wide"))
+    wide = {r.model: r for r in spark.read.parquet(str(tmp_path / "wide")).collect()}
+    assert set(columns) == {"js", "JS"} and wide["m"][columns["JS"]] == 1.0 and wide["n"][columns["JS"]] is None
+
+
 def test_export_round_trip(spark, tmp_path):
     texts = ["a\nb", 'q"uote, comma', "back\\slash", "  spaced  ", "emoji 😀", "", None]
     rows = [(i, i, "accounts/o/models/m1" if i % 2 else "gpt-4o", "f.js", "random", t, t, t, i % 3 == 0)
