@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fimforge.llm.word_table import packed, unpacked
 
 SHARD_TOKENS = 1 << 22
+MOST_SENT_SHARDS = 1_000_000
 SHARD_SCHEMA = "part int, shard int, n_tokens long, bits int, doc_ids binary, sizes binary, planes binary"
 
 
@@ -191,4 +192,6 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                          pa.array([tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
                         names=["doc_id", "start", "ids"])
 
+    # The shards' large columns are not shuffled while their start places fit into a broadcast, 24 bytes each.
+    starts = F.broadcast(starts) if sizes.count() <= MOST_SENT_SHARDS else starts
     return shards.join(starts, ["part", "shard"]).mapInArrow(documents, "doc_id long, start long, ids binary")

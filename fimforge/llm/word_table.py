@@ -11,14 +11,14 @@ Merging byte pairs is slow and a corpus repeats its words, so each distinct word
 Words are cut only before a single space or line feed between two other characters, where neither the
 split patterns of byte-level tokenizers nor those that drop white space make a token across the cut, so
 the ids equal those of the whole text. Special tokens' strings in a text become their ids, as usual.
+Equal words are found by 64-bit hashes; in a block of a million words, two unlike ones share a hash
+about once in forty million blocks.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,14 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from fimforge.llm.staging import staged
+from fimforge.llm.words import text_batches, word_hashes
 
-BLOCK_WORDS = 400_000  # distinct words of a block, which bounds the memory of a task
-ROW_WORDS = 1 << 20
-ROW_TEXTS = 1024
+BLOCK_WORDS = 1_000_000  # distinct words of a block, which bounds the memory of a task
 PART_SCHEMA = "block long, bucket int, place int, doc_ids array<bigint>, sizes array<int>, numbers binary, words binary"
 
-_SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_DOUBLE_SPACE = re.compile(r"\s\s")
+# First bytes of the characters among which there is white space beyond ASCII.
+_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -48,25 +47,33 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text where no token crosses the cut; the pieces joined give the text."""
-    if "\0" in text or _DOUBLE_SPACE.search(text):
-        return _SAFE_CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where words start in texts that lie one after the other, from the offsets ``texts`` on.
+
+    No token crosses a start, and the words of a text joined give the text.
+    """
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[(at > 2) & (at < len(data) - 1)]
+    before, after = data[at - 1], data[at + 1]
+    wide = (before >= 0x80) & (_WIDE_SPACE[data[at - 3]] & (data[at - 2] >= 0x80) | (data[at - 2] == 0xC2) & np.isin(
+        before, [0x85, 0xA0]))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[(before > 32) & (after > 32) & ~_WIDE_SPACE[after] & ~wide]] = True
+    starts[texts] = True
+    return np.flatnonzero(starts[:-1])
 
 
-def _word_bytes(words: list[str]) -> bytes:
-    array = pa.array(words, pa.large_string())
-    ends = np.frombuffer(array.buffers()[1], np.int64)[:len(words) + 1]
-    lengths = packed(np.diff(ends))
-    return len(lengths).to_bytes(4, "little") + lengths + zstandard.compress(array.buffers()[2].to_pybytes(), 1)
+def _word_list(data: np.ndarray, sizes: np.ndarray) -> bytes:
+    lengths = packed(sizes)
+    return len(lengths).to_bytes(4, "little") + lengths + zstandard.compress(data.tobytes(), 1)
 
 
-def _words(data: bytes) -> list[str]:
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a word list, with the start and end of every word."""
     cut = 4 + int.from_bytes(data[:4], "little")
-    ends = np.concatenate([[0], np.cumsum(unpacked(data[4:cut]), dtype=np.int64)])
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(zstandard.decompress(data[cut:]))]
-    return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, buffers).to_pylist()
+    sizes = unpacked(data[4:cut]).astype(np.int64)
+    ends = np.cumsum(sizes)
+    return np.frombuffer(zstandard.decompress(data[cut:]), np.uint8), ends - sizes, ends
 
 
 _PART_TYPES = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("place", pa.int32()),
@@ -78,43 +85,68 @@ def _part(*row: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _PART_TYPES.types)], schema=_PART_TYPES)
 
 
+class _Block:
+    """The distinct words of a block, numbered in order of appearance."""
+
+    def __init__(self) -> None:
+        self.sorted, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.hashes: list[np.ndarray] = []
+        self.sizes: list[np.ndarray] = []
+        self.data: list[np.ndarray] = []
+
+    def __len__(self) -> int:
+        return len(self.sorted)
+
+    def number(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each word; new words are added."""
+        distinct, first, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.sorted, distinct)
+        known = place < len(self)
+        known[known] = self.sorted[place[known]] == distinct[known]
+        numbers = np.zeros(len(distinct), np.uint32)
+        numbers[known] = self.numbers[place[known]]
+        new = np.flatnonzero(~known)
+        order = new[np.argsort(first[new])]
+        numbers[order] = len(self) + np.arange(len(order))
+        own = first[order]
+        self.hashes.append(distinct[order])
+        self.sizes.append(ends[own] - starts[own])
+        self.data.append(data[ranges(starts[own], self.sizes[-1])])
+        self.sorted = np.insert(self.sorted, place[new], distinct[new])
+        self.numbers = np.insert(self.numbers, place[new], numbers[new])
+        return numbers[inverse]
+
+    def word_lists(self, block: int, buckets: int) -> Iterator[pa.RecordBatch]:
+        """The words of each bucket with their numbers; equal words of all blocks have the same bucket."""
+        if not len(self):
+            return
+        bucket = np.concatenate(self.hashes) % np.uint64(buckets)
+        sizes, data = np.concatenate(self.sizes), np.concatenate(self.data)
+        starts = np.cumsum(sizes) - sizes
+        for number in np.unique(bucket):
+            own = np.flatnonzero(bucket == number)
+            yield _part(block, int(number), -1, None, None, packed(own), _word_list(data[ranges(starts[own], sizes[own])], sizes[own]))
+
+
 def _split(buckets: int) -> Callable:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        known: dict[str, int] = {}
-        place = 0
-
-        def word_lists() -> Iterator[pa.RecordBatch]:
-            lists: list[list[str]] = [[] for _ in range(buckets)]
-            for word in known:
-                lists[zlib.crc32(word.encode()) % buckets].append(word)
-            for bucket, words in enumerate(lists):
-                if words:
-                    numbers = packed(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
-                    yield _part(block, bucket, -1, None, None, numbers, _word_bytes(words))
-
-        def texts(ids: list[int], numbers: list[np.ndarray]) -> pa.RecordBatch:
-            sizes = [len(n) for n in numbers]
-            return _part(block, None, place, ids, sizes, packed(np.concatenate(numbers)), None)
-
+        block, place, words = TaskContext.get().partitionId() << 32, 0, _Block()
         for batch in batches:
-            ids, numbers, total = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = split_words(text.as_py() or "")
-                ids.append(doc_id.as_py())
-                numbers.append(np.fromiter([known.setdefault(w, len(known)) for w in words], np.uint32, len(words)))
-                total += len(words)
-                if total >= ROW_WORDS or len(ids) >= ROW_TEXTS or len(known) >= BLOCK_WORDS:
-                    yield texts(ids, numbers)
-                    ids, numbers, total, place = [], [], 0, place + 1
-                    if len(known) >= BLOCK_WORDS:
-                        yield from word_lists()
-                        known.clear()
-                        block, place = block + 1, 0
-            if ids:
-                yield texts(ids, numbers)
+            for first, last, data, texts in text_batches(batch["text"]):
+                starts = word_starts(data, texts[:-1])
+                ends = np.append(starts[1:], len(data))
+                bounds = np.searchsorted(starts, texts)
+                ends[bounds[1:] - 1] -= 1  # the line feed between two texts
+                filled = ends > starts
+                counts = np.diff(np.concatenate([[0], np.cumsum(filled)])[bounds])
+                numbers = words.number(data, starts[filled], ends[filled])
+                yield _part(block, None, place, batch["doc_id"].slice(first, last - first).to_pylist(), counts.tolist(),
+                            packed(numbers), None)
                 place += 1
-        yield from word_lists()
+                if len(words) >= BLOCK_WORDS:
+                    yield from words.word_lists(block, buckets)
+                    block, place, words = block + 1, 0, _Block()
+        yield from words.word_lists(block, buckets)
     return split
 
 
@@ -138,13 +170,15 @@ def _encode(definition: str) -> Callable:
                 bucket = batch["bucket"][row].as_py()
                 if bucket != last:
                     known, last = {}, bucket
-                words = _words(batch["words"][row].as_py())
-                new = [w for w in words if w not in known]
+                data, starts, ends = _words(batch["words"][row].as_py())
+                hashes = word_hashes(data, starts, ends).tolist()
+                new = [k for k, word in enumerate(hashes) if word not in known]
                 for at in range(0, len(new), 4096):
                     part = new[at:at + 4096]
-                    for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, np.uint32).tobytes()
-                ids = [known[w] for w in words]
+                    texts = [data[starts[k]:ends[k]].tobytes().decode() for k in part]
+                    for k, found in zip(part, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                        known[hashes[k]] = np.array(found.ids, np.uint32).tobytes()
+                ids = [known[word] for word in hashes]
                 sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
                 flat = np.frombuffer(b"".join(ids), np.uint32)
                 numbers = np.concatenate([unpacked(batch["numbers"][row].as_py()), sizes])
@@ -171,7 +205,8 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lists.append((slots, sizes, unpacked(batch["words"][row].as_py())))
                 continue
             if table is None:
-                slots, sizes, flat = (np.concatenate(x) for x in zip(*lists))
+                empty = (np.zeros(0, np.uint32),) * 3  # a block of empty texts has no words
+                slots, sizes, flat = (np.concatenate(x) for x in zip(*(lists or [empty])))
                 starts, counts = np.zeros((2, len(slots)), np.int64)
                 starts[slots], counts[slots] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
                 table, lists = (starts, counts, flat), []
