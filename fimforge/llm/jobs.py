@@ -43,7 +43,7 @@ def searchable_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     path = work_path(spark, "token-shards")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = word_table.encode_texts(docs, tokenizer_definition("word_bpe_49k.json"))
+    encoded = word_table.encode_texts(docs, tokenizer_definition("word_bpe_49k.json"), True)
     token_shards.write_shards(encoded, path, TOKEN_BITS, END_ID, token_shards.part_bounds(docs, parts))
     return token_shards.read_shards(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -65,7 +65,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
     definition = tokenizer_definition("byte_bpe_50k.json")
-    encoded = word_table.encode_texts(table(spark, data_dir, "documents"), definition)
+    encoded = word_table.encode_texts(table(spark, data_dir, "documents"), definition, True)
     return word_table.decode_texts(encoded, definition).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -2,8 +2,9 @@
 
 Merging byte pairs is slow and a corpus repeats its words, so each distinct word is encoded once:
 
-1. Every task splits its texts into words and numbers the distinct ones. Texts become lists of word
-   numbers; the numbered words form the block's word list.
+1. Every task splits its texts into words and numbers the distinct ones. The numbered words form the
+   block's word list; a second reading turns the texts into lists of word numbers, which costs less than
+   to keep them meanwhile.
 2. The word lists of all blocks are dealt out by word, so that equal words meet in one task, which
    encodes each once and answers every block that asked. A word asks once per block, however common.
 3. The answers return to their blocks and the ids are put in place by word number.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import os
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +33,7 @@ from fimforge.llm.staging import staged
 from fimforge.llm.words import text_batches, word_hashes
 
 BLOCK_WORDS = 1_000_000  # distinct words of a block, which bounds the memory of a task
+ANSWER, CHECK = -1, 2**31 - 1  # places before and after those of texts
 PART_SCHEMA = "block long, bucket int, place int, doc_ids array<bigint>, sizes array<int>, numbers binary, words binary"
 
 # First bytes of the characters among which there is white space beyond ASCII.
@@ -116,21 +119,33 @@ class _Block:
         self.numbers = np.insert(self.numbers, place[new], numbers[new])
         return numbers[inverse]
 
+    def check(self) -> int:
+        """A checksum of all words in order of their numbers."""
+        return zlib.crc32(b"".join(h.tobytes() for h in self.hashes))
+
     def word_lists(self, block: int, buckets: int) -> Iterator[pa.RecordBatch]:
         """The words of each bucket with their numbers; equal words of all blocks have the same bucket."""
         if not len(self):
             return
-        bucket = np.concatenate(self.hashes) % np.uint64(buckets)
+        bucket, check = np.concatenate(self.hashes) % np.uint64(buckets), [self.check()]
         sizes, data = np.concatenate(self.sizes), np.concatenate(self.data)
         starts = np.cumsum(sizes) - sizes
         for number in np.unique(bucket):
             own = np.flatnonzero(bucket == number)
-            yield _part(block, int(number), -1, None, None, packed(own), _word_list(data[ranges(starts[own], sizes[own])], sizes[own]))
+            yield _part(block, int(number), ANSWER, check, None, packed(own), _word_list(data[ranges(starts[own], sizes[own])], sizes[own]))
 
 
-def _split(buckets: int) -> Callable:
+def _split(buckets: int, wanted: str) -> Callable:
+    """Split texts into blocks of words; give out the blocks' ``words`` or the texts as word ``numbers``."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, place, words = TaskContext.get().partitionId() << 32, 0, _Block()
+
+        def closed() -> Iterator[pa.RecordBatch]:
+            if wanted == "words":
+                yield from words.word_lists(block, buckets)
+            elif len(words):
+                yield _part(block, None, CHECK, [words.check()], None, None, None)
+
         for batch in batches:
             for first, last, data, texts in text_batches(batch["text"]):
                 starts = word_starts(data, texts[:-1])
@@ -138,15 +153,16 @@ def _split(buckets: int) -> Callable:
                 bounds = np.searchsorted(starts, texts)
                 ends[bounds[1:] - 1] -= 1  # the line feed between two texts
                 filled = ends > starts
-                counts = np.diff(np.concatenate([[0], np.cumsum(filled)])[bounds])
                 numbers = words.number(data, starts[filled], ends[filled])
-                yield _part(block, None, place, batch["doc_id"].slice(first, last - first).to_pylist(), counts.tolist(),
-                            packed(numbers), None)
+                if wanted == "numbers":
+                    counts = np.diff(np.concatenate([[0], np.cumsum(filled)])[bounds])
+                    yield _part(block, None, place, batch["doc_id"].slice(first, last - first).to_pylist(), counts.tolist(),
+                                packed(numbers), None)
                 place += 1
                 if len(words) >= BLOCK_WORDS:
-                    yield from words.word_lists(block, buckets)
+                    yield from closed()
                     block, place, words = block + 1, 0, _Block()
-        yield from words.word_lists(block, buckets)
+        yield from closed()
     return split
 
 
@@ -182,7 +198,8 @@ def _encode(definition: str) -> Callable:
                 sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
                 flat = np.frombuffer(b"".join(ids), np.uint32)
                 numbers = np.concatenate([unpacked(batch["numbers"][row].as_py()), sizes])
-                yield _part(batch["block"][row].as_py(), bucket, -1, None, None, packed(numbers), packed(flat))
+                yield _part(batch["block"][row].as_py(), bucket, ANSWER, batch["doc_ids"][row].as_py(), None, packed(numbers),
+                            packed(flat))
     return encode
 
 
@@ -193,14 +210,19 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers come first in their block (place -1), then its texts."""
-    last, lists, table = None, [], None
+    """Answers come first in their block, then its texts, then the checksum that both readings must share."""
+    last, lists, table, check = None, [], None, None
     for batch in batches:
         for row in range(len(batch)):
             block, place = batch["block"][row].as_py(), batch["place"][row].as_py()
             if block != last:
                 last, lists, table = block, [], None
-            if place < 0:
+            if place == CHECK:
+                if batch["doc_ids"][row].as_py() != check:
+                    raise RuntimeError("two readings of the texts differ; write them to a table before they are encoded")
+                continue
+            if place == ANSWER:
+                check = batch["doc_ids"][row].as_py()
                 slots, sizes = np.split(unpacked(batch["numbers"][row].as_py()), 2)
                 lists.append((slots, sizes, unpacked(batch["words"][row].as_py())))
                 continue
@@ -226,18 +248,20 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["doc_id", "ids"])
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, is_table: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``.
 
     ``definition`` is the JSON text of a tokenizer; ``ids`` holds little-endian unsigned 32-bit numbers, none for a
-    null or empty text. Rows with equal ids or texts are encoded one by one; other columns are ignored.
+    null or empty text. Rows with equal ids or texts are encoded one by one; other columns are ignored. The texts are
+    read twice, once for their distinct words and once for the words' order. ``is_table`` says that ``docs`` only reads
+    files, so that both readings see the same; other frames are written to the shared folder first.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = staged(docs.select("doc_id", "text").mapInArrow(_split(buckets), PART_SCHEMA), "words")
-    answers = (parts.where("place < 0").repartition(buckets, "bucket").sortWithinPartitions("bucket")
-               .mapInArrow(_encode(definition), PART_SCHEMA))
-    return (parts.where("place >= 0").union(answers).repartition(buckets, "block").sortWithinPartitions("block", "place")
-            .mapInArrow(_place, "doc_id long, ids binary"))
+    docs = docs.select("doc_id", "text") if is_table else staged(docs.select("doc_id", "text"), "texts")
+    answers = (docs.mapInArrow(_split(buckets, "words"), PART_SCHEMA).repartition(buckets, "bucket")
+               .sortWithinPartitions("bucket").mapInArrow(_encode(definition), PART_SCHEMA))
+    return (docs.mapInArrow(_split(buckets, "numbers"), PART_SCHEMA).union(answers).repartition(buckets, "block")
+            .sortWithinPartitions("block", "place").mapInArrow(_place, "doc_id long, ids binary"))
 
 
 def piece_table(definition: str) -> list[bytes]:
