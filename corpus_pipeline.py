@@ -43,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     definition = tokenizer_definition("byte_bpe_50k.json")
-    return word_table.decode_texts(word_table.encode_texts(docs, definition), definition).withColumn(
+    return word_table.decode_texts(word_table.encode_texts(docs, definition, True), definition).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
