@@ -33,7 +33,6 @@ _TEMPLATE = re.compile(r"[`}](?:[^`\\$]++|\\[\s\S]|\$(?!\{))*+(?:`|\$\{)")
 _REGEX = re.compile(r"/(?![*/])(?:[^\\/\[\n]++|\\[^\n]|\[(?:[^\]\\\n]++|\\[^\n])*+\])++/\w*")
 _CODE = re.compile(r"(?P<number>\.?\d\w*(?:\.\d\w*)?)|(?P<word>#?[\w$]+)|"
                    r"(?P<punct>\.\.\.|=>|->|::|\?\.|[=!]==?|[<>]=|&&=?|\|\|=?|\?\?=?|\+\+|--|\*\*=?|[-+*/%&|^]=|.)")
-_COMMENT = re.compile(r"//[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/")
 _MARKUP_TEXT = re.compile("[^<{]*")
 _MARKUP_START = re.compile(r"<(?!\w+\s*(?:,|extends\b))[\w$>]")
 _TAG = re.compile(r"(?P<markup>[\w$.:-]+|=|\"[^\"]*\"|'[^']*')|(?P<punct>/>|[>{])")
@@ -66,10 +65,7 @@ class CodeError(ValueError):
 class _Code:
     """One text's tokens. Every list has an empty last token, so that looking ahead needs no bounds."""
 
-    def __init__(self, text: str, grammar: str, strict: bool = True) -> None:
-        """Without ``strict``, unmatched brackets are no error."""
-        self.strict = strict
-        self.comments: list[tuple[int, int]] = []
+    def __init__(self, text: str, grammar: str) -> None:
         self.java, self.typed = grammar == "java", grammar in ("typescript", "tsx")
         self.markup = grammar in ("javascript", "tsx")
         self.keywords = JAVA_KEYWORDS if self.java else JS_KEYWORDS
@@ -101,8 +97,6 @@ class _Code:
                 at = _MARKUP_TEXT.match(text, at).end()
             else:
                 at = _TRIVIA.match(text, at).end()
-                if text.find("/", begin, at) >= 0:
-                    self.comments += [found.span() for found in _COMMENT.finditer(text, begin, at)]
                 if text.startswith("/*", at):
                     raise CodeError(f"unfinished comment at {at}")
             if at == len(text):
@@ -150,10 +144,6 @@ class _Code:
                     opened.append(begun)
             elif kind == "close" or kind == "punct" and first in ")]}":
                 if top < 0 or kind == "punct" and PAIRS.get(self.tok[top]) != first:
-                    if not self.strict:
-                        self._add(tok, "punct", at, end, broken, top)
-                        at = end
-                        continue
                     raise CodeError(f"unmatched bracket at {at}")
                 self._close(opened, self._add(tok if kind == "punct" else "/>", "punct", at, end, broken, self.up[top]))
             else:
@@ -163,7 +153,7 @@ class _Code:
                         "group" if mode in ("tag", "children") else self._brace(index))
                     opened.append(index)
             at = end
-        if len(opened) > 1 and (self.strict or mode in ("template", "tag", "children")):
+        if len(opened) > 1:
             raise CodeError("unclosed bracket")
 
     def _close(self, opened: list[int], closer: int) -> None:
@@ -498,16 +488,6 @@ class _Links:
         return after if self.tok[after] == ";" else after - 1
 
 
-def without_comments(text: str, grammar: str) -> str | None:
-    """The text without its comments, or None if a literal or comment has no end."""
-    try:
-        comments = _Code(text, grammar, strict=False).comments
-    except CodeError:
-        return None
-    cuts = [0, *(place for comment in comments for place in comment), len(text)]
-    return "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-
-
 def _columns(text: str, grammar: str) -> list[list] | None:
     """One list per token field, or None for text that is no code of its language."""
     try:

@@ -9,24 +9,36 @@ comment, and leaves literals intact. Runs of two or more newlines then collapse
 A file that does not lex (an unterminated literal or comment leaves a quote or comment
 opener behind once every complete lexeme is removed) keeps its text, with status 'unlexed'.
 Every branch uses a literal pattern, so Spark compiles each pattern once per task; there is
-no shuffle. In JavaScript and TypeScript the tokens before decide what a slash or quote means
-(regular expressions, markup text), so their comments are found by the token reader.
+no shuffle. In JavaScript and TypeScript, what stands before a slash or quote tells regular
+expressions from divisions and the text of markup from code. Templates are followed through three
+levels of templates inside their substitutions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from fimforge.functions.text import collapse_blank_lines
-from fimforge.operators.code_tokens import without_comments
-from fimforge.operators.source_files import JS_GRAMMARS
 
 # Quantifiers are possessive: a very long literal or comment can't overflow the regex stack.
 _DQ = r'"(?:[^"\\\n]++|\\[\s\S])*+"'
 _SQ = r"'(?:[^'\\\n]++|\\[\s\S])*+'"
+_REGEX = (r"(?<=(?:^|[(,=:\[!&|?{};+*%~^]|\b(?:return|case|typeof))\s{0,40})"
+          r"/(?![*/\s])(?:[^\\/\[\n]|\\[^\n]|\[(?:[^\]\\\n]|\\[^\n])*+\])++/\w*+")
+# Text between tags on one line, and apostrophes after a letter, where no string can begin.
+_MARKUP_TEXT = r"(?<=[\w\"'}/]>)[^<>{};=()\n]++(?=[<{])"
+_APOSTROPHE = (r"(?<=\p{L})(?<!\b(?:return|case|typeof|in|of|else|default|import|from|extends|yield|await|throw|delete|void|"
+               r"keyof|as))'")
+
+
+def _template(levels: int) -> str:
+    """Template literals whose substitutions hold code with up to ``levels`` levels of further templates."""
+    inner = f"|{_template(levels - 1)}" if levels else ""
+    code = rf"(?:[^`{{}}\"']++|{_DQ}|{_SQ}|\{{[^`{{}}]*+\}}{inner})*+"
+    return rf"`(?:[^`\\$]++|\\[\s\S]|\$(?!\{{)|\$\{{{code}\}})*+`"
+
+
 _RAW_BACKTICK = r"`[^`]*`"
 _BLOCK = r"/\*(?:[^*]++|\*(?!/))*+\*/"
 _LINE_SLASH = r"//[^\n]*"
@@ -39,6 +51,8 @@ _RUST_RAW = r"r(#*)\"[\s\S]*?\"\2"
 # grammar -> (literals kept, comments removed, characters that must not survive lexing)
 RULES: dict[str, tuple[str, str, tuple[str, ...]]] = {
     "java": (f"{_JAVA_TEXT_BLOCK}|{_DQ}|{_SQ}", f"{_LINE_SLASH}|{_BLOCK}", ('"', "'", "/*")),
+    **dict.fromkeys(("javascript", "typescript", "tsx"), (
+        f"{_template(3)}|{_REGEX}|{_MARKUP_TEXT}|{_APOSTROPHE}|{_DQ}|{_SQ}", f"{_LINE_SLASH}|{_BLOCK}", ('"', "'", "`", "/*"))),
     "go": (f"{_DQ}|{_RAW_BACKTICK}|{_SQ}", f"{_LINE_SLASH}|{_BLOCK}", ('"', "`", "'", "/*")),
     "rust": (f"{_DQ}|{_RUST_CHAR}|{_BLOCK}", _LINE_SLASH, ('"', "/*")),
     "python": (f"{_PY_TRIPLE}|{_DQ}|{_SQ}", _LINE_HASH, ('"', "'")),
@@ -59,12 +73,6 @@ def _lexes(text: Column, keep: str, drop: str, openers: tuple[str, ...]) -> Colu
     return ~bad
 
 
-@F.pandas_udf(StringType())
-def _script_without_comments(texts: pd.Series, grammars: pd.Series) -> pd.Series:
-    return pd.Series([None if text is None else without_comments(text, grammar) for text, grammar in zip(texts, grammars)],
-                     dtype=object)
-
-
 def strip_comments(files: DataFrame, grammar: Column, language: Column) -> DataFrame:
     """(file_id, language, stripped, status) for files with a supported grammar."""
     stripped = F.lit(None).cast("string")
@@ -74,11 +82,8 @@ def strip_comments(files: DataFrame, grammar: Column, language: Column) -> DataF
         stripped = F.when(grammar == g, collapse_blank_lines(
             F.regexp_replace(text, F.lit(_strip_pattern(keep, drop)), F.lit("$1")))).otherwise(stripped)
         ok = F.when(grammar == g, _lexes(text, keep, drop, openers)).otherwise(ok)
-    script = grammar.isin(*JS_GRAMMARS)
     rows = files.withColumn("_grammar", grammar).filter(F.col("_grammar").isNotNull()) \
-        .withColumn("_script", _script_without_comments(F.when(script, F.col("text")), grammar)) \
-        .withColumn("_ok", F.when(script, F.col("_script").isNotNull()).otherwise(ok))
-    stripped = F.when(script, collapse_blank_lines(F.col("_script"))).otherwise(stripped)
+        .withColumn("_ok", ok)
     return rows.select(
         "file_id", language.alias("language"),
         F.when(F.col("_ok"), stripped).otherwise(F.col("text")).alias("stripped"),
