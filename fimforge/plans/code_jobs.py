@@ -238,6 +238,7 @@ def build_fim_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = stacked.select("repo_id", "import_filepath", "import_name", "family", F.col("p.prefix").alias("prefix"),
                           F.col("p.middle").alias("middle"), F.col("p.suffix").alias("suffix"),
                           F.col("p.strategy").alias("strategy"))
+    rows = rows.checkpoint()  # the length bands and the examples both need the samples
     bands = B.middle_length_bands(rows.select(F.col("family").alias("strategy"), "middle")) \
         .withColumnRenamed("strategy", "family")
     withlen = rows.withColumn("middle_length", F.length("middle").cast("int")).join(

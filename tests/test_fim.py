@@ -75,3 +75,27 @@ def test_weighted_choice_falls_forward(spark):
     assert df.select(pick.alias("v")).first().v == "i"
     with_b = df.select(FM.weighted_choice([F.col(x) for x in "abcde"], [1, 1, 1, 1, 1], F.lit(0.1)).alias("v"))
     assert with_b.first().v == "c"
+
+
+def test_built_dataset(spark, sf0001, tmp_path):
+    """Every example is its identifier's whole file with a hole, and carries the identifier's tests and snapshot."""
+    from fimforge.plans import code_jobs, mapping_jobs
+    key = ["repo_id", "import_filepath", "import_name"]
+    built = code_jobs.build_fim_dataset(spark, sf0001, str(tmp_path / "fim"))
+    files = {}
+    for r in mapping_jobs.distinct_identifiers(spark, sf0001).collect():
+        text = "".join(part or "" for part in (r.file_prefix_to_identifier, r.identifier_header_content,
+                                               r.identifier_body_content, r.file_suffix_to_identifier))
+        files.setdefault(tuple(r[c] for c in key), set()).add(text)
+    tests = {tuple(r[c] for c in key): r.tests for r in mapping_jobs.tests_per_identifier(spark, sf0001).collect()}
+    repos = {r.repo_id: r.commit for r in spark.read.parquet(f"{sf0001}/repos.parquet").collect()}
+    rows = built.collect()
+    assert len(rows) > len(files)
+    for r in rows:
+        identifier = tuple(r[c] for c in key)
+        # the line feeds around a run of whole lines belong to no part; short bodies have no run
+        whole = f"{r.prefix}\n{r.middle}\n{r.suffix}" if r.family == "random" else r.prefix + r.middle + r.suffix
+        assert whole in files[identifier] or r.family == "random" and r.middle == ""
+        assert r.tests == tests[identifier] and r.middle_length in (None, len(r.middle))
+        assert (r.commit or "").strip().lower() == (repos[r.repo_id] or "").strip().lower()
+    assert len({r.family for r in rows}) == 5
