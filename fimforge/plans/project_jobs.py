@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fimforge.operators import project_links as L
 from fimforge.operators import source_files as SF
+from fimforge.operators.lexed_comments import strip_lexed_comments
 from fimforge.plans.java_jobs import is_test_case
 from fimforge.session import work_path
 from fimforge.sources.tables import read_mapping, read_table
@@ -32,3 +33,8 @@ def build_test_mapping(spark: SparkSession, data_dir: str, output_dir: str | Non
 def java_test_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every Java test method to the production methods that it calls."""
     return L.java_test_links(_project_files(spark, data_dir).where("grammar = 'java'"), is_test_case)
+
+
+def strip_comments_more_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment-free text of every decodable Swift, MATLAB, C++, C#, PHP and Scala file."""
+    return strip_lexed_comments(SF.load_source_files(read_table(spark, data_dir, "project_files")))
