@@ -70,7 +70,7 @@ def is_new(at: Column) -> Column:
     return (tok(head) == "new") & ~F.exists(F.slice("tokens", head + 1, at - head), lambda t: t["tok"] == "(")
 
 
-def _is_statement_start(at: Column) -> Column:
+def is_statement_start(at: Column) -> Column:
     """Whether a token begins a statement, after words such as ``export`` and ``async``."""
     prefix = lambda place: tok(place).isin(*PREFIXES)
     return ((token(at)["stmt"] == at) | (token(at)["stmt"] == at - 1) & prefix(at - 1)
@@ -152,7 +152,7 @@ def function_spans() -> Column:
                 cut(token(closer + 1)["start_byte"], token(end)["end_byte"]).alias("body")]
 
     def is_declaration(at: Column) -> Column:
-        return ((tok(at) == "function") & _is_statement_start(at) & (token(at + 1)["kind"] == "word") & (tok(at + 2) == "(")
+        return ((tok(at) == "function") & is_statement_start(at) & (token(at + 1)["kind"] == "word") & (tok(at + 2) == "(")
                 & (tok(token(at + 2)["mate"] + 1) == "{") & (token(at)["around"] == "block"))
 
     return F.concat(

@@ -69,12 +69,20 @@ EVAL_OUTPUTS = _s(("output_id", LongType()), ("job_id", LongType()), ("epoch", I
 
 TOKEN_VOCABULARY = _s(("token_index", LongType()), ("token", StringType()), ("special", BooleanType()))
 
+WORKSPACE_FILES = _s(("file_id", LongType()), ("repo_id", LongType()), ("revision", IntegerType()), ("path", StringType()),
+                     ("content", BinaryType()))
+
+WORKSPACE_HOLES = _s(("example_id", LongType()), ("repo_id", LongType()), ("import_filepath", StringType()),
+                     ("prefix", StringType()), ("middle", StringType()), ("suffix", StringType()))
+
 TABLES: dict[str, StructType] = {
     "split_examples": SPLIT_EXAMPLES,
     "repos": REPOS,
     "test_links": TEST_LINKS,
     "source_files": SOURCE_FILES,
     "project_files": SOURCE_FILES,
+    "workspace_files": WORKSPACE_FILES,
+    "workspace_holes": WORKSPACE_HOLES,
     "eval_outputs": EVAL_OUTPUTS,
     "token_vocabulary": TOKEN_VOCABULARY,
     "fim_examples": FIM_EXAMPLES,
