@@ -11,6 +11,7 @@ A shard is one row in one Parquet file, so shards can lie in any store that Spar
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,21 @@ class WaveletMatrix:
     def __init__(self, length: int, planes: list[np.ndarray]) -> None:
         """``planes`` are the packed bits of each vector, highest bit first."""
         self.length, self.planes = length, planes
-        # Ones before each byte: the rank directory, which makes rank one lookup and one count.
-        self.before = [np.concatenate([[0], np.cumsum(np.bitwise_count(p), dtype=np.int64)]) for p in planes]
-        self.zeros = [length - int(b[-1]) for b in self.before]
+        self.zeros = [length - int(np.bitwise_count(p).sum(dtype=np.int64)) for p in planes]
+
+    @cached_property
+    def before(self) -> list[np.ndarray]:
+        """Ones before each byte: the rank directory, which makes rank one lookup and one count."""
+        return [np.concatenate([[0], np.cumsum(np.bitwise_count(p), dtype=np.int64)]) for p in self.planes]
 
     @classmethod
     def of(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for bit in range(bits - 1, -1, -1):
-            ones = (tokens >> tokens.dtype.type(bit)) & tokens.dtype.type(1) != 0
+            ones = (tokens & tokens.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            # Places select faster than masks where bits are random.
+            tokens = np.concatenate([tokens[np.flatnonzero(~ones)], tokens[np.flatnonzero(ones)]])
         return cls(len(tokens), planes)
 
     @classmethod
@@ -100,14 +105,15 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, undoing the reorderings from the last to the first."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length).view(bool)
             restored = np.empty_like(out)
-            restored[~ones] = out[:self.zeros[level]]
-            restored[ones] = out[self.zeros[level]:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            restored[np.flatnonzero(~ones)] = out[:self.zeros[level]]
+            restored[np.flatnonzero(ones)] = out[self.zeros[level]:] | kind(1 << (len(self.zeros) - 1 - level))
             out = restored
-        return out
+        return out.astype(np.uint32, copy=False)
 
 
 def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:

@@ -9,9 +9,9 @@ Merging byte pairs is slow and a corpus repeats its words, so each distinct word
    encodes each once and answers every block that asked. A word asks once per block, however common.
 3. The answers return to their blocks and the ids are put in place by word number.
 
-Words are cut only before a single space or line feed between two other characters, where neither the
-split patterns of byte-level tokenizers nor those that drop white space make a token across the cut, so
-the ids equal those of the whole text. Special tokens' strings in a text become their ids, as usual.
+Words are cut only before a single space or line feed between two other characters, and between a letter
+of ASCII and a stop such as a comma. There neither the split patterns of byte-level tokenizers nor those that
+drop white space make a token across the cut, so the ids equal those of the whole text. Special tokens' strings in a text become their ids, as usual.
 Equal words are found by 64-bit hashes; in a block of a million words, two unlike ones share a hash
 about once in forty million blocks.
 """
@@ -24,6 +24,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -38,6 +39,7 @@ PART_SCHEMA = "block long, bucket int, place int, doc_ids array<bigint>, sizes a
 
 # First bytes of the characters among which there is white space beyond ASCII.
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_STOPS = np.isin(np.arange(256), list(b",.;:!?"))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -62,6 +64,10 @@ def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
         before, [0x85, 0xA0]))
     starts = np.zeros(len(data) + 1, bool)
     starts[at[(before > 32) & (after > 32) & ~_WIDE_SPACE[after] & ~wide]] = True
+    stop = np.flatnonzero(_STOPS[data])
+    stop = stop[stop > 0]
+    before = data[stop - 1] | 32
+    starts[stop[(before >= ord("a")) & (before <= ord("z"))]] = True
     starts[texts] = True
     return np.flatnonzero(starts[:-1])
 
@@ -102,22 +108,25 @@ class _Block:
 
     def number(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each word; new words are added."""
-        distinct, first, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        place = np.searchsorted(self.sorted, distinct)
+        codes, distinct = pd.factorize(word_hashes(data, starts, ends))
+        first = np.zeros(len(distinct), np.int64)
+        first[codes[::-1]] = np.arange(len(codes))[::-1]
+        order = np.argsort(distinct)
+        ranked = distinct[order]
+        place = np.searchsorted(self.sorted, ranked)
         known = place < len(self)
-        known[known] = self.sorted[place[known]] == distinct[known]
+        known[known] = self.sorted[place[known]] == ranked[known]
         numbers = np.zeros(len(distinct), np.uint32)
-        numbers[known] = self.numbers[place[known]]
-        new = np.flatnonzero(~known)
-        order = new[np.argsort(first[new])]
-        numbers[order] = len(self) + np.arange(len(order))
-        own = first[order]
-        self.hashes.append(distinct[order])
+        numbers[order[known]] = self.numbers[place[known]]
+        new = np.sort(order[~known])
+        numbers[new] = len(self) + np.arange(len(new))
+        own = first[new]
+        self.hashes.append(distinct[new])
         self.sizes.append(ends[own] - starts[own])
         self.data.append(data[ranges(starts[own], self.sizes[-1])])
-        self.sorted = np.insert(self.sorted, place[new], distinct[new])
-        self.numbers = np.insert(self.numbers, place[new], numbers[new])
-        return numbers[inverse]
+        self.numbers = np.insert(self.numbers, place[~known], numbers[order[~known]])
+        self.sorted = np.insert(self.sorted, place[~known], ranked[~known])
+        return numbers[codes]
 
     def check(self) -> int:
         """A checksum of all words in order of their numbers."""
@@ -189,11 +198,15 @@ def _encode(definition: str) -> Callable:
                 data, starts, ends = _words(batch["words"][row].as_py())
                 hashes = word_hashes(data, starts, ends).tolist()
                 new = [k for k, word in enumerate(hashes) if word not in known]
-                for at in range(0, len(new), 4096):
-                    part = new[at:at + 4096]
-                    texts = [data[starts[k]:ends[k]].tobytes().decode() for k in part]
-                    for k, found in zip(part, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                        known[hashes[k]] = np.array(found.ids, np.uint32).tobytes()
+                text, begin, end = data.tobytes(), starts.tolist(), ends.tolist()
+                for at in range(0, len(new), 512):
+                    part = new[at:at + 512]
+                    found = tokenizer.encode([text[begin[k]:end[k]].decode() for k in part], is_pretokenized=True,
+                                             add_special_tokens=False)
+                    flat, place = np.array(found.ids, np.uint32).tobytes(), 0
+                    counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
+                    for k, count in zip(part, counts.tolist()):
+                        known[hashes[k]] = flat[place:(place := place + 4 * count)]
                 ids = [known[word] for word in hashes]
                 sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
                 flat = np.frombuffer(b"".join(ids), np.uint32)

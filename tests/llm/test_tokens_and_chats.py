@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from fimforge.llm import chat_templates, jobs, token_shards, word_table
 
-ODD = ["", None, " a", "a  b", "a \n b", "x\n\ny", " \n", "a<|endoftext|> b <|endoftext|>", "é́ ́a", "tab\tb c", "a\x1cd e",
+ODD = ["e.g. U.S.A.,b;c:d!?e x,\u0338y a.\u0301 it's.'s,,, A,\n.B http://x.y:1/?q=a.b;", "", None, " a", "a  b", "a \n b", "x\n\ny", " \n", "a<|endoftext|> b <|endoftext|>", "é́ ́a", "tab\tb c", "a\x1cd e",
        "\0 a b", "ΑΣ. b", "it's  'S don't", "a\r\nb", "trail  ", "\n", "long" * 50_000]
 
 
