@@ -105,7 +105,7 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, undoing the reorderings from the last to the first."""
-        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        kind = _kind(len(self.zeros))
         out = np.zeros(self.length, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length).view(bool)
@@ -116,19 +116,23 @@ class WaveletMatrix:
         return out.astype(np.uint32, copy=False)
 
 
+def _kind(bits: int) -> type:
+    """The narrowest numbers that hold ids of so many bits."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, total = None, 0, 0
         doc_ids: list[int] = []
         texts: list[np.ndarray] = []
-        end = np.array([end_id], np.uint32)
-        kind = np.uint16 if bits <= 16 else np.uint32
+        if end_id >> bits:
+            raise ValueError(f"the end id needs more than {bits} bits")
+        end = np.array([end_id], _kind(bits))
 
         def closed() -> pa.RecordBatch:
             tokens = np.concatenate(texts)
-            if int(tokens.max()) >> bits:
-                raise ValueError(f"a token id needs more than {bits} bits")
-            matrix = WaveletMatrix.of(tokens.astype(kind), bits)
+            matrix = WaveletMatrix.of(tokens, bits)
             row = (part, shard, len(tokens), bits, zstandard.compress(np.array(doc_ids, "<i8").tobytes(), 1),
                    packed(np.fromiter(map(len, texts), np.uint32, len(texts))), matrix.to_bytes())
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -142,7 +146,7 @@ def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
                     shard, doc_ids, texts, total = shard + 1, [], [], 0
                 part = own
                 doc_ids.append(doc_id)
-                texts.append(np.append(unpacked(ids.as_buffer()), end).astype(np.uint32, copy=False))
+                texts.append(np.concatenate([np.frombuffer(ids.as_buffer(), end.dtype), end]))
                 total += len(texts[-1])
         if texts:
             yield closed()
@@ -154,14 +158,18 @@ def write_shards(encoded: DataFrame, path: str, bits: int, end_id: int, bounds:
     """Write ``encoded(doc_id, ids)`` in ascending ``doc_id`` order, ``end_id`` after each document.
 
     ``bounds`` are ascending ids that cut the order into parts of similar size; see ``part_bounds``. Parts are
-    cut into shards of about ``shard_tokens``; a document is never split. Ids travel to their part compressed. ``bits`` is the width of the largest id.
+    cut into shards of about ``shard_tokens``; a document is never split. ``bits`` is the width of the largest id;
+    ids travel to their part in the narrowest numbers that hold it.
     """
     cuts = np.array(bounds, np.int64)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = np.searchsorted(cuts, batch["doc_id"].to_numpy(zero_copy_only=False), "right").astype(np.int32)
-            ids = pa.array([packed(np.frombuffer(i.as_buffer(), "<u4")) for i in batch["ids"]], pa.binary())
+            values = [np.frombuffer(i.as_buffer(), "<u4") for i in batch["ids"]]
+            if any(len(v) and int(v.max()) >> bits for v in values):
+                raise ValueError(f"a token id needs more than {bits} bits")
+            ids = pa.array([v.astype(_kind(bits)).tobytes() for v in values], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(parts), batch["doc_id"], ids], names=["part", "doc_id", "ids"])
 
     (encoded.select("doc_id", "ids").mapInArrow(numbered, "part int, doc_id long, ids binary")
