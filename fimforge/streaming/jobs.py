@@ -10,6 +10,7 @@ whatever the arrival order, the batch boundaries or the lateness of rows.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,19 @@ from fimforge.streaming.upsert import read_table as read_bucketed
 
 PAIR = ["run_id", "example_id"]
 STEP = ["job_id", "epoch", "split", "step"]
+MICRO_BATCHES = 8
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files ``<name>*.parquet`` of a folder as a stream with the table's schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """``<name>*.parquet`` of a folder, be it files or folders of files, as a stream with the table's schema.
+
+    A micro-batch reads ``max_files`` files, by default as many as make ``MICRO_BATCHES`` batches of those present. Every
+    batch rewrites what it touches of the result, so the work grows with the input and not with its square.
+    """
+    path, schema = os.path.join(folder, f"{name}*.parquet"), schemas.TABLES[name]
+    if not max_files:
+        max_files = max(1, math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / MICRO_BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool = True):
@@ -65,7 +71,7 @@ def autocomplete_handler(spark: SparkSession, table: str):
 
 
 def stream_autocomplete_replies(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                                max_files: int | None = 1) -> DataFrame:
+                                max_files: int | None = None) -> DataFrame:
     out = output_dir or work_path(spark, "autocomplete_stream")
     table = os.path.join(out, "replies")
     stream = table_stream(spark, source_dir, "autocomplete_log", max_files)
@@ -110,7 +116,7 @@ def scoring_grid(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
 
 
 def stream_score_completions(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                             max_files: int | None = 1) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     out = output_dir or work_path(spark, "score_stream")
     grid = scoring_grid(spark, data_dir, os.path.join(out, "grid"))
     table = os.path.join(out, "scores")
@@ -147,7 +153,7 @@ def loss_handler(spark: SparkSession, steps_table: str, epochs_table: str):
 
 
 def stream_training_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     out = output_dir or work_path(spark, "loss_stream")
     steps_table = os.path.join(out, "steps")
     epochs_table = os.path.join(out, "epochs")
