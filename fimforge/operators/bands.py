@@ -4,7 +4,7 @@ Each strategy's 5th and 95th percentile of middle length (code points) defines a
 lengths outside it are masked (kept rows, null length) or the rows dropped. Exact bands use
 ``percentile``, which keeps one count per distinct length and so stays small for integer
 lengths; the approximate variant uses ``percentile_approx`` for very large inputs. Bands
-have one row per strategy, so joining them back is a broadcast join chosen by Catalyst.
+have one row per strategy and are broadcast to the examples: a shuffle would send each strategy to one task.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def mask_middle_length_outliers(examples: DataFrame, bands: DataFrame | None = N
     """Every row kept; ``masked_length`` is null outside [p5, p95] of its strategy."""
     bands = middle_length_bands(examples) if bands is None else bands
     withlen = with_middle_length(examples)
-    joined = withlen.join(bands.select("strategy", "p5", "p95"), "strategy", "left")
+    joined = withlen.join(F.broadcast(bands.select("strategy", "p5", "p95")), "strategy", "left")
     inside = (F.col("middle_length") >= F.col("p5")) & (F.col("middle_length") <= F.col("p95"))
     return joined.withColumn("masked_length", F.when(inside, F.col("middle_length")))
 

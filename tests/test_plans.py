@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from fimforge.operators import bands
 from fimforge.plans import code_jobs, corpus_jobs, evaluation_jobs, java_jobs, mapping_jobs, training_jobs
 
 JOBS = [
@@ -34,6 +35,18 @@ def test_plan_stays_in_the_jvm_and_partitioned(spark, sf0001, job):
     assert singles <= plan.count("partial_bloom_filter_agg")
 
 
+def test_length_bands_are_joined_without_a_shuffle_by_family(spark):
+    rows = spark.createDataFrame([("random", "random", "a" * n) for n in range(1, 42)], "family string, strategy string, middle string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        masked = code_jobs.with_masked_lengths(rows)
+        assert "SortMergeJoin" not in executed_plan(masked)
+        assert "SortMergeJoin" not in executed_plan(bands.mask_middle_length_outliers(rows))
+        assert sorted(r.middle_length or 0 for r in masked.collect()) == [0] * 4 + list(range(3, 40))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_tokenizer_is_the_only_python_stage(spark, sf0001):
     plan = executed_plan(training_jobs.tokenize_with_model_vocabulary(spark, sf0001))
     assert re.search(PYTHON_NODES, plan)
