@@ -24,12 +24,13 @@ from fimforge.functions.text import collapse_blank_lines
 # Quantifiers are possessive: a very long literal or comment can't overflow the regex stack.
 _DQ = r'"(?:[^"\\\n]++|\\[\s\S])*+"'
 _SQ = r"'(?:[^'\\\n]++|\\[\s\S])*+'"
-_REGEX = (r"(?<=(?:^|[(,=:\[!&|?{};+*%~^]|\b(?:return|case|typeof))\s{0,40})"
-          r"/(?![*/\s])(?:[^\\/\[\n]|\\[^\n]|\[(?:[^\]\\\n]|\\[^\n])*+\])++/\w*+")
+# What may stand before a slash or apostrophe is looked up behind it, so only there and not at every character.
+_REGEX = (r"/(?![*/\s])(?<=(?:^|[(,=:\[!&|?{};+*%~^]|\b(?:return|case|typeof))\s{0,40}/)"
+          r"(?:[^\\/\[\n]|\\[^\n]|\[(?:[^\]\\\n]|\\[^\n])*+\])++/\w*+")
 # Text between tags on one line, and apostrophes after a letter, where no string can begin.
 _MARKUP_TEXT = r"(?<=[\w\"'}/]>)[^<>{};=()\n]++(?=[<{])"
-_APOSTROPHE = (r"(?<=\p{L})(?<!\b(?:return|case|typeof|in|of|else|default|import|from|extends|yield|await|throw|delete|void|"
-               r"keyof|as))'")
+_APOSTROPHE = (r"'(?<=\p{L}')(?<!\b(?:return|case|typeof|in|of|else|default|import|from|extends|yield|await|throw|delete|void|"
+               r"keyof|as)')")
 
 
 def _template(levels: int) -> str:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +137,12 @@ def test_generic_methods_and_invocations(generic):
     assert rows[1].body.startswith("public static <K, V") and rows[1].body.endswith("return null; }")
     assert [r.invocations for r in generic.invocations().collect()] == [["max"], ["go"]]
     assert [r.identifier for r in generic.all_methods().collect()] == ["m", "of", "rank"]
+
+
+def test_comments_of_a_large_file_go_quickly(spark):
+    text = "let total = price * count + tax; // sum\nconst it = left / right;\n" * 60_000
+    files = spark.createDataFrame([(1, text)], "file_id long, text string")
+    began = time.monotonic()
+    row = strip_comments(files, F.lit("javascript"), F.lit("javascript")).first()
+    assert time.monotonic() - began < 10
+    assert (row.status, row.stripped) == ("ok", text.replace("// sum", ""))
