@@ -99,3 +99,12 @@ def test_built_dataset(spark, sf0001, tmp_path):
         assert r.tests == tests[identifier] and r.middle_length in (None, len(r.middle))
         assert (r.commit or "").strip().lower() == (repos[r.repo_id] or "").strip().lower()
     assert len({r.family for r in rows}) == 5
+
+
+def test_choosing_a_candidate_does_not_repeat_the_sampling(spark):
+    cands = fim_candidates(span_metadata_for(identifiers(spark)))
+    chosen = FM.weighted_choice([F.col("fim_function"), F.col("fim_random")], [1.0, 1.0], F.lit(0.1))
+    points = FM.flatten_point(cands.withColumn("chosen", chosen), "chosen", ["import_name"])
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" in plan and not [line for line in plan.splitlines() if "Filter" in line and "md5(" in line]
+    assert len(points.collect()) == len(BODIES)
