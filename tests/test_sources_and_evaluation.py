@@ -108,6 +108,17 @@ def test_a_forced_stop_repeats_no_saved_call(spark, sf0001, tmp_path):
     assert {(r.run_id, r.example_id): r.completion for r in rows if r.source == "stored"}.items() <= stored.items()
 
 
+def test_saves_of_a_quick_model_grow(spark, tmp_path):
+    # Examples made up for this test; no pair has a stored completion.
+    tables = {"fim_examples": [(i, "u", "c", "a.js", f"f{i}", "x = ", str(i), ";", "random", None) for i in range(60)],
+              "runs": [(1, "js", "m", "t", 0.0, 10, None)], "completions": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = EJ.run_pending_completions(spark, str(tmp_path), lambda prompt, **_: "1", str(tmp_path / "out"), 1, 1)
+    assert {(r.source, r.completion) for r in found.collect()} == {("asked", "1")} and found.count() == 60
+    assert len(S.read_records(spark, str(tmp_path / "out/store/replies")).inputFiles()) <= 8
+
+
 def test_run_comparison_counts_shared_examples(spark):
     rows = [(1, 1, "cached", True), (1, 2, "cached", False), (1, 3, "pending", None), (1, 4, "empty_prompt", False),
             (2, 1, "cached", True), (2, 2, "cached", True), (2, 3, "cached", True), (2, 4, "empty_prompt", False),
