@@ -40,6 +40,7 @@ MIN_PERCENT = 75
 COORDINATES = 128
 MIN_MATCHES = 73
 HUBS = 2
+TEXT_BYTES = 1 << 20  # read at once; the word tables made from them take ten times as much
 SMALLEST = "struct(n_shingles AS size, doc_id AS hub)"
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, COORDINATES, 1), dtype=np.uint64)
@@ -47,7 +48,7 @@ _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, (2, COORD
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
-    for first, end, data, offsets in text_batches(texts):
+    for first, end, data, offsets in text_batches(texts, TEXT_BYTES):
         data = LOWER[data]
         starts, ends = word_spans(data)
         words = word_hashes(data, starts, ends)
