@@ -28,6 +28,9 @@ from fimforge.streaming.upsert import read_table as read_bucketed
 PAIR = ["run_id", "example_id"]
 STEP = ["job_id", "epoch", "split", "step"]
 MICRO_BATCHES = 8
+REPLIES = ("request_id bigint, requested_at timestamp, model string, status string, completion string, output string, "
+           "stop_reason string")
+SCORES = "run_id bigint, example_id bigint, stored_at timestamp, payload string, completion string, is_match boolean"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -58,7 +61,7 @@ def autocomplete_handler(spark: SparkSession, table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = A.cut_at_stop(batch.dropDuplicates(["request_id"]))
         if path_exists(spark, table):
-            stored = spark.read.parquet(table).select("bucket", "request_id")
+            stored = spark.read.schema("request_id bigint, bucket int").parquet(table)
             done = done.withColumn("bucket", bucket_of(["request_id"], DEFAULT_BUCKETS)).join(
                 stored, ["bucket", "request_id"], "left_anti").drop("bucket")
 
@@ -76,7 +79,7 @@ def stream_autocomplete_replies(spark: SparkSession, source_dir: str, output_dir
     table = os.path.join(out, "replies")
     stream = table_stream(spark, source_dir, "autocomplete_log", max_files)
     _run(stream, autocomplete_handler(spark, table), os.path.join(out, "_checkpoint"))
-    return read_bucketed(spark, table)
+    return read_bucketed(spark, table, REPLIES)
 
 
 # ------------------------------------------------------------------ completion scoring
@@ -122,7 +125,7 @@ def stream_score_completions(spark: SparkSession, data_dir: str, output_dir: str
     table = os.path.join(out, "scores")
     stream = table_stream(spark, data_dir, "completions", max_files)
     _run(stream, score_handler(spark, table, grid), os.path.join(out, "_checkpoint"))
-    return read_bucketed(spark, table).select(*PAIR, "stored_at", "completion", "is_match")
+    return read_bucketed(spark, table, SCORES).select(*PAIR, "stored_at", "completion", "is_match")
 
 
 # ------------------------------------------------------------------ training loss
@@ -145,7 +148,7 @@ def loss_handler(spark: SparkSession, steps_table: str, epochs_table: str):
         rows = batch.select(*STEP, "loss", "logged_at")
         upsert(spark, rows, steps_table, ["job_id", "epoch", "split"], _latest_step)
         touched = rows.select("job_id", "epoch", "split").distinct()
-        steps = read_bucketed(spark, steps_table).join(touched, ["job_id", "epoch", "split"], "left_semi")
+        steps = spark.read.parquet(steps_table).drop("bucket").join(touched, ["job_id", "epoch", "split"], "left_semi")
         epochs = TR.per_epoch_loss(steps).withColumn("computed_in", F.lit(batch_id).cast("bigint"))
         upsert(spark, epochs, epochs_table, ["job_id", "epoch", "split"], _newest_epoch_row)
 
@@ -159,4 +162,4 @@ def stream_training_loss(spark: SparkSession, data_dir: str, output_dir: str | N
     epochs_table = os.path.join(out, "epochs")
     stream = table_stream(spark, data_dir, "train_steps", max_files)
     _run(stream, loss_handler(spark, steps_table, epochs_table), os.path.join(out, "_checkpoint"))
-    return read_bucketed(spark, epochs_table).select("job_id", "epoch", "split", "n_steps", "mean_loss", "perplexity")
+    return spark.read.parquet(epochs_table).select("job_id", "epoch", "split", "n_steps", "mean_loss", "perplexity")

@@ -32,7 +32,7 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, key: list[str],
     incoming = batch.withColumn("bucket", bucket_of(key, n_buckets))
     if path_exists(spark, table):
         touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
+        current = spark.read.schema(incoming.schema).parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
         rows = current.unionByName(incoming.select(*current.columns))
     else:
         rows = incoming
@@ -45,5 +45,8 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str, key: list[str],
      .partitionBy("bucket").parquet(table))
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of ``table``: none if no batch has brought any yet, which leaves no file to take the columns from."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, bucket int").parquet(table).drop("bucket")
