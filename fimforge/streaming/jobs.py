@@ -31,6 +31,9 @@ MICRO_BATCHES = 8
 REPLIES = ("request_id bigint, requested_at timestamp, model string, status string, completion string, output string, "
            "stop_reason string")
 SCORES = "run_id bigint, example_id bigint, stored_at timestamp, payload string, completion string, is_match boolean"
+STEPS = "job_id bigint, epoch int, split string, step int, loss double, logged_at timestamp"
+EPOCHS = ("job_id bigint, epoch int, split string, n_steps bigint, mean_loss double, perplexity double, "
+          "computed_in bigint")
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -148,7 +151,7 @@ def loss_handler(spark: SparkSession, steps_table: str, epochs_table: str):
         rows = batch.select(*STEP, "loss", "logged_at")
         upsert(spark, rows, steps_table, ["job_id", "epoch", "split"], _latest_step)
         touched = rows.select("job_id", "epoch", "split").distinct()
-        steps = spark.read.parquet(steps_table).drop("bucket").join(touched, ["job_id", "epoch", "split"], "left_semi")
+        steps = read_bucketed(spark, steps_table, STEPS).join(touched, ["job_id", "epoch", "split"], "left_semi")
         epochs = TR.per_epoch_loss(steps).withColumn("computed_in", F.lit(batch_id).cast("bigint"))
         upsert(spark, epochs, epochs_table, ["job_id", "epoch", "split"], _newest_epoch_row)
 
@@ -162,4 +165,4 @@ def stream_training_loss(spark: SparkSession, data_dir: str, output_dir: str | N
     epochs_table = os.path.join(out, "epochs")
     stream = table_stream(spark, data_dir, "train_steps", max_files)
     _run(stream, loss_handler(spark, steps_table, epochs_table), os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(epochs_table).select("job_id", "epoch", "split", "n_steps", "mean_loss", "perplexity")
+    return read_bucketed(spark, epochs_table, EPOCHS).drop("computed_in")
