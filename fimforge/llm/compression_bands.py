@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from fimforge.llm.words import SPACE, text_batches, window_hashes, word_hashes, word_spans
+from fimforge.llm.words import SPACE, small_batches, text_batches, window_hashes, word_hashes, word_spans
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -119,7 +119,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, ...)`` whose verdict is to keep them, with all their columns."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for verdicts in _judged(iter([batch])):
                 yield batch.filter(verdicts["kept"])
 

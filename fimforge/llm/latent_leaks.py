@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fimforge.llm.staging import staged
-from fimforge.llm.words import LOWER, mixed, text_batches, window_hashes, word_hashes, word_spans
+from fimforge.llm.words import LOWER, mixed, small_batches, text_batches, window_hashes, word_hashes, word_spans
 
 PASSAGE, STEP = 32, 16
 MIN_ITEM_WORDS = 8
@@ -168,7 +168,7 @@ def _likely_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> Data
     words = items.words
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, hashes in zip(batch["doc_id"].to_pylist(), _word_ids(batch["text"])):
                 terms = _places(words, hashes)

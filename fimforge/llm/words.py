@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 16  # its tables fit into a processor's cache
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+BATCH_ROWS = 512
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -77,6 +78,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of a few rows, so that what a task makes of long texts at once stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def text_batches(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into runs of at most ``most`` bytes (a longer text stands alone).
 

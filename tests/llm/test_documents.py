@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fimforge.llm import (compression_bands, language_codes, latent_leaks, licence_rules, line_runs, near_duplicates,
                           url_blocks)
 from fimforge.llm.components import connected_components
+from fimforge.llm.words import small_batches, text_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made up: nulls, empty and blank texts, equal rows, one very long word, one very long text.
@@ -259,3 +260,12 @@ def test_relative_targets_are_resolved_against_the_page(spark):
     links = {tuple(r) for r in url_blocks.page_links(spark.createDataFrame(pages, "url string, html string")).collect()}
     own = {(url, url.replace("http:", "https:")) for url, _ in pages}
     assert links == own | {(f"https://h{k}.com/a/b/c", f"https://h{k}.com{to}") for k, to in enumerate(targets.values()) if to}
+
+
+def test_texts_are_read_in_small_pieces():
+    texts = pa.array(["ab " * 200_000, None, "cd " * 200_000, "e"])
+    assert [(first, end) for first, end, _, _ in text_batches(texts)] == [(0, 2), (2, 4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1300))], names=["doc_id"])
+    parts = list(small_batches(iter([batch])))
+    assert [len(part) for part in parts] == [512, 512, 276]
+    assert pa.Table.from_batches(parts)["doc_id"].to_pylist() == list(range(1300))
