@@ -184,11 +184,15 @@ def _likely_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> Data
     return docs.select("doc_id", "text").mapInArrow(likely, "doc_id long, at long, terms binary")
 
 
+def _shares(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each place in rows of ``terms`` (-1 for none), scaled so that a row has length 1."""
+    weight = np.where(terms >= 0, weights[terms], 0)
+    return (weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)).astype(np.float32)
+
+
 def _projected(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Rows of ``terms`` (places, -1 for none) as TF-IDF vectors of length 1, multiplied by ``basis``."""
-    weight = np.where(terms >= 0, weights[terms], 0)
-    weight = weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)
-    return (weight[:, None, :].astype(np.float32) @ basis[terms])[:, 0]
+    return (_shares(terms, weights)[:, None, :] @ basis[terms])[:, 0]
 
 
 def _middles(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -206,19 +210,16 @@ def _random_basis(n_words: int, size: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(3)).standard_normal((n_words, size), dtype=np.float32)
 
 
-def _sketch(terms: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """A'AG for the TF-IDF rows A of ``terms`` and a random matrix G."""
-    out = np.zeros((len(weights), size), np.float32)
-    seen = _projected(terms, weights, _random_basis(len(weights), size))
-    weight = np.where(terms >= 0, weights[terms], 0)
-    weight = weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)
-    rows, columns = np.nonzero(terms >= 0)
-    order = np.argsort(terms[rows, columns], kind="stable")
-    rows, columns = rows[order], columns[order]
-    held, firsts = np.unique(terms[rows, columns], return_index=True)
-    if len(held):
-        out[held] = np.add.reduceat(weight[rows, columns, None] * seen[rows], firsts, axis=0)
-    return out
+def _sketch(terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of A'AG that aren't zero, and their places, for the TF-IDF rows A of ``terms`` and a random matrix G."""
+    held = np.flatnonzero(np.bincount(terms.ravel() + 1, minlength=len(weights) + 1)[1:])
+    column = np.full(len(weights) + 1, len(held))  # the last one takes in the words that aren't the benchmark's
+    column[held] = np.arange(len(held))
+    rows = np.zeros((len(terms), len(held) + 1), np.float32)
+    np.add.at(rows.reshape(-1), (column[terms] + np.arange(len(terms))[:, None] * rows.shape[1]).ravel(),
+              _shares(terms, weights).ravel())
+    rows = rows[:, :-1]
+    return held, rows.T @ (rows @ _random_basis(len(weights), size)[held])
 
 
 def latent_space(passages: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
@@ -233,10 +234,15 @@ def latent_space(passages: DataFrame, items: Items, weights: np.ndarray) -> np.n
         total = np.zeros((len(weights), size), np.float32)
         for batch in batches:
             for _, terms in _middles(batch):
-                total += _sketch(terms[:, STEP:STEP + PASSAGE], weights, size)
+                held, part = _sketch(terms[:, STEP:STEP + PASSAGE], weights, size)
+                total[held] += part
         yield from _chunks(total)
 
-    product = _sketch(_padded(items.passages), weights, size).astype(np.float64)
+    product = np.zeros((len(weights), size))
+    padded = _padded(items.passages)
+    for at in range(0, len(padded), 256):
+        held, part = _sketch(padded[at:at + 256], weights, size)
+        product[held] += part
     for chunk, total in _merged(passages.mapInArrow(sketched, "chunk int, total binary"), np.add, np.float32):
         product[chunk:chunk + _CHUNK] += total.reshape(-1, size)
     core = _random_basis(len(weights), size).T.astype(np.float64) @ product

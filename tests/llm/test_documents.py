@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -269,3 +270,17 @@ def test_texts_are_read_in_small_pieces():
     parts = list(small_batches(iter([batch])))
     assert [len(part) for part in parts] == [512, 512, 276]
     assert pa.Table.from_batches(parts)["doc_id"].to_pylist() == list(range(1300))
+
+
+def test_sketch_of_passages_is_the_product_with_their_gram_matrix():
+    terms = np.array([[0, 2, 2, -1], [3, -1, 0, 3], [-1, -1, -1, -1]], np.int32)
+    weights = np.array([1, 2, 3, 4, 5], np.float32)
+    rows = np.zeros((3, 5))
+    for row, places in enumerate(terms.tolist()):
+        for place in places:
+            rows[row, place] += weights[place] if place >= 0 else 0
+    rows[:2] /= np.array([[19 ** 0.5], [33 ** 0.5]])  # a repeated word counts once for each place
+    held, part = latent_leaks._sketch(terms, weights, 4)
+    assert held.tolist() == [0, 2, 3]
+    expected = rows.T @ rows @ latent_leaks._random_basis(5, 4)
+    assert np.allclose(expected[held], part, atol=1e-4) and not expected[[1, 4]].any()
