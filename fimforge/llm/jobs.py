@@ -43,8 +43,8 @@ def searchable_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     path = work_path(spark, "token-shards")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = word_table.encode_texts(docs, tokenizer_definition("word_bpe_49k.json"), True)
-    token_shards.write_shards(encoded, path, TOKEN_BITS, END_ID, token_shards.part_bounds(docs, parts))
+    encoded = word_table.encode_texts(docs, tokenizer_definition("word_bpe_49k.json"), True, TOKEN_BITS)
+    token_shards.write_shards(encoded, path, TOKEN_BITS, END_ID, token_shards.part_bounds(docs, parts), id_bits=TOKEN_BITS)
     return token_shards.read_shards(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fimforge.llm.word_table import packed, unpacked
+from fimforge.llm.word_table import id_kind, narrowed, packed, unpacked
 
 SHARD_TOKENS = 1 << 22
 MOST_SENT_SHARDS = 1_000_000
@@ -105,7 +105,7 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, undoing the reorderings from the last to the first."""
-        kind = _kind(len(self.zeros))
+        kind = id_kind(len(self.zeros))
         out = np.zeros(self.length, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length).view(bool)
@@ -116,19 +116,14 @@ class WaveletMatrix:
         return out.astype(np.uint32, copy=False)
 
 
-def _kind(bits: int) -> type:
-    """The narrowest numbers that hold ids of so many bits."""
-    return np.uint16 if bits <= 16 else np.uint32
-
-
-def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
+def _sharded(bits: int, end_id: int, shard_tokens: int, id_bits: int) -> Callable:
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, total = None, 0, 0
         doc_ids: list[int] = []
         texts: list[np.ndarray] = []
         if end_id >> bits:
             raise ValueError(f"the end id needs more than {bits} bits")
-        end = np.array([end_id], _kind(bits))
+        end = np.array([end_id], id_kind(bits))
 
         def closed() -> pa.RecordBatch:
             tokens = np.concatenate(texts)
@@ -146,7 +141,7 @@ def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
                     shard, doc_ids, texts, total = shard + 1, [], [], 0
                 part = own
                 doc_ids.append(doc_id)
-                texts.append(np.concatenate([np.frombuffer(ids.as_buffer(), end.dtype), end]))
+                texts.append(np.concatenate([narrowed(np.frombuffer(ids.as_buffer(), id_kind(id_bits)), bits), end]))
                 total += len(texts[-1])
         if texts:
             yield closed()
@@ -154,27 +149,17 @@ def _sharded(bits: int, end_id: int, shard_tokens: int) -> Callable:
 
 
 def write_shards(encoded: DataFrame, path: str, bits: int, end_id: int, bounds: list[int],
-                 shard_tokens: int = SHARD_TOKENS) -> None:
+                 shard_tokens: int = SHARD_TOKENS, id_bits: int = 32) -> None:
     """Write ``encoded(doc_id, ids)`` in ascending ``doc_id`` order, ``end_id`` after each document.
 
     ``bounds`` are ascending ids that cut the order into parts of similar size; see ``part_bounds``. Parts are
-    cut into shards of about ``shard_tokens``; a document is never split. ``bits`` is the width of the largest id;
-    ids travel to their part in the narrowest numbers that hold it.
+    cut into shards of about ``shard_tokens``; a document is never split. ``bits`` is the width of the largest id,
+    ``id_bits`` that of the numbers in ``ids``: 16 or 32.
     """
-    cuts = np.array(bounds, np.int64)
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = np.searchsorted(cuts, batch["doc_id"].to_numpy(zero_copy_only=False), "right").astype(np.int32)
-            values = [np.frombuffer(i.as_buffer(), "<u4") for i in batch["ids"]]
-            if any(len(v) and int(v.max()) >> bits for v in values):
-                raise ValueError(f"a token id needs more than {bits} bits")
-            ids = pa.array([v.astype(_kind(bits)).tobytes() for v in values], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(parts), batch["doc_id"], ids], names=["part", "doc_id", "ids"])
-
-    (encoded.select("doc_id", "ids").mapInArrow(numbered, "part int, doc_id long, ids binary")
+    part = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= F.col("doc_id")))
+    (encoded.select(part.alias("part"), "doc_id", "ids")
      .repartition(len(bounds) + 1, "part").sortWithinPartitions("part", "doc_id", "ids")
-     .mapInArrow(_sharded(bits, end_id, shard_tokens), SHARD_SCHEMA)
+     .mapInArrow(_sharded(bits, end_id, shard_tokens, id_bits), SHARD_SCHEMA)
      .write.option("maxRecordsPerFile", 1).option("compression", "uncompressed").parquet(path))
 
 

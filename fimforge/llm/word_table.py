@@ -6,7 +6,8 @@ Merging byte pairs is slow and a corpus repeats its words, so each distinct word
    block's word list; a second reading turns the texts into lists of word numbers, which costs less than
    to keep them meanwhile.
 2. The word lists of all blocks are dealt out by word, so that equal words meet in one task, which
-   encodes each once and answers every block that asked. A word asks once per block, however common.
+   encodes each once and answers every block that asked. A word asks once per block, however common. Most
+   words are encoded side by side as one text, with commas whose ids show where each word ends.
 3. The answers return to their blocks and the ids are put in place by word number.
 
 Words are cut only before a single space or line feed between two other characters, and between a letter
@@ -40,6 +41,19 @@ PART_SCHEMA = "block long, bucket int, place int, doc_ids array<bigint>, sizes a
 # First bytes of the characters among which there is white space beyond ASCII.
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _STOPS = np.isin(np.arange(256), list(b",.;:!?"))
+_COMMA = b" ,"
+
+
+def id_kind(bits: int) -> type:
+    """The narrowest numbers that hold ids of so many bits."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
+def narrowed(ids: np.ndarray, bits: int) -> np.ndarray:
+    """Ids as numbers of ``id_kind(bits)``."""
+    if len(ids) and int(ids.max()) >> bits:
+        raise ValueError(f"a token id needs more than {bits} bits")
+    return ids.astype(id_kind(bits), copy=False)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -52,6 +66,12 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _wide_ends(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the characters that end at the places ``last`` may be white space beyond ASCII."""
+    end, before = data[last], data[last - 1]
+    return (end >= 0x80) & (_WIDE_SPACE[data[last - 2]] & (before >= 0x80) | (before == 0xC2) & np.isin(end, [0x85, 0xA0]))
+
+
 def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Where words start in texts that lie one after the other, from the offsets ``texts`` on.
 
@@ -60,10 +80,8 @@ def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     at = np.flatnonzero((data == 32) | (data == 10))
     at = at[(at > 2) & (at < len(data) - 1)]
     before, after = data[at - 1], data[at + 1]
-    wide = (before >= 0x80) & (_WIDE_SPACE[data[at - 3]] & (data[at - 2] >= 0x80) | (data[at - 2] == 0xC2) & np.isin(
-        before, [0x85, 0xA0]))
     starts = np.zeros(len(data) + 1, bool)
-    starts[at[(before > 32) & (after > 32) & ~_WIDE_SPACE[after] & ~wide]] = True
+    starts[at[(before > 32) & (after > 32) & ~_WIDE_SPACE[after] & ~_wide_ends(data, at - 1)]] = True
     stop = np.flatnonzero(_STOPS[data])
     stop = stop[stop > 0]
     before = data[stop - 1] | 32
@@ -187,9 +205,30 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+def _joinable(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words may stand between commas: no token crosses their ends there, and they hold no comma."""
+    first, second, last = data[starts], data[np.minimum(starts + 1, ends - 1)], ends - 1
+    return ((first == 32) | (first == 10)) & (second > 32) & ~_WIDE_SPACE[second] & (data[last] > 32) & ~_wide_ends(
+        data, last) & ~np.logical_or.reduceat(data == ord(","), starts)
+
+
+def _word_ids(tokenizer, words: list[bytes], comma: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has. ``comma`` is the id of a comma if they may stand between commas."""
+    if comma is not None:
+        text = (_COMMA.join(words) + _COMMA).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        inside = ids != comma
+        ends = np.flatnonzero(~inside)
+        if len(ends) == len(words):  # else a word has a character that reads as a comma
+            return ids[inside], np.diff(ends, prepend=-1) - 1
+    found = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+    return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+
 def _encode(definition: str) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known, last = load_tokenizer(definition), {}, None
+        commas = tokenizer.encode(_COMMA.decode(), add_special_tokens=False).ids
         for batch in batches:
             for row in range(len(batch)):
                 bucket = batch["bucket"][row].as_py()
@@ -197,16 +236,16 @@ def _encode(definition: str) -> Callable:
                     known, last = {}, bucket
                 data, starts, ends = _words(batch["words"][row].as_py())
                 hashes = word_hashes(data, starts, ends).tolist()
-                new = [k for k, word in enumerate(hashes) if word not in known]
+                new = np.array([k for k, word in enumerate(hashes) if word not in known], np.int64)
+                joined = _joinable(data, starts, ends)[new] & (len(commas) == 1)
                 text, begin, end = data.tobytes(), starts.tolist(), ends.tolist()
-                for at in range(0, len(new), 512):
-                    part = new[at:at + 512]
-                    found = tokenizer.encode([text[begin[k]:end[k]].decode() for k in part], is_pretokenized=True,
-                                             add_special_tokens=False)
-                    flat, place = np.array(found.ids, np.uint32).tobytes(), 0
-                    counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-                    for k, count in zip(part, counts.tolist()):
-                        known[hashes[k]] = flat[place:(place := place + 4 * count)]
+                for own, comma in ((new[joined].tolist(), commas[0] if commas else None), (new[~joined].tolist(), None)):
+                    for at in range(0, len(own), 512):
+                        part = own[at:at + 512]
+                        ids, counts = _word_ids(tokenizer, [text[begin[k]:end[k]] for k in part], comma)
+                        flat, place = ids.tobytes(), 0
+                        for k, count in zip(part, counts.tolist()):
+                            known[hashes[k]] = flat[place:(place := place + 4 * count)]
                 ids = [known[word] for word in hashes]
                 sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
                 flat = np.frombuffer(b"".join(ids), np.uint32)
@@ -222,50 +261,52 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(bits: int) -> Callable:
     """Answers come first in their block, then its texts, then the checksum that both readings must share."""
-    last, lists, table, check = None, [], None, None
-    for batch in batches:
-        for row in range(len(batch)):
-            block, place = batch["block"][row].as_py(), batch["place"][row].as_py()
-            if block != last:
-                last, lists, table = block, [], None
-            if place == CHECK:
-                if batch["doc_ids"][row].as_py() != check:
-                    raise RuntimeError("two readings of the texts differ; write them to a table before they are encoded")
-                continue
-            if place == ANSWER:
-                check = batch["doc_ids"][row].as_py()
-                slots, sizes = np.split(unpacked(batch["numbers"][row].as_py()), 2)
-                lists.append((slots, sizes, unpacked(batch["words"][row].as_py())))
-                continue
-            if table is None:
-                empty = (np.zeros(0, np.uint32),) * 3  # a block of empty texts has no words
-                slots, sizes, flat = (np.concatenate(x) for x in zip(*(lists or [empty])))
-                starts, counts = np.zeros((2, len(slots)), np.int64)
-                starts[slots], counts[slots] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
-                table, lists = (starts, counts, flat), []
-            starts, counts, flat = table
-            numbers = unpacked(batch["numbers"][row].as_py())
-            ends = np.cumsum(np.concatenate([[0], batch["sizes"][row].as_py()]))
-            doc_ids = batch["doc_ids"][row].as_py()
-            step = 64
-            for at in range(0, len(doc_ids), step):
-                cuts = ends[at:at + step + 1]
-                own = numbers[cuts[0]:cuts[-1]]
-                ids = flat[ranges(starts[own], counts[own])]
-                bounds = np.concatenate([[0], np.cumsum(counts[own])])[cuts - cuts[0]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids[at:at + step], pa.int64()),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                    names=["doc_id", "ids"])
-
-
-def encode_texts(docs: DataFrame, definition: str, is_table: bool = False) -> DataFrame:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, lists, table, check = None, [], None, None
+        for batch in batches:
+            for row in range(len(batch)):
+                block, place = batch["block"][row].as_py(), batch["place"][row].as_py()
+                if block != last:
+                    last, lists, table = block, [], None
+                if place == CHECK:
+                    if batch["doc_ids"][row].as_py() != check:
+                        raise RuntimeError("two readings of the texts differ; write them to a table before they are encoded")
+                    continue
+                if place == ANSWER:
+                    check = batch["doc_ids"][row].as_py()
+                    slots, sizes = np.split(unpacked(batch["numbers"][row].as_py()), 2)
+                    lists.append((slots, sizes, narrowed(unpacked(batch["words"][row].as_py()), bits)))
+                    continue
+                if table is None:
+                    empty = (np.zeros(0, id_kind(bits)),) * 3  # a block of empty texts has no words
+                    slots, sizes, flat = (np.concatenate(x) for x in zip(*(lists or [empty])))
+                    starts, counts = np.zeros((2, len(slots)), np.int64)
+                    starts[slots], counts[slots] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+                    table, lists = (starts, counts, flat), []
+                starts, counts, flat = table
+                numbers = unpacked(batch["numbers"][row].as_py())
+                ends = np.cumsum(np.concatenate([[0], batch["sizes"][row].as_py()]))
+                doc_ids = batch["doc_ids"][row].as_py()
+                step = 64
+                for at in range(0, len(doc_ids), step):
+                    cuts = ends[at:at + step + 1]
+                    own = numbers[cuts[0]:cuts[-1]]
+                    ids = flat[ranges(starts[own], counts[own])]
+                    bounds = np.concatenate([[0], np.cumsum(counts[own])])[cuts - cuts[0]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(doc_ids[at:at + step], pa.int64()),
+                         pa.array([ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                        names=["doc_id", "ids"])
+    return placed
+
+
+def encode_texts(docs: DataFrame, definition: str, is_table: bool = False, bits: int = 32) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``.
 
-    ``definition`` is the JSON text of a tokenizer; ``ids`` holds little-endian unsigned 32-bit numbers, none for a
-    null or empty text. Rows with equal ids or texts are encoded one by one; other columns are ignored. The texts are
+    ``definition`` is the JSON text of a tokenizer; ``ids`` holds little-endian unsigned numbers, none for a null or
+    empty text; they have 16 bits each if ``bits``, the width of the largest id, allows it, else 32. Rows with equal ids or texts are encoded one by one; other columns are ignored. The texts are
     read twice, once for their distinct words and once for the words' order. ``is_table`` says that ``docs`` only reads
     files, so that both readings see the same; other frames are written to the shared folder first.
     """
@@ -274,7 +315,7 @@ def encode_texts(docs: DataFrame, definition: str, is_table: bool = False) -> Da
     answers = (docs.mapInArrow(_split(buckets, "words"), PART_SCHEMA).repartition(buckets, "bucket")
                .sortWithinPartitions("bucket").mapInArrow(_encode(definition), PART_SCHEMA))
     return (docs.mapInArrow(_split(buckets, "numbers"), PART_SCHEMA).union(answers).repartition(buckets, "block")
-            .sortWithinPartitions("block", "place").mapInArrow(_place, "doc_id long, ids binary"))
+            .sortWithinPartitions("block", "place").mapInArrow(_place(bits), "doc_id long, ids binary"))
 
 
 def piece_table(definition: str) -> list[bytes]:

@@ -27,6 +27,35 @@ def test_ids_equal_the_library(spark, sf0001, name):
     assert word_table.encode_texts(docs.limit(0), definition).count() == 0
 
 
+def test_words_are_encoded_side_by_side():
+    # Made-up words: letters that end in white space or read as commas must not change their neighbours' ids.
+    tokenizer = word_table.load_tokenizer(jobs.tokenizer_definition("word_bpe_49k.json"))
+    comma = tokenizer.encode(" ,", add_special_tokens=False).ids
+    words = [" it's", "\nÉa", " x<|endoftext|>", " \u4e2d", " a\u00a0", " b,", "c", " d ", " ", " ."]
+    want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    ends = np.cumsum([len(w.encode()) for w in words])
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    assert word_table._joinable(data, np.concatenate([[0], ends[:-1]]), ends).tolist() == [True] * 3 + [True] + [False] * 5 + [True]
+    for few, known in ((words[:4], comma[0]), (words, comma[0]), (words, None)):
+        ids, counts = word_table._word_ids(tokenizer, [w.encode() for w in few], known)
+        assert ids.tolist() == sum(want[:len(few)], []) and counts.tolist() == [len(w) for w in want[:len(few)]]
+
+
+def test_shards_take_the_narrow_ids_of_texts(spark, tmp_path):
+    definition = jobs.tokenizer_definition("word_bpe_49k.json")
+    docs = spark.createDataFrame([(k, f"Word {k}, and more") for k in range(9)] + [(9, None)], "doc_id long, text string")
+    encoded = word_table.encode_texts(docs, definition, bits=16)
+    tokenizer = word_table.load_tokenizer(definition)
+    want = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in encoded.collect()} == want
+    for bounds in ([], [2, 5]):
+        path = str(tmp_path / f"s{len(bounds)}")
+        token_shards.write_shards(encoded, path, 16, 2, bounds, id_bits=16)
+        assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_shards.read_shards(spark, path).collect()} == {
+            i: ids + [2] for i, ids in want.items()}
+        assert spark.read.parquet(path).select("part").distinct().count() == len(bounds) + 1
+
+
 @pytest.mark.parametrize("length, bits", [(0, 3), (1, 1), (1000, 5), (777, 16)])
 def test_wavelet_matrix(length, bits):
     rng = np.random.default_rng(length)
