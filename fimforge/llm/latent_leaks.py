@@ -19,7 +19,7 @@ Large benchmarks are searched in blocks of items, each against the whole corpus.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,8 @@ MIN_COSINE = 0.4
 MIN_COMMON, MIN_COMMON_WITH_ANSWER = 0.8, 0.65
 ANSWER_WORDS = 5
 _CHUNK = 1024
+_TOGETHER = 64  # neighbouring passages share words, so few at a time make small matrices
+_AROUND = PASSAGE + 2 * STEP
 _REGISTERS = 128
 
 _PLAIN = LOWER.copy()
@@ -92,10 +94,21 @@ def benchmark_items(rows: list[tuple[int, str, str | None]]) -> Items:
     return found
 
 
-def _places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash among ``words``, -1 for others."""
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at, -1).astype(np.int32)
+def _finder(words: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the place of each hash among the sorted ``words``, -1 for others.
+
+    Hashes are spread evenly, so their first 16 bits lead to within a few places.
+    """
+    ends = np.searchsorted(words, (np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)) | np.uint64((1 << 48) - 1), "right")
+    first = np.concatenate([[0], ends[:-1]]).astype(np.int32)
+    most, known = int((ends - first).max()), np.append(words, np.uint64(2**64 - 1))
+
+    def places(hashes: np.ndarray) -> np.ndarray:
+        at = first[hashes >> np.uint64(48)]
+        for _ in range(most):
+            at += known[at] < hashes
+        return np.where(known[at] == hashes, at, -1).astype(np.int32, copy=False)
+    return places
 
 
 def _chunks(table: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -136,11 +149,12 @@ def _word_weights(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((len(words) + 1) * _REGISTERS, np.uint8)
+        find = _finder(words)
         for batch in batches:
             for hashes, bounds in _words(batch["text"]):
                 if not len(hashes):
                     continue
-                places, sizes = _places(words, hashes).astype(np.int64), np.diff(bounds)
+                places, sizes = find(hashes).astype(np.int64), np.diff(bounds)
                 at = np.arange(len(places)) - np.repeat(bounds[:-1], sizes)
                 firsts = np.flatnonzero(at % STEP == 0)
                 passages = mixed(np.add.reduceat(hashes * (2 * (at % STEP) + 1).astype(np.uint64), firsts))
@@ -159,6 +173,12 @@ def _word_weights(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return (0.01 - np.log(np.minimum((counts[:-1] + 1) / (counts[-1] + 1), 1))).astype(np.float32)
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row of a table of numbers as one binary value."""
+    kind = pa.binary(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
+
+
 def _likely_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
     """``(doc_id, at, terms)``: passages with enough weight, with the words of half a passage on either side.
 
@@ -168,18 +188,26 @@ def _likely_passages(docs: DataFrame, items: Items, weights: np.ndarray) -> Data
     words = items.words
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = _finder(words)
         for batch in small_batches(batches):
-            rows = []
-            for doc_id, hashes in zip(batch["doc_id"].to_pylist(), _word_ids(batch["text"])):
-                terms = _places(words, hashes)
+            row = 0
+            for hashes, bounds in _words(batch["text"]):
+                terms = find(hashes)
                 weight = np.concatenate([[0], np.cumsum(np.where(terms >= 0, weights[terms], 0) ** 2, dtype=np.float64)])
-                starts = np.array(_starts(len(terms)))
-                heavy = starts[weight[np.minimum(starts + PASSAGE, len(terms))] - weight[np.minimum(starts, len(terms))] >= least]
-                if len(heavy):
-                    around = np.concatenate([np.full(STEP, -1, np.int32), terms, np.full(PASSAGE + STEP, -1, np.int32)])
-                    rows += [(doc_id, int(at), around[at:at + PASSAGE + 2 * STEP].tobytes()) for at in heavy]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["doc_id", "at", "terms"])
+                counts = np.array([len(_starts(n)) for n in np.diff(bounds).tolist()])
+                doc = np.repeat(np.arange(len(counts)), counts)
+                at = STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
+                begin, end = bounds[doc] + at, bounds[doc + 1]
+                heavy = np.flatnonzero(weight[np.minimum(begin + PASSAGE, end)] - weight[np.minimum(begin, end)] >= least)
+                for some in np.split(heavy, range(_CHUNK, len(heavy), _CHUNK)):
+                    if len(some):
+                        places = begin[some, None] + np.arange(-STEP, PASSAGE + STEP)
+                        own = (places >= bounds[doc[some], None]) & (places < end[some, None])
+                        around = np.where(own, terms[np.where(own, places, 0)], -1).astype(np.int32)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch["doc_id"].take(pa.array(row + doc[some])), pa.array(at[some]), _binary(around)],
+                            names=["doc_id", "at", "terms"])
+                row += len(counts)
 
     return docs.select("doc_id", "text").mapInArrow(likely, "doc_id long, at long, terms binary")
 
@@ -190,6 +218,17 @@ def _shares(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (weight / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)).astype(np.float32)
 
 
+def _dense(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that rows of ``terms`` hold, and the rows as TF-IDF vectors of length 1 over these places."""
+    held = np.flatnonzero(np.bincount(terms.ravel() + 1, minlength=len(weights) + 1)[1:])
+    column = np.full(len(weights) + 1, len(held))  # the last one takes in the words that aren't the benchmark's
+    column[held] = np.arange(len(held))
+    rows = np.zeros((len(terms), len(held) + 1), np.float32)
+    np.add.at(rows.reshape(-1), (column[terms] + np.arange(len(terms))[:, None] * rows.shape[1]).ravel(),
+              _shares(terms, weights).ravel())
+    return held, rows[:, :-1]
+
+
 def _projected(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Rows of ``terms`` (places, -1 for none) as TF-IDF vectors of length 1, multiplied by ``basis``."""
     return (_shares(terms, weights)[:, None, :] @ basis[terms])[:, 0]
@@ -198,7 +237,10 @@ def _projected(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.
 def _middles(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for at in range(0, len(batch), 256):
         part = batch.slice(at, 256)
-        yield part, np.frombuffer(b"".join(part["terms"].to_pylist()), np.int32).reshape(len(part), -1)
+        terms = part["terms"].cast(pa.binary())
+        _, offsets, data = terms.buffers()
+        start = int(np.frombuffer(offsets, np.int32)[terms.offset])
+        yield part, np.frombuffer(data, np.int32, len(part) * _AROUND, start).reshape(-1, _AROUND)
 
 
 def _padded(passages: list[np.ndarray]) -> np.ndarray:
@@ -212,16 +254,16 @@ def _random_basis(n_words: int, size: int) -> np.ndarray:
 
 def _sketch(terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of A'AG that aren't zero, and their places, for the TF-IDF rows A of ``terms`` and a random matrix G."""
-    held = np.flatnonzero(np.bincount(terms.ravel() + 1, minlength=len(weights) + 1)[1:])
-    column = np.full(len(weights) + 1, len(held))  # the last one takes in the words that aren't the benchmark's
-    column[held] = np.arange(len(held))
-    rows = np.zeros((len(terms), len(held) + 1), np.float32)
-    np.add.at(rows.reshape(-1), (column[terms] + np.arange(len(terms))[:, None] * rows.shape[1]).ravel(),
-              _shares(terms, weights).ravel())
-    rows = rows[:, :-1]
+    held, rows = _dense(terms, weights)
     return held, rows.T @ (rows @ _random_basis(len(weights), size)[held])
 
 
+def _add_sketches(total: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+    for at in range(0, len(terms), _TOGETHER):
+        held, part = _sketch(terms[at:at + _TOGETHER], weights, total.shape[1])
+        total[held] += part
+
+
 def latent_space(passages: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
     """The leading right singular vectors of the passages' and items' TF-IDF rows, one row per word.
 
@@ -234,15 +276,11 @@ def latent_space(passages: DataFrame, items: Items, weights: np.ndarray) -> np.n
         total = np.zeros((len(weights), size), np.float32)
         for batch in batches:
             for _, terms in _middles(batch):
-                held, part = _sketch(terms[:, STEP:STEP + PASSAGE], weights, size)
-                total[held] += part
+                _add_sketches(total, terms[:, STEP:STEP + PASSAGE], weights)
         yield from _chunks(total)
 
     product = np.zeros((len(weights), size))
-    padded = _padded(items.passages)
-    for at in range(0, len(padded), 256):
-        held, part = _sketch(padded[at:at + 256], weights, size)
-        product[held] += part
+    _add_sketches(product, _padded(items.passages), weights)
     for chunk, total in _merged(passages.mapInArrow(sketched, "chunk int, total binary"), np.add, np.float32):
         product[chunk:chunk + _CHUNK] += total.reshape(-1, size)
     core = _random_basis(len(weights), size).T.astype(np.float64) @ product
@@ -267,14 +305,16 @@ def common_words(a: list[int], b: list[int]) -> int:
 
 def _sharing(terms: np.ndarray, queries: np.ndarray, near: np.ndarray, n_words: int) -> Iterator[tuple[int, int]]:
     """The pairs of ``near`` in which the text holds enough of the item's words, in whatever order."""
-    present = np.zeros((len(terms), n_words + 1), bool)
-    present[np.arange(len(terms))[:, None], terms] = True
-    present[:, -1] = False  # other words
+    present = np.zeros((len(terms), n_words + 1), np.uint8)
+    present[np.arange(len(terms))[:, None], terms] = 1
+    present[:, -1] = 0  # other words
     sizes = (queries >= 0).sum(axis=1)
-    rows, items = np.nonzero(near)
-    for at in range(0, len(rows), 1 << 14):
-        row, item = rows[at:at + (1 << 14)], items[at:at + (1 << 14)]
-        enough = present[row[:, None], queries[item]].sum(axis=1) / sizes[item] >= min(MIN_COMMON, MIN_COMMON_WITH_ANSWER)
+    words = np.ascontiguousarray(np.where(queries >= 0, queries, n_words).T.astype(np.int64))
+    rows, items = np.divmod(np.flatnonzero(near), near.shape[1])
+    for at in range(0, len(rows), 1 << 12):
+        row, item = rows[at:at + (1 << 12)], items[at:at + (1 << 12)]
+        shared = present.reshape(-1).take(words.take(item, axis=1) + row * (n_words + 1)).sum(axis=0, dtype=np.uint8)
+        enough = shared / sizes[item] >= min(MIN_COMMON, MIN_COMMON_WITH_ANSWER)
         yield from zip(row[enough].tolist(), item[enough].tolist())
 
 

@@ -284,3 +284,26 @@ def test_sketch_of_passages_is_the_product_with_their_gram_matrix():
     assert held.tolist() == [0, 2, 3]
     expected = rows.T @ rows @ latent_leaks._random_basis(5, 4)
     assert np.allclose(expected[held], part, atol=1e-4) and not expected[[1, 4]].any()
+
+
+def test_places_of_words_whose_hashes_lie_close_together():
+    words = np.array([0, 5, 6, 7, 2**48 - 1, 2**48, 2**63, 2**64 - 1], np.uint64)
+    hashes = np.append(words, np.array([1, 8, 2**48 + 1, 2**63 - 1, 2**64 - 2], np.uint64))
+    assert latent_leaks._finder(words)(hashes).tolist() == [*range(8), *[-1] * 5]
+
+
+def test_likely_passages_end_with_their_text(spark):
+    rng = random.Random(4)
+    item = prose(rng, 20)
+    texts = [None, item, "", f"{prose(rng, 50)} {item}", "one two", f"{item} {item} {item}"]
+    items = latent_leaks.benchmark_items([(1, item, None)])
+    weights = np.ones(len(items.words), np.float32)
+    got = {(r.doc_id, r.at): np.frombuffer(r.terms, np.int32).tolist()
+           for r in latent_leaks._likely_passages(frame(spark, texts), items, weights).collect()}
+    own, want = dict(zip(item.split(), items.passages[0].tolist())), {}
+    for doc_id, text in enumerate(texts):
+        terms = [own.get(w, -1) for w in (text or "").split()]
+        for at in range(0, max(1, len(terms) - 8), 16):
+            if sum(t >= 0 for t in terms[at:at + 32]) >= 10:
+                want[doc_id, at] = [terms[k] if 0 <= k < len(terms) else -1 for k in range(at - 16, at + 48)]
+    assert got == want and len(want) > 5
